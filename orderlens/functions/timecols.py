@@ -107,4 +107,4 @@ def instant_as_utc_local(text: Column | str) -> Column:
     hours = F.coalesce(F.regexp_extract(s, r"[+-](\d{2}):\d{2}$", 1).try_cast("int"), F.lit(0))
     minutes = F.coalesce(F.regexp_extract(s, r"[+-]\d{2}:(\d{2})$", 1).try_cast("int"), F.lit(0))
     offset_minutes = sign * (hours * 60 + minutes)
-    return F.when(s.rlike(ISO_INSTANT), F.timestampadd("MINUTE", -offset_minutes, local))
+    return F.when(s.rlike(ISO_INSTANT), F.timestamp_add("MINUTE", -offset_minutes, local))

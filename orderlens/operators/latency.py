@@ -54,6 +54,33 @@ def _floor_div(x: F.Column, d: int) -> F.Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
 
 
+def bucket_targets(targets: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
+                   bucket_hours: float = 48.0) -> DataFrame:
+    """Copy each target into every click time bucket its band [t - high, t - low] reaches."""
+    if bucket_hours < high_hours - low_hours:
+        raise ValueError("bucket_hours must be at least the band width")
+    bucket_us = int(round(bucket_hours * MICROS_PER_HOUR))
+    lo_us, hi_us = int(round(low_hours * MICROS_PER_HOUR)), int(round(high_hours * MICROS_PER_HOUR))
+    t_us = _micros(F.col("t"))
+    first = _floor_div(t_us - F.lit(hi_us), bucket_us)
+    last = _floor_div(t_us - F.lit(lo_us), bucket_us)
+    return targets.withColumn("bucket", F.explode(F.sequence(first, last)))
+
+
+def join_bucketed(clicks: DataFrame, bucketed: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
+                  bucket_hours: float = 48.0) -> DataFrame:
+    """Clicks joined to bucketed targets on (user_id, sku_id, bucket), exact band test applied."""
+    bucket_us = int(round(bucket_hours * MICROS_PER_HOUR))
+    lo_us, hi_us = int(round(low_hours * MICROS_PER_HOUR)), int(round(high_hours * MICROS_PER_HOUR))
+    c = (clicks.select("user_id", "sku_id", "request_time")
+         .where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("request_time").isNotNull())
+         .withColumn("bucket", _floor_div(_micros(F.col("request_time")), bucket_us)))
+    lag = elapsed_micros(F.col("request_time"), F.col("t"))
+    joined = c.join(bucketed, ["user_id", "sku_id", "bucket"])
+    return (joined.select("series", lag.alias("lag_micros"), "weight")
+            .where(F.col("lag_micros").between(lo_us, hi_us)))
+
+
 def band_join(clicks: DataFrame, targets: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
               bucket_hours: float = 48.0) -> DataFrame:
     """Pairs of clicks and targets with ``t - request_time`` in [low, high] hours.
@@ -65,22 +92,16 @@ def band_join(clicks: DataFrame, targets: DataFrame, low_hours: float = -0.5, hi
     Bucket arithmetic is in integer microseconds, so edges are exact.
     Returns series, lag_micros and weight per pair.
     """
-    if bucket_hours < high_hours - low_hours:
-        raise ValueError("bucket_hours must be at least the band width")
-    bucket_us = int(round(bucket_hours * MICROS_PER_HOUR))
-    lo_us, hi_us = int(round(low_hours * MICROS_PER_HOUR)), int(round(high_hours * MICROS_PER_HOUR))
-    c = (clicks.select("user_id", "sku_id", "request_time")
-         .where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("request_time").isNotNull())
-         .withColumn("bucket", _floor_div(_micros(F.col("request_time")), bucket_us)))
-    # Matching clicks have request_time in [t - high, t - low].
-    t_us = _micros(F.col("t"))
-    first = _floor_div(t_us - F.lit(hi_us), bucket_us)
-    last = _floor_div(t_us - F.lit(lo_us), bucket_us)
-    t = targets.withColumn("bucket", F.explode(F.sequence(first, last)))
-    lag = elapsed_micros(F.col("request_time"), F.col("t"))
-    joined = c.join(t, ["user_id", "sku_id", "bucket"])
-    return (joined.select("series", lag.alias("lag_micros"), "weight")
-            .where(F.col("lag_micros").between(lo_us, hi_us)))
+    bucketed = bucket_targets(targets, low_hours, high_hours, bucket_hours)
+    return join_bucketed(clicks, bucketed, low_hours, high_hours, bucket_hours)
+
+
+def count_lags(pairs: DataFrame, rounding: str, max_hours: int) -> DataFrame:
+    """Histogram of band-join pairs: series, rounded hours in 0..max_hours, weighted n."""
+    hours = rounded_hours(F.col("lag_micros") / F.lit(MICROS_PER_HOUR), rounding)
+    return (pairs.select("series", hours.alias("hours"), "weight")
+            .where(F.col("hours").between(0, max_hours))
+            .groupBy("series", "hours").agg(F.sum("weight").cast("bigint").alias("n")))
 
 
 def latency_histogram(clicks: DataFrame, lines: DataFrame, packages: DataFrame,
@@ -94,10 +115,7 @@ def latency_histogram(clicks: DataFrame, lines: DataFrame, packages: DataFrame,
     """
     targets = weighted_targets(lines, packages, series)
     pairs = band_join(clicks, targets, -0.5, max_hours + 0.5, bucket_hours)
-    hours = rounded_hours(F.col("lag_micros") / F.lit(MICROS_PER_HOUR), rounding)
-    return (pairs.select("series", hours.alias("hours"), "weight")
-            .where(F.col("hours").between(0, max_hours))
-            .groupBy("series", "hours").agg(F.sum("weight").cast("bigint").alias("n")))
+    return count_lags(pairs, rounding, max_hours)
 
 
 def series_side_by_side(histogram: DataFrame, names: dict[str, str]) -> DataFrame:

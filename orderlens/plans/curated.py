@@ -246,6 +246,33 @@ def order_lines_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_row(read_raw(spark, data_dir, "order_lines"), ["order_id", "sku_id"])
 
 
+def order_values_of(lines: DataFrame) -> DataFrame:
+    """Per curated order: value (NULL products skipped, NULL if all are) and smallest user_id."""
+    return lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("final_unit_price")).alias("order_value"),
+                                         F.min("user_id").alias("user_id"))
+
+
+def users_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated users per membership flag value, out-of-domain values and NULL included."""
+    users = curate_shoppers(read_raw(spark, data_dir, "shoppers"))
+    return users.groupBy("plus").agg(F.count(F.lit(1)).alias("num_users"))
+
+
+def top_orders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k curated orders of highest value (ties by order_id); a top-k, not a full sort."""
+    values = order_values_of(curate_order_lines(read_raw(spark, data_dir, "order_lines")))
+    return (values.orderBy(F.desc_nulls_last("order_value"), F.asc("order_id")).limit(k)
+            .select("order_value", "user_id", "order_id"))
+
+
+def order_value_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean curated order value by the buyer's membership flag (buyers with a profile only)."""
+    values = order_values_of(curate_order_lines(read_raw(spark, data_dir, "order_lines")))
+    users = curate_shoppers(read_raw(spark, data_dir, "shoppers"))
+    return (values.join(users, "user_id").groupBy("plus")
+            .agg(F.avg("order_value").alias("average_order_value")))
+
+
 def latest_package_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the package row with the latest arrival (a missing arrival is latest)."""
     return keep_largest(read_raw(spark, data_dir, "deliveries"), ["order_id"], "arr_time")
