@@ -14,17 +14,29 @@ MICROS_PER_DAY = 86_400_000_000.0
 # Julian day number of 1970-01-01 00:00:00 UTC.
 UNIX_EPOCH_JULIAN_DAY = 2440587.5
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp.
+
+    Built from the calendar fields, so it never passes through the session
+    time zone (``timestamp_diff`` on NTZ values does, and would shift
+    differences across a daylight-saving change in a non-UTC session).
+    """
+    t = _col(ts)
+    day_us = F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+    hm_us = (F.hour(t).cast("bigint") * 60 + F.minute(t)) * F.lit(60_000_000)
+    s_us = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    return day_us + hm_us + s_us
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Signed microseconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:
@@ -52,12 +64,13 @@ def rounded_hours(x: Column | str, rounding: str = "half_even") -> Column:
 
 def julian_day(ts: Column | str) -> Column:
     """Fractional Julian day of a wall-clock timestamp read as UTC."""
-    return elapsed_micros(_epoch(), ts) / F.lit(MICROS_PER_DAY) + F.lit(UNIX_EPOCH_JULIAN_DAY)
+    return wall_clock_micros(ts) / F.lit(MICROS_PER_DAY) + F.lit(UNIX_EPOCH_JULIAN_DAY)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock timestamp read as UTC."""
-    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
+    """Whole seconds since 1970-01-01 of a wall-clock timestamp read as UTC (floored)."""
+    us = wall_clock_micros(ts)
+    return ((us - F.pmod(us, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
 
 
 def time_of_day(ts: Column | str) -> Column:

@@ -20,10 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.timecols import MICROS_PER_HOUR, elapsed_micros, rounded_hours
+from orderlens.functions.timecols import MICROS_PER_HOUR, elapsed_micros, rounded_hours, wall_clock_micros
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def weighted_targets(lines: DataFrame, packages: DataFrame,
@@ -45,8 +43,8 @@ def weighted_targets(lines: DataFrame, packages: DataFrame,
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def _micros(ts) -> F.Column:
-    return elapsed_micros(_epoch(), ts)
+def _micros(ts) -> Column:
+    return wall_clock_micros(ts)
 
 
 def _floor_div(x: F.Column, d: int) -> F.Column:

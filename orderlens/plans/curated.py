@@ -167,13 +167,15 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
     empty = curate_order_lines(raw_lines).limit(0)
     empty.write.mode("errorifexists").format("parquet").bucketBy(buckets, "order_id", "sku_id") \
          .sortBy("order_id", "sku_id").saveAsTable(table)
-    month = F.date_trunc("month", F.col("order_time"))
+    month = F.date_format(F.col("order_time"), "yyyy-MM")
     # Distinct months of the export: a handful of rows.
     months = sorted(r[0] for r in raw_lines.select(month.alias("m")).where("m IS NOT NULL").distinct().collect())
     report = []
-    for i, start in enumerate(months):
-        end_expr = F.add_months(F.lit(start), 1).cast("timestamp_ntz")
-        batch_raw = raw_lines.where((F.col("order_time") >= F.lit(start)) & (F.col("order_time") < end_expr))
+    for i, ym in enumerate(months):
+        start = F.lit(f"{ym}-01").cast("date")
+        in_month = (F.col("order_time") >= start.cast("timestamp_ntz")) & \
+                   (F.col("order_time") < F.add_months(start, 1).cast("timestamp_ntz"))
+        batch_raw = raw_lines.where(in_month)
         batch = curate_order_lines(batch_raw)
         stored = spark.table(table)
         checks = evaluate_rules({"order_lines": batch},
@@ -183,10 +185,10 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
                  .join(stored.select("order_id", "sku_id"), ["order_id", "sku_id"], "left_semi")
                  .agg(F.count(F.lit(1)).alias("n")))
         bad = checks.agg(F.sum("violations")).first()[0] + clash.first()["n"]
-        entry = {"batch": i + 1, "month": start, "violations": int(bad), "appended": bad == 0}
+        entry = {"batch": i + 1, "month": ym, "violations": int(bad), "appended": bad == 0}
         report.append(entry)
         if bad:
-            log.warning("monthly append stopped at %s: %d violations", start, bad)
+            log.warning("monthly append stopped at %s: %d violations", ym, bad)
             break
         batch.write.mode("append").format("parquet").bucketBy(buckets, "order_id", "sku_id") \
              .sortBy("order_id", "sku_id").saveAsTable(table)

@@ -70,3 +70,22 @@ def test_approximate_orders_within_ten_percent(spark, sf001):
     assert set(approx.index) == set(exact.index)
     for user, n in exact.items():
         assert approx[user] >= 1 and math.isclose(approx[user], n, rel_tol=0.10)
+
+
+def test_elapsed_time_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.functions.timecols import elapsed_hours, epoch_seconds, julian_day
+    # 01:30 to 03:30 on the US daylight-saving morning is two wall-clock hours.
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30, 0, 250000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = df.select(elapsed_hours("a", "b").alias("h"), epoch_seconds("a").alias("s"),
+                      julian_day("a").alias("j")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert math.isclose(r.h, 2 + 0.25 / 3600, rel_tol=1e-12)
+    assert r.s == 1710034200
+    assert math.isclose(r.j, 2460379.5625, rel_tol=1e-12)
