@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.classify import (confusion_counts, fold_index, holdout_split, indicator_features,
                                           labelled_matrix)
-from orderlens.session import run_dir
+from orderlens.session import ensure_checkpoint_dir, run_dir
 from orderlens.sources.tables import read_raw
 
 FEATURE_COLUMNS = ("user_level", "gender", "education", "purchase_power", "city_level")
@@ -64,6 +64,7 @@ def training_frame(shoppers: DataFrame, settings: ForestSettings) -> DataFrame:
     instead of recomputing the encoding, and a lost executor does not replay
     the lineage.
     """
+    ensure_checkpoint_dir(shoppers.sparkSession)
     f = shopper_features_of(shoppers)
     f = holdout_split(f, ["row_seq"], settings.test_fraction, SPLIT_SEED)
     f = f.select("*", F.col("plus").cast("double").alias("label"), array_to_vector("features").alias("vec"),
