@@ -32,15 +32,18 @@ def weighted_targets(lines: DataFrame, packages: DataFrame,
     order_id, ship_out_time. Inner join: orders without packages contribute
     to neither series. A NULL time drops only that series' target.
     """
-    lp = (lines.select("order_id", "user_id", "sku_id", "order_time")
-          .join(packages.select("order_id", "ship_out_time"), "order_id"))
+    # Repeated rows are collapsed into counts on each side first (map-side
+    # partial aggregation), so a large group of copies never reaches the join.
+    lw = (lines.groupBy("order_id", "user_id", "sku_id", "order_time").agg(F.count(F.lit(1)).alias("_nl")))
+    pw = (packages.groupBy("order_id", "ship_out_time").agg(F.count(F.lit(1)).alias("_np")))
+    lp = lw.join(pw, "order_id").withColumn("_w", F.col("_nl") * F.col("_np"))
     times = {"order": F.col("order_time"), "ship": F.col("ship_out_time")}
     per_series = F.array(*[F.struct(F.lit(s).alias("series"), times[s].alias("t")) for s in series])
-    return (lp.select("user_id", "sku_id", F.explode(per_series).alias("_s"))
-            .select("user_id", "sku_id", "_s.series", "_s.t")
+    return (lp.select("user_id", "sku_id", "_w", F.explode(per_series).alias("_s"))
+            .select("user_id", "sku_id", "_s.series", "_s.t", "_w")
             .where(F.col("t").isNotNull() & F.col("user_id").isNotNull() & F.col("sku_id").isNotNull())
             .groupBy("series", "user_id", "sku_id", "t")
-            .agg(F.count(F.lit(1)).alias("weight")))
+            .agg(F.sum("_w").alias("weight")))
 
 
 def _micros(ts) -> Column:

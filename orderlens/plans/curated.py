@@ -225,8 +225,8 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw package rows whose order has no order line (reported, never removed)."""
     packages = read_raw(spark, data_dir, "deliveries")
-    lines = read_raw(spark, data_dir, "order_lines").select("order_id")
-    return packages.join(lines, "order_id", "left_anti")
+    orders = read_raw(spark, data_dir, "order_lines").select("order_id").distinct()
+    return packages.join(orders, "order_id", "left_anti")
 
 
 def curated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,31 +248,50 @@ def order_lines_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_row(read_raw(spark, data_dir, "order_lines"), ["order_id", "sku_id"])
 
 
-def order_values_of(lines: DataFrame) -> DataFrame:
-    """Per curated order: value (NULL products skipped, NULL if all are) and smallest user_id."""
-    return lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("final_unit_price")).alias("order_value"),
-                                         F.min("user_id").alias("user_id"))
+# The three reports run as Spark SQL over the curated tables, passed in as
+# DataFrames ({lines}, {users}); both front ends reach the same Catalyst plan.
+USERS_BY_MEMBERSHIP_SQL = """
+SELECT plus, COUNT(*) AS num_users
+FROM {users}
+GROUP BY plus
+"""
+
+TOP_ORDERS_SQL = """
+SELECT order_value, user_id, order_id
+FROM (SELECT order_id, SUM(quantity * final_unit_price) AS order_value, MIN(user_id) AS user_id
+      FROM {lines}
+      GROUP BY order_id) AS orders
+ORDER BY order_value DESC NULLS LAST, order_id ASC
+LIMIT {k}
+"""
+
+ORDER_VALUE_BY_MEMBERSHIP_SQL = """
+SELECT u.plus, AVG(o.order_value) AS average_order_value
+FROM (SELECT order_id, SUM(quantity * final_unit_price) AS order_value, MIN(user_id) AS user_id
+      FROM {lines}
+      GROUP BY order_id) AS o
+JOIN {users} AS u ON o.user_id = u.user_id
+GROUP BY u.plus
+"""
 
 
 def users_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated users per membership flag value, out-of-domain values and NULL included."""
     users = curate_shoppers(read_raw(spark, data_dir, "shoppers"))
-    return users.groupBy("plus").agg(F.count(F.lit(1)).alias("num_users"))
+    return spark.sql(USERS_BY_MEMBERSHIP_SQL, users=users)
 
 
 def top_orders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k curated orders of highest value (ties by order_id); a top-k, not a full sort."""
-    values = order_values_of(curate_order_lines(read_raw(spark, data_dir, "order_lines")))
-    return (values.orderBy(F.desc_nulls_last("order_value"), F.asc("order_id")).limit(k)
-            .select("order_value", "user_id", "order_id"))
+    lines = curate_order_lines(read_raw(spark, data_dir, "order_lines"))
+    return spark.sql(TOP_ORDERS_SQL, lines=lines, k=int(k))
 
 
 def order_value_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean curated order value by the buyer's membership flag (buyers with a profile only)."""
-    values = order_values_of(curate_order_lines(read_raw(spark, data_dir, "order_lines")))
+    lines = curate_order_lines(read_raw(spark, data_dir, "order_lines"))
     users = curate_shoppers(read_raw(spark, data_dir, "shoppers"))
-    return (values.join(users, "user_id").groupBy("plus")
-            .agg(F.avg("order_value").alias("average_order_value")))
+    return spark.sql(ORDER_VALUE_BY_MEMBERSHIP_SQL, lines=lines, users=users)
 
 
 def latest_package_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

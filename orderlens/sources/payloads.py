@@ -7,7 +7,7 @@ voids the rest of the record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JOB_DATA_FIELDS = ["jobId", "title", "location", "experienceLevel", "relevance", "isInternal",
@@ -53,3 +53,13 @@ def to_double(text: Column) -> Column:
 
 def to_boolean(text: Column) -> Column:
     return F.lower(F.trim(text)).try_cast("boolean")
+
+
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed response files, one JSON document per file (pretty-printed or not).
+
+    Returns file_name and the parsed columns of the declared schema; files
+    that are not one JSON object come back with all fields NULL.
+    """
+    df = spark.read.schema(PAYLOAD_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), "*")
