@@ -97,6 +97,28 @@ def band_join(clicks: DataFrame, targets: DataFrame, low_hours: float = -0.5, hi
     return join_bucketed(clicks, bucketed, low_hours, high_hours, bucket_hours)
 
 
+def clicks_followed_within(clicks: DataFrame, times: DataFrame, within_hours: float = 24.0,
+                           bucket_hours: float = 48.0) -> DataFrame:
+    """Clicks having a (user_id, sku_id, t) row with t in [request_time, request_time + within].
+
+    A left semi band join: each click row is kept at most once (repeated
+    click rows stay repeated), matched through the same time buckets as
+    :func:`band_join`, so no click is paired with every later order.
+    """
+    targets = times.select("user_id", "sku_id", "t").where(F.col("t").isNotNull()).distinct()
+    bucketed = bucket_targets(targets.withColumn("series", F.lit("any")).withColumn("weight", F.lit(1)),
+                              0.0, within_hours, bucket_hours).select("user_id", "sku_id", "bucket", "t")
+    bucket_us = int(round(bucket_hours * MICROS_PER_HOUR))
+    hi_us = int(round(within_hours * MICROS_PER_HOUR))
+    c = clicks.withColumn("_bucket", _floor_div(_micros(F.col("request_time")), bucket_us))
+    b = bucketed.select(F.col("user_id").alias("_u"), F.col("sku_id").alias("_s"),
+                        F.col("bucket").alias("_b"), F.col("t").alias("_t"))
+    lag = elapsed_micros(F.col("request_time"), F.col("_t"))
+    cond = ((c["user_id"] == b["_u"]) & (c["sku_id"] == b["_s"]) & (c["_bucket"] == b["_b"])
+            & lag.between(0, hi_us))
+    return c.join(b, cond, "left_semi").drop("_bucket")
+
+
 def count_lags(pairs: DataFrame, rounding: str, max_hours: int) -> DataFrame:
     """Histogram of band-join pairs: series, rounded hours in 0..max_hours, weighted n."""
     hours = rounded_hours(F.col("lag_micros") / F.lit(MICROS_PER_HOUR), rounding)

@@ -90,10 +90,17 @@ def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass
 class CuratedStore:
-    """Where curated tables live: a catalog database at a shared location."""
+    """Where curated tables live: a catalog database at a shared location.
+
+    ``buckets`` defaults to the session's shuffle partition count, so the
+    layout grows with the cluster and bucketed joins line up with shuffles.
+    """
     database: str
     location: str
-    buckets: int = 16
+    buckets: int | None = None
+
+    def bucket_count(self, spark: SparkSession) -> int:
+        return self.buckets or bucket_default(spark)
 
     def ensure(self, spark: SparkSession) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
@@ -102,13 +109,29 @@ class CuratedStore:
         return f"`{self.database}`.`{table}`"
 
 
+def bucket_default(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_bucketed(df: DataFrame, table: str, by: tuple[str, ...], sort: tuple[str, ...], buckets: int,
+                   mode: str = "errorifexists") -> None:
+    """Save a bucketed, sorted table with one file per bucket.
+
+    Repartitioning on the bucket columns first sends every bucket's rows to
+    one task (the same hash as bucketing), instead of each task writing a
+    file for every bucket.
+    """
+    (df.repartition(buckets, *by).write.mode(mode).format("parquet")
+       .bucketBy(buckets, *by).sortBy(*sort).saveAsTable(table))
+
+
 def default_store(spark: SparkSession) -> CuratedStore:
     return CuratedStore("orderlens_curated", posixpath.join(shared_dir(spark), "orderlens", "curated"))
 
 
 def _write_bucketed(df: DataFrame, table: str, kind: str, buckets: int) -> None:
     by, sort = CURATED_LAYOUT[kind]
-    df.write.mode("errorifexists").format("parquet").bucketBy(buckets, *by).sortBy(*sort).saveAsTable(table)
+    write_bucketed(df, table, by, sort, buckets)
 
 
 def load_curated(spark: SparkSession, tables: dict[str, DataFrame], store: CuratedStore) -> DataFrame:
@@ -127,7 +150,7 @@ def load_curated(spark: SparkSession, tables: dict[str, DataFrame], store: Curat
     versions = {}
     for kind, df in tables.items():
         versions[kind] = store.name(f"{kind}_v{run}")
-        _write_bucketed(df, versions[kind], kind, store.buckets)
+        _write_bucketed(df, versions[kind], kind, store.bucket_count(spark))
     staged = {kind: spark.table(name) for kind, name in versions.items()}
     violations = rule_violations(staged)
     blocking = (violations.where("blocking").groupBy("table_name")
@@ -155,7 +178,8 @@ def load_curated(spark: SparkSession, tables: dict[str, DataFrame], store: Curat
 
 # ---------------------------------------------------------------- month-by-month append
 
-def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, buckets: int = 16) -> list[dict]:
+def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, buckets: int | None = None
+                    ) -> list[dict]:
     """Append curated lines one calendar month per batch to an empty stored table.
 
     Before each append, not_null, length_10 and the primary key are checked
@@ -164,9 +188,9 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
     report entry per attempted batch.
     """
     rules = CURATED_RULES[0]
-    empty = curate_order_lines(raw_lines).limit(0)
-    empty.write.mode("errorifexists").format("parquet").bucketBy(buckets, "order_id", "sku_id") \
-         .sortBy("order_id", "sku_id").saveAsTable(table)
+    buckets = buckets or bucket_default(spark)
+    key = ("order_id", "sku_id")
+    write_bucketed(curate_order_lines(raw_lines).limit(0), table, key, key, buckets)
     month = F.date_format(F.col("order_time"), "yyyy-MM")
     # Distinct months of the export: a handful of rows.
     months = sorted(r[0] for r in raw_lines.select(month.alias("m")).where("m IS NOT NULL").distinct().collect())
@@ -190,8 +214,7 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
         if bad:
             log.warning("monthly append stopped at %s: %d violations", ym, bad)
             break
-        batch.write.mode("append").format("parquet").bucketBy(buckets, "order_id", "sku_id") \
-             .sortBy("order_id", "sku_id").saveAsTable(table)
+        write_bucketed(batch, table, key, key, buckets, mode="append")
     return report
 
 

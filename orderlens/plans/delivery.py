@@ -135,3 +135,18 @@ def delivery_scatter_density(spark: SparkSession, data_dir: str, x_width: float
     from orderlens.operators.charts import scatter_density
     fitted = discontinuity_fitted(_sample(spark, data_dir), "delivery_time", "order_time_of_day", CUTOFF_HOUR)
     return scatter_density(fitted, "order_time_of_day", "delivery_time", x_width, y_width, "fitted")
+
+
+def delivery_binned_means(spark: SparkSession, data_dir: str, width: float = 0.25) -> DataFrame:
+    """Mean delivery hours and mean fitted value per order-time bin, the table behind a discontinuity plot.
+
+    Bins are ``width`` hours wide and keyed by their lower edge; 11:00 is a
+    bin edge, so every bin lies wholly on one side of the cutoff.
+    """
+    fitted = discontinuity_fitted(_sample(spark, data_dir), "delivery_time", "order_time_of_day", CUTOFF_HOUR)
+    x_bin = (F.floor(F.col("order_time_of_day") / width) * width).cast("double")
+    return (fitted.groupBy(x_bin.alias("x_bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("delivery_time").alias("mean_delivery_time"),
+                 F.avg("fitted").alias("mean_fitted"))
+            .select("x_bin", (F.col("x_bin") >= CUTOFF_HOUR).cast("int").alias("after_cutoff"), "n",
+                    "mean_delivery_time", "mean_fitted"))

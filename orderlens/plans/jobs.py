@@ -74,8 +74,9 @@ def facet_counts_of(listings: DataFrame) -> DataFrame:
     pairs = F.array(F.struct(F.lit("experience_level").alias("facet"), F.col("experience_level").alias("value")),
                     F.struct(F.lit("location").alias("facet"), F.col("location").alias("value")))
     stacked = public.select("job_id", F.explode(pairs).alias("_p")).select("job_id", "_p.facet", "_p.value")
+    # Listings hold one row per job_id, so a plain count is the distinct count.
     return (stacked.where(F.col("value").isNotNull()).groupBy("facet", "value")
-            .agg(F.count_distinct("job_id").alias("doc_count")))
+            .agg(F.count("job_id").alias("doc_count")))
 
 
 def listing_page_of(listings: DataFrame, location: str = DEFAULT_LOCATION, page: int = 1, limit: int = 100,

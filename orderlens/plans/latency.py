@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.latency import latency_histogram, series_side_by_side
+from pyspark.sql import functions as F
+
+from orderlens.operators.latency import clicks_followed_within, latency_histogram, series_side_by_side
 from orderlens.plans.curated import curate_clicks, curate_deliveries, curate_order_lines
 from orderlens.sources.tables import read_raw
 
@@ -46,3 +48,24 @@ def latency_series_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw-join delay histograms side by side per hour, zero-filled."""
     return series_side_by_side(click_latency_histogram(spark, data_dir),
                                {"order": "click_to_order", "ship": "click_to_ship"})
+
+
+def click_conversion_by_day_of(clicks: DataFrame, lines: DataFrame, within_hours: float = 24.0,
+                               placeholder: str = "-") -> DataFrame:
+    """Per click date: signed-in clicks and those followed by an order of the SKU within the window."""
+    signed_in = clicks.where(F.col("user_id").isNotNull() & (F.col("user_id") != placeholder)
+                             & F.col("sku_id").isNotNull() & F.col("request_time").isNotNull())
+    times = lines.select("user_id", "sku_id", F.col("order_time").alias("t"))
+    converted = clicks_followed_within(signed_in, times, within_hours)
+    day = F.to_date("request_time").alias("date")
+    total = signed_in.groupBy(day).agg(F.count(F.lit(1)).alias("clicks"))
+    conv = converted.groupBy(day).agg(F.count(F.lit(1)).alias("converted"))
+    out = total.join(conv, "date", "left")
+    return out.select("date", "clicks", F.coalesce("converted", F.lit(0)).cast("bigint").alias("converted"),
+                      (F.coalesce("converted", F.lit(0)) / F.col("clicks")).alias("conversion_rate"))
+
+
+def click_conversion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of signed-in raw clicks per day followed by an order of that SKU by that user within 24 hours."""
+    clicks, lines, _ = _raw(spark, data_dir)
+    return click_conversion_by_day_of(clicks, lines)

@@ -234,3 +234,16 @@ def packages_per_order_distinct(spark: SparkSession, data_dir: str) -> DataFrame
 def shipping_hours_by_city_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ship-out-to-arrival hours by the buyer's city level, join-weighted."""
     return shipping_hours_by_city_level_of(*_three(spark, data_dir))
+
+
+def daily_orders_of(lines: DataFrame) -> DataFrame:
+    """Per calendar date of each order's earliest order_time: orders, raw lines, buyers, cost."""
+    totals = order_totals_of(lines)
+    return (totals.groupBy(F.to_date("order_time").alias("date"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").cast("bigint").alias("lines"),
+                 F.count_distinct("user_id").alias("buyers"), F.sum("order_cost").alias("order_cost")))
+
+
+def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily order series from the raw lines: orders, lines, distinct buyers and total cost."""
+    return daily_orders_of(read_raw(spark, data_dir, "order_lines")).where(F.col("date").isNotNull())

@@ -40,7 +40,8 @@ def prepare_targets(spark: SparkSession, lines: DataFrame, packages: DataFrame,
         return
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = bucket_targets(weighted_targets(lines, packages), -0.5, max_hours + 0.5, bucket_hours)
-    t.write.format("parquet").bucketBy(n, "user_id", "sku_id", "bucket").saveAsTable(table)
+    key = ("user_id", "sku_id", "bucket")
+    t.repartition(n, *key).write.format("parquet").bucketBy(n, *key).saveAsTable(table)
 
 
 def start(spark: SparkSession, job: LatencyStream, available_now: bool = True) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Multiset comparison of a Spark result with an expected pandas frame."""
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -17,6 +18,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
