@@ -88,6 +88,23 @@ def day_of_month(ts: Column | str) -> Column:
     return F.dayofmonth(_col(ts))
 
 
+def iso_week_start(ts: Column | str) -> Column:
+    """The Monday that starts the ISO 8601 week of a timestamp or date, as DATE."""
+    d = F.to_date(_col(ts))
+    # dayofweek is 1 for Sunday ... 7 for Saturday; days back to Monday.
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def iso_week_year(ts: Column | str) -> Column:
+    """The ISO 8601 week-numbering year: the year of the week's Thursday."""
+    return F.year(F.date_add(iso_week_start(ts), 3))
+
+
+def iso_week_number(ts: Column | str) -> Column:
+    """The ISO 8601 week number, 1 to 53."""
+    return F.weekofyear(F.to_date(_col(ts)))
+
+
 # ISO 8601 local date-time with an optional 'Z' or +HH:MM / -HH:MM offset.
 ISO_LOCAL_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
 

@@ -69,8 +69,11 @@ def bucket_targets(targets: DataFrame, low_hours: float = -0.5, high_hours: floa
 
 
 def join_bucketed(clicks: DataFrame, bucketed: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
-                  bucket_hours: float = 48.0) -> DataFrame:
-    """Clicks joined to bucketed targets on (user_id, sku_id, bucket), exact band test applied."""
+                  bucket_hours: float = 48.0, keep_target_time: bool = False) -> DataFrame:
+    """Clicks joined to bucketed targets on (user_id, sku_id, bucket), exact band test applied.
+
+    With ``keep_target_time`` each pair also carries the target time ``t``.
+    """
     bucket_us = int(round(bucket_hours * MICROS_PER_HOUR))
     lo_us, hi_us = int(round(low_hours * MICROS_PER_HOUR)), int(round(high_hours * MICROS_PER_HOUR))
     c = (clicks.select("user_id", "sku_id", "request_time")
@@ -78,12 +81,13 @@ def join_bucketed(clicks: DataFrame, bucketed: DataFrame, low_hours: float = -0.
          .withColumn("bucket", _floor_div(_micros(F.col("request_time")), bucket_us)))
     lag = elapsed_micros(F.col("request_time"), F.col("t"))
     joined = c.join(bucketed, ["user_id", "sku_id", "bucket"])
-    return (joined.select("series", lag.alias("lag_micros"), "weight")
+    kept = ["t"] if keep_target_time else []
+    return (joined.select("series", *kept, lag.alias("lag_micros"), "weight")
             .where(F.col("lag_micros").between(lo_us, hi_us)))
 
 
 def band_join(clicks: DataFrame, targets: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
-              bucket_hours: float = 48.0) -> DataFrame:
+              bucket_hours: float = 48.0, keep_target_time: bool = False) -> DataFrame:
     """Pairs of clicks and targets with ``t - request_time`` in [low, high] hours.
 
     Clicks fall into bucket ``floor(micros_since_epoch / bucket)``; each
@@ -91,10 +95,11 @@ def band_join(clicks: DataFrame, targets: DataFrame, low_hours: float = -0.5, hi
     ``bucket_hours`` is at least the band width), then an equi-join on
     (user_id, sku_id, bucket) plus the exact band test yields each pair once.
     Bucket arithmetic is in integer microseconds, so edges are exact.
-    Returns series, lag_micros and weight per pair.
+    Returns series, lag_micros and weight per pair, and the target time
+    ``t`` with ``keep_target_time``.
     """
     bucketed = bucket_targets(targets, low_hours, high_hours, bucket_hours)
-    return join_bucketed(clicks, bucketed, low_hours, high_hours, bucket_hours)
+    return join_bucketed(clicks, bucketed, low_hours, high_hours, bucket_hours, keep_target_time)
 
 
 def clicks_followed_within(clicks: DataFrame, times: DataFrame, within_hours: float = 24.0,
@@ -119,12 +124,17 @@ def clicks_followed_within(clicks: DataFrame, times: DataFrame, within_hours: fl
     return c.join(b, cond, "left_semi").drop("_bucket")
 
 
-def count_lags(pairs: DataFrame, rounding: str, max_hours: int) -> DataFrame:
-    """Histogram of band-join pairs: series, rounded hours in 0..max_hours, weighted n."""
+def count_lags(pairs: DataFrame, rounding: str, max_hours: int, by: tuple[str | Column, ...] = ()) -> DataFrame:
+    """Histogram of band-join pairs: series, rounded hours in 0..max_hours, weighted n.
+
+    ``by`` adds grouping columns (names or named expressions over the pair
+    columns) between series and hours.
+    """
     hours = rounded_hours(F.col("lag_micros") / F.lit(MICROS_PER_HOUR), rounding)
-    return (pairs.select("series", hours.alias("hours"), "weight")
-            .where(F.col("hours").between(0, max_hours))
-            .groupBy("series", "hours").agg(F.sum("weight").cast("bigint").alias("n")))
+    counted = pairs.select("series", *by, hours.alias("hours"), "weight")
+    keys = counted.columns[:-1]
+    return (counted.where(F.col("hours").between(0, max_hours))
+            .groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n")))
 
 
 def latency_histogram(clicks: DataFrame, lines: DataFrame, packages: DataFrame,

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.latency import clicks_followed_within, latency_histogram, series_side_by_side
+from orderlens.functions.timecols import iso_week_number, iso_week_start, iso_week_year
+from orderlens.operators.latency import (band_join, clicks_followed_within, count_lags, latency_histogram,
+                                        series_side_by_side, weighted_targets)
 from orderlens.plans.curated import curate_clicks, curate_deliveries, curate_order_lines
 from orderlens.sources.tables import read_raw
 
@@ -50,6 +52,27 @@ def latency_series_wide(spark: SparkSession, data_dir: str) -> DataFrame:
                                {"order": "click_to_order", "ship": "click_to_ship"})
 
 
+def click_latency_by_week_of(clicks: DataFrame, lines: DataFrame, packages: DataFrame,
+                             rounding: str = "half_even", max_hours: int = 24) -> DataFrame:
+    """The click-to-order histogram split by the ISO week of the order time.
+
+    Same pairs and weights as :func:`latency_histogram`'s order series (every
+    click with every line of its user and SKU and every package of that
+    line's order); each pair is counted in the week its order was placed, so
+    summing over weeks gives the season-wide histogram back.
+    """
+    targets = weighted_targets(lines, packages, ("order",))
+    pairs = band_join(clicks, targets, -0.5, max_hours + 0.5, keep_target_time=True)
+    week = (iso_week_start("t").alias("week_start"), iso_week_year("t").alias("iso_year"),
+            iso_week_number("t").alias("iso_week"))
+    return count_lags(pairs, rounding, max_hours, by=week).drop("series")
+
+
+def click_latency_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly click-to-order histogram per ISO week of the order, raw tables, ties to even."""
+    return click_latency_by_week_of(*_raw(spark, data_dir))
+
+
 def click_conversion_by_day_of(clicks: DataFrame, lines: DataFrame, within_hours: float = 24.0,
                                placeholder: str = "-") -> DataFrame:
     """Per click date: signed-in clicks and those followed by an order of the SKU within the window."""

@@ -155,3 +155,17 @@ def test_listing_page_ranks_and_facets(spark, sf001):
     facets = spark_pdf(jobs.job_facets(spark, sf001))
     assert set(facets["facet"]) <= {"experienceLevels", "locations"}
     assert facets.groupby(["facet", "position", "field"]).size().max() == 1
+
+
+def test_weekly_activity_rolls_up_daily_counts(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        per_day = spark_pdf(forum.forum_posts_per_day(spark, folder))
+        expected = {}
+        for company, day, posts in per_day[["company", "date", "posts"]].itertuples(index=False):
+            year, week, weekday = day.isocalendar()
+            key = (company, day - dt.timedelta(days=weekday - 1), year, week)
+            n, first, last = expected.get(key, (0, day, day))
+            expected[key] = (n + posts, min(first, day), max(last, day))
+        got = {(r.company, r.week_start, r.iso_year, r.iso_week): (r.posts, r.first_post_date, r.last_post_date)
+               for r in forum.forum_weekly_activity(spark, folder).collect()}
+        assert got == expected and len(got) > 0
