@@ -237,5 +237,24 @@ def fixed_effects_slope(df: DataFrame, y: str, x: str, group: Column | str) -> D
                       F.col("G").cast("bigint").alias("groups"), F.col("N").cast("bigint").alias("n_obs"))
 
 
+def group_effects(df: DataFrame, y: str, x: str, group: Column | str) -> DataFrame:
+    """Per level of an absorbed factor: rows, means of y and x, and its intercept.
+
+    The common slope is the within estimator of :func:`fixed_effects_slope`
+    (sum Sxy_g / sum Sxx_g, one scalar subquery over the per-group moments);
+    a level's effect is mean(y)_g - b * mean(x)_g, the intercept its fitted
+    line has. Returns group, n, y_mean, x_mean, effect.
+    """
+    g = F.col(group) if isinstance(group, str) else group
+    per_group = (df.select(g.alias("group"), F.col(x).alias("_x"), F.col(y).alias("_y"))
+                 .groupBy("group")
+                 .agg(F.regr_count("_y", "_x").alias("n"), F.regr_avgy("_y", "_x").alias("y_mean"),
+                      F.regr_avgx("_y", "_x").alias("x_mean"), F.regr_sxx("_y", "_x").alias("sxx"),
+                      F.regr_sxy("_y", "_x").alias("sxy"))
+                 .where("n > 0"))
+    b = per_group.select(_div(F.sum("sxy"), F.sum("sxx"))).scalar()
+    return per_group.select("group", "n", "y_mean", "x_mean", (F.col("y_mean") - b * F.col("x_mean")).alias("effect"))
+
+
 SCHEMA_COEFS = T.StructType([T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
                              T.StructField("std_error", T.DoubleType())])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import day_name, day_of_month, elapsed_hours, time_of_day
 from orderlens.operators.dedup import keep_largest
-from orderlens.operators.regression import (discontinuity_fitted, fitted_simple, fixed_effects_slope,
+from orderlens.operators.regression import (discontinuity_fitted, fitted_simple, fixed_effects_slope, group_effects,
                                             residual_summary, simple_ols, two_sided_discontinuity)
 from orderlens.sources.tables import read_raw
 
@@ -109,6 +109,15 @@ def weekday_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
                                day_name("order_time"))
 
 
+def weekday_delivery_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekday of the order: sample rows, mean delivery hours, mean order time of day, and the
+    weekday's intercept in the weekday fixed-effects model, the table behind a per-weekday fit plot."""
+    e = group_effects(_sample(spark, data_dir), "delivery_time", "order_time_of_day", day_name("order_time"))
+    return e.select(F.col("group").alias("weekday"), F.col("n").cast("bigint").alias("n"),
+                    F.col("y_mean").alias("mean_delivery_time"), F.col("x_mean").alias("mean_order_time_of_day"),
+                    F.col("effect").alias("fixed_effect"))
+
+
 def day_of_month_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope on order time of day with day-of-month fixed effects, iid and clustered errors."""
     return fixed_effects_slope(_sample(spark, data_dir), "delivery_time", "order_time_of_day",

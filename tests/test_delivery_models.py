@@ -140,3 +140,21 @@ def test_last_only_keeps_latest_package_then_filters(spark):
     assert math.isclose(all_rows["P3"].order_time_of_day, 10 + 59 / 60)
     last = [r.package_id for r in delivery.delivery_sample_of(lines, packages, last_delivery_only=True).collect()]
     assert last == ["P4"]
+
+
+def test_weekday_effects_are_the_dummy_regression_intercepts(spark, sf001, sample):
+    x = sample["order_time_of_day"].to_numpy(float)
+    y = sample["delivery_time"].to_numpy(float)
+    g = sample["order_time"].dt.day_name()
+    levels = sorted(g.unique())
+    # Without a global constant, each dummy's coefficient is that weekday's own intercept.
+    X = np.column_stack([x] + [(g == lv).to_numpy(float) for lv in levels])
+    beta, _, _ = _ols(X, y)
+    got = spark_pdf(delivery.weekday_delivery_effects(spark, sf001)).set_index("weekday")
+    assert sorted(got.index) == levels
+    for i, lv in enumerate(levels):
+        mask = (g == lv).to_numpy()
+        assert got.loc[lv, "n"] == mask.sum()
+        assert math.isclose(got.loc[lv, "mean_delivery_time"], y[mask].mean(), rel_tol=1e-10)
+        assert math.isclose(got.loc[lv, "mean_order_time_of_day"], x[mask].mean(), rel_tol=1e-10)
+        assert math.isclose(got.loc[lv, "fixed_effect"], beta[i + 1], rel_tol=1e-8, abs_tol=1e-8)
