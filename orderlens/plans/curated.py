@@ -115,13 +115,17 @@ def bucket_default(spark: SparkSession) -> int:
 
 def write_bucketed(df: DataFrame, table: str, by: tuple[str, ...], sort: tuple[str, ...], buckets: int,
                    mode: str = "errorifexists") -> None:
-    """Save a bucketed, sorted table with one file per bucket.
-
-    Repartitioning on the bucket columns first sends every bucket's rows to
-    one task (the same hash as bucketing), instead of each task writing a
-    file for every bucket.
+    """Save a bucketed, sorted table, a few files per bucket.
+
+    The rows are first rebalanced on the bucket columns into ``buckets``
+    shuffle partitions, the same hash as bucketing, so a write task holds
+    whole buckets instead of writing a file for every bucket. Adaptive
+    execution then merges small neighbouring buckets into one task and
+    splits a bucket larger than the advisory partition size over several
+    tasks (several files of that bucket), so a hot key never lands in one
+    write task.
     """
-    (df.repartition(buckets, *by).write.mode(mode).format("parquet")
+    (df.hint("rebalance", buckets, *by).write.mode(mode).format("parquet")
        .bucketBy(buckets, *by).sortBy(*sort).saveAsTable(table))
 
 

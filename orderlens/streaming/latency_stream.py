@@ -41,7 +41,8 @@ def prepare_targets(spark: SparkSession, lines: DataFrame, packages: DataFrame,
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = bucket_targets(weighted_targets(lines, packages), -0.5, max_hours + 0.5, bucket_hours)
     key = ("user_id", "sku_id", "bucket")
-    t.repartition(n, *key).write.format("parquet").bucketBy(n, *key).saveAsTable(table)
+    # Rebalanced on the bucket key: whole buckets per write task, hot buckets split over several files.
+    t.hint("rebalance", n, *key).write.format("parquet").bucketBy(n, *key).saveAsTable(table)
 
 
 def start(spark: SparkSession, job: LatencyStream, available_now: bool = True) -> StreamingQuery:

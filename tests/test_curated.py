@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +132,28 @@ def test_monthly_append_stops_at_clashing_batch(spark):
     report = append_by_month(spark, _lines(spark, rows), table)
     assert [r["appended"] for r in report] == [True, False]
     assert spark.table(table).count() == 1
+
+
+def test_bucketed_write_splits_a_hot_bucket(spark):
+    # A made-up key holding a third of the rows; a small advisory size makes its bucket "large".
+    rows = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id").alias("v"))
+    db = f"bucket_test_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='orderlens-bucket-')}'")
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        curated.write_bucketed(rows, f"{db}.t", ("k",), ("k",), 4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    stored = spark.table(f"{db}.t")
+    file_bucket = F.regexp_extract(F.input_file_name(), r"_(\d+)\.c\d+", 1).cast("int")
+    placed = stored.select("k", file_bucket.alias("fb"), F.pmod(F.hash("k"), F.lit(4)).alias("b"),
+                           F.input_file_name().alias("f"))
+    assert placed.where(F.col("fb").isNull() | (F.col("fb") != F.col("b"))).count() == 0
+    hot_files = placed.where("k = 'hot'").select("f").distinct().count()
+    assert hot_files > 1
+    assert sorted(r.v for r in stored.collect()) == list(range(30000))
+    plan = stored.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
