@@ -118,6 +118,15 @@ def weekday_delivery_effects(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("effect").alias("fixed_effect"))
 
 
+def day_of_month_delivery_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the month of the order: sample rows, mean delivery hours, mean order time of day,
+    and that day's intercept in the day-of-month fixed-effects model."""
+    e = group_effects(_sample(spark, data_dir), "delivery_time", "order_time_of_day", day_of_month("order_time"))
+    return e.select(F.col("group").cast("int").alias("day_of_month"), F.col("n").cast("bigint").alias("n"),
+                    F.col("y_mean").alias("mean_delivery_time"), F.col("x_mean").alias("mean_order_time_of_day"),
+                    F.col("effect").alias("fixed_effect"))
+
+
 def day_of_month_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope on order time of day with day-of-month fixed effects, iid and clustered errors."""
     return fixed_effects_slope(_sample(spark, data_dir), "delivery_time", "order_time_of_day",

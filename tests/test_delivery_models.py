@@ -142,15 +142,18 @@ def test_last_only_keeps_latest_package_then_filters(spark):
     assert last == ["P4"]
 
 
-def test_weekday_effects_are_the_dummy_regression_intercepts(spark, sf001, sample):
+@pytest.mark.parametrize("which", ["weekday", "day_of_month"])
+def test_group_effects_are_the_dummy_regression_intercepts(spark, sf001, sample, which):
     x = sample["order_time_of_day"].to_numpy(float)
     y = sample["delivery_time"].to_numpy(float)
-    g = sample["order_time"].dt.day_name()
+    ts = sample["order_time"]
+    g = ts.dt.day_name() if which == "weekday" else ts.dt.day
     levels = sorted(g.unique())
-    # Without a global constant, each dummy's coefficient is that weekday's own intercept.
+    # Without a global constant, each dummy's coefficient is that level's own intercept.
     X = np.column_stack([x] + [(g == lv).to_numpy(float) for lv in levels])
     beta, _, _ = _ols(X, y)
-    got = spark_pdf(delivery.weekday_delivery_effects(spark, sf001)).set_index("weekday")
+    fn = delivery.weekday_delivery_effects if which == "weekday" else delivery.day_of_month_delivery_effects
+    got = spark_pdf(fn(spark, sf001)).set_index(which)
     assert sorted(got.index) == levels
     for i, lv in enumerate(levels):
         mask = (g == lv).to_numpy()
