@@ -61,6 +61,33 @@ def design_of(sample: DataFrame, cutoff: float = CUTOFF_HOUR) -> DataFrame:
     return sample.select("*", xc.alias("x_centered"), after.alias("after_cutoff"), x_after.alias("x_after"))
 
 
+def promise_delivery_hours_of(lines: DataFrame, packages: DataFrame, max_hours: float = MAX_DELIVERY_HOURS
+                              ) -> DataFrame:
+    """Delivery hours per promise type of the order, before any sample filter.
+
+    Each distinct (order_id, order_time, promise) of the lines is joined to
+    every package row of its order (an order whose lines carry two promise
+    values counts under both). Per non-NULL promise: orders, package rows
+    with a known delivery time, their mean hours, and the share of those in
+    (0, max_hours].
+    """
+    heads = (lines.where(F.col("promise").isNotNull())
+             .select("order_id", "order_time", "promise").distinct())
+    hours = elapsed_hours("order_time", "arr_time")
+    j = heads.join(packages.select("order_id", "arr_time"), "order_id").select("order_id", "promise",
+                                                                             hours.alias("h"))
+    in_window = (F.col("h") > 0) & (F.col("h") <= max_hours)
+    return (j.groupBy("promise")
+            .agg(F.count_distinct("order_id").alias("orders"), F.count("h").alias("package_rows"),
+                 F.avg("h").alias("mean_delivery_time"),
+                 F.try_divide(F.count_if(in_window).cast("double"), F.count("h")).alias("share_within_window")))
+
+
+def promise_delivery_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, package rows, mean delivery hours and the share within 72 hours per promise type."""
+    return promise_delivery_hours_of(read_raw(spark, data_dir, "order_lines"), read_raw(spark, data_dir, "deliveries"))
+
+
 def _sample(spark: SparkSession, data_dir: str, last_only: bool = False) -> DataFrame:
     return delivery_sample_of(read_raw(spark, data_dir, "order_lines"), read_raw(spark, data_dir, "deliveries"),
                               last_delivery_only=last_only)

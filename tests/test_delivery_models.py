@@ -161,3 +161,23 @@ def test_group_effects_are_the_dummy_regression_intercepts(spark, sf001, sample,
         assert math.isclose(got.loc[lv, "mean_delivery_time"], y[mask].mean(), rel_tol=1e-10)
         assert math.isclose(got.loc[lv, "mean_order_time_of_day"], x[mask].mean(), rel_tol=1e-10)
         assert math.isclose(got.loc[lv, "fixed_effect"], beta[i + 1], rel_tol=1e-8, abs_tol=1e-8)
+
+
+def test_promise_hours_count_each_promise_of_an_order(spark):
+    # Made-up rows: order A has lines under promises 1 and 2; B has a missing arrival; C has a NULL promise.
+    lines = spark.createDataFrame([("A", "2024-03-01 08:00:00", "1"), ("A", "2024-03-01 08:00:00", "2"),
+                                   ("A", "2024-03-01 08:00:00", "1"), ("B", "2024-03-01 10:00:00", "1"),
+                                   ("C", "2024-03-01 10:00:00", None)], "order_id string, t string, promise string") \
+        .selectExpr("order_id", "cast(t as timestamp_ntz) order_time", "promise")
+    packages = spark.createDataFrame([("A", "2024-03-01 18:00:00"), ("A", "2024-03-05 08:00:00"), ("B", None),
+                                      ("B", "2024-03-01 09:00:00"), ("C", "2024-03-01 12:00:00")],
+                                     "order_id string, a string") \
+        .selectExpr("order_id", "cast(a as timestamp_ntz) arr_time")
+    got = {r.promise: r for r in delivery.promise_delivery_hours_of(lines, packages).collect()}
+    assert sorted(got) == ["1", "2"]
+    one, two = got["1"], got["2"]
+    # Promise 1: A's packages at 10 h and 96 h, B's at -1 h (its missing arrival is not a delivery time).
+    assert (one.orders, one.package_rows) == (2, 3)
+    assert math.isclose(one.mean_delivery_time, (10 + 96 - 1) / 3)
+    assert math.isclose(one.share_within_window, 1 / 3)
+    assert (two.orders, two.package_rows) == (1, 2) and math.isclose(two.share_within_window, 0.5)
