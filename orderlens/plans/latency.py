@@ -53,15 +53,16 @@ def latency_series_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_latency_by_week_of(clicks: DataFrame, lines: DataFrame, packages: DataFrame,
-                             rounding: str = "half_even", max_hours: int = 24) -> DataFrame:
-    """The click-to-order histogram split by the ISO week of the order time.
+                             rounding: str = "half_even", max_hours: int = 24, series: str = "order") -> DataFrame:
+    """One delay histogram split by the ISO week of its target time.
 
-    Same pairs and weights as :func:`latency_histogram`'s order series (every
+    Same pairs and weights as :func:`latency_histogram`'s ``series`` (every
     click with every line of its user and SKU and every package of that
-    line's order); each pair is counted in the week its order was placed, so
-    summing over weeks gives the season-wide histogram back.
+    line's order); each pair is counted in the week of its order time
+    (``series='order'``) or ship-out time (``series='ship'``), so summing
+    over weeks gives the season-wide histogram back.
     """
-    targets = weighted_targets(lines, packages, ("order",))
+    targets = weighted_targets(lines, packages, (series,))
     pairs = band_join(clicks, targets, -0.5, max_hours + 0.5, keep_target_time=True)
     week = (iso_week_start("t").alias("week_start"), iso_week_year("t").alias("iso_year"),
             iso_week_number("t").alias("iso_week"))
@@ -73,6 +74,11 @@ def click_latency_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_latency_by_week_of(*_raw(spark, data_dir))
 
 
+def click_to_ship_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly click-to-ship histogram per ISO week of the ship-out, raw tables, ties to even."""
+    return click_latency_by_week_of(*_raw(spark, data_dir), series="ship")
+
+
 def click_conversion_by_day_of(clicks: DataFrame, lines: DataFrame, within_hours: float = 24.0,
                                placeholder: str = "-") -> DataFrame:
     """Per click date: signed-in clicks and those followed by an order of the SKU within the window."""

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import iso_week_number, iso_week_start, iso_week_year
@@ -41,10 +43,11 @@ def test_pairs_fall_in_the_week_of_the_order(spark):
                     (dt.date(2024, 12, 30), 2025, 1, 24, 1)]
 
 
-def test_weeks_sum_to_the_season_histogram(spark, sf001):
+@pytest.mark.parametrize("series", ["order", "ship"])
+def test_weeks_sum_to_the_season_histogram(spark, sf001, series):
     from orderlens.plans.latency import _raw
     clicks, lines, packages = _raw(spark, sf001)
-    weekly = (click_latency_by_week_of(clicks, lines, packages)
+    weekly = (click_latency_by_week_of(clicks, lines, packages, series=series)
               .groupBy("hours").agg(F.sum("n").alias("n")))
-    season = latency_histogram(clicks, lines, packages, series=("order",)).select("hours", "n")
+    season = latency_histogram(clicks, lines, packages, series=(series,)).select("hours", "n")
     assert sorted(map(tuple, weekly.collect())) == sorted(map(tuple, season.collect()))
