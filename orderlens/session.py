@@ -26,11 +26,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "orderlens",
+def build_session(master: str | None = "local[*]", app_name: str = "orderlens",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
