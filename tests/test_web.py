@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 import tempfile
 
 import pandas as pd
@@ -169,3 +170,36 @@ def test_weekly_activity_rolls_up_daily_counts(spark, sf001, odd_dir):
         got = {(r.company, r.week_start, r.iso_year, r.iso_week): (r.posts, r.first_post_date, r.last_post_date)
                for r in forum.forum_weekly_activity(spark, folder).collect()}
         assert got == expected and len(got) > 0
+
+
+SPAN_TAG = re.compile(r"<span\b([^>]*)>", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+ISO_WRITTEN = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$")
+
+
+def _brute_post_times(company, page, html):
+    """Post-time spans found by a plain tag scan, numbered in document order."""
+    out = []
+    for tag in SPAN_TAG.finditer(re.sub(r"<!--.*?-->", "", html, flags=re.DOTALL)):
+        attrs = {}
+        for m in ATTRIBUTE.finditer(tag.group(1)):
+            attrs.setdefault(m.group(1).lower(), next(v for v in m.groups()[1:] if v is not None))
+        if "post-timeago" not in attrs.get("class", "").split():
+            continue
+        raw = attrs.get("data-datetime")
+        when = None
+        if raw is not None and ISO_WRITTEN.match(raw):
+            try:
+                when = dt.datetime.fromisoformat(raw[:19])
+            except ValueError:
+                when = None
+        out.append((company, page, len(out) + 1, raw, when))
+    return out
+
+
+def test_post_times_match_a_plain_tag_scan(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        pages = forum.forum_pages_before_end(spark, folder).collect()
+        expected = sorted(r for p in pages for r in _brute_post_times(p.company, p.page, p.html))
+        got = sorted(tuple(r) for r in forum.forum_post_times(spark, folder).collect())
+        assert got == expected and len(got) > 0
