@@ -20,18 +20,25 @@ def level_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     result has one row per distinct value, not per input row.
     """
     parts = []
+    numeric = _numeric_columns(df)
     for i, c in enumerate(columns):
+        # Numbers sort by value; text sorts by code point, even when it looks like a number.
+        num = F.col("value_sort").cast("double") if c in numeric else F.lit(None).cast("double")
         parts.append(df.select(F.lit(i).alias("block"), F.lit(c).alias("column"),
                                F.col(c).alias("value_sort")).where(F.col(c).isNotNull()).distinct()
                      .select("block", "column", F.col("value_sort").cast("string").alias("value"),
-                             F.col("value_sort").try_cast("double").alias("num"),
-                             F.col("value_sort").cast("string").alias("text")))
+                             num.alias("num"), F.col("value_sort").cast("string").alias("text")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _numeric_columns(df: DataFrame) -> set[str]:
+    return {f.name for f in df.schema.fields if f.dataType.typeName() in
+            ("integer", "long", "short", "byte", "double", "float", "decimal")}
+
+
 def _ordered_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Sorted distinct levels per column, gathered to the driver after a size check."""
     rows = level_dictionary(df, columns).limit(MAX_INLINE_LEVELS + 1).collect()
@@ -40,8 +47,7 @@ def _ordered_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     levels: dict[str, list] = {c: [] for c in columns}
     for row in rows:
         levels[row["column"]].append(row["value"])
-    numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in
-               ("integer", "long", "short", "byte", "double", "float", "decimal")}
+    numeric = _numeric_columns(df)
     for c in columns:
         if c in numeric:
             levels[c].sort(key=float)
@@ -86,15 +92,18 @@ def _indicator_features_joined(df: DataFrame, columns: Sequence[str], output: st
     offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(
         Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     d = d.join(offsets, "block").select("column", "value", (F.col("local") + F.col("offset")).alias("slot"))
-    total = sizes.select(F.sum("size")).scalar()
+    # The vector length, a scalar subquery; projected into a column first, since
+    # Spark does not allow subqueries inside higher-order functions.
+    total = sizes.select(F.coalesce(F.sum("size"), F.lit(0)).cast("int")).scalar()
     out = df
     for i, c in enumerate(columns):
         m = d.where(F.col("column") == c).select(F.col("value").alias(f"_v{i}"), F.col("slot").alias(f"_s{i}"))
         out = out.join(m, out[c].cast("string") == m[f"_v{i}"], "left").drop(f"_v{i}")
+    out = out.withColumn("_total", total)
     slot_array = F.array(*[F.col(f"_s{i}") for i in range(len(columns))])
-    vec = F.transform(F.sequence(F.lit(0), (total - 1).cast("int")),
-                      lambda i: F.when(F.array_contains(slot_array, i), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return out.withColumn(output, vec).drop(*[f"_s{i}" for i in range(len(columns))])
+    vec = F.transform(F.array_repeat(F.lit(0.0), F.col("_total")),
+                      lambda _, i: F.when(F.array_contains(slot_array, i), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return out.withColumn(output, vec).drop("_total", *[f"_s{i}" for i in range(len(columns))])
 
 
 def hash_fraction(columns: Sequence[str], seed: int) -> Column:

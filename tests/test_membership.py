@@ -65,3 +65,46 @@ def test_prediction_report_laws(spark, sf001):
         assert report.loc[report["actual"] == label, "n"].sum() == count
     cv = report["cv_accuracy"].iloc[0]
     assert 0.0 <= cv <= 1.0 and cv > shoppers["plus"].value_counts(normalize=True).max()
+
+
+def _brute_features(pdf, columns):
+    """One-hot blocks in plain pandas: sorted distinct non-NULL values per column, NULL gives zeros."""
+    blocks = []
+    for c in columns:
+        values = pdf[c].dropna()
+        levels = sorted(values.unique(), key=float) if values.map(lambda v: isinstance(v, (int, float))).all() \
+            else sorted(values.unique())
+        blocks.append([[1.0 if (v is not None and v == lv) else 0.0 for lv in levels] for v in pdf[c].tolist()])
+    return {seq: sum((b[i] for b in blocks), []) for i, seq in enumerate(pdf["row_seq"].tolist())}
+
+
+def test_features_match_a_pandas_one_hot(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        raw = spark.read.parquet(f"{folder}/shoppers.parquet")
+        pdf = raw.select("row_seq", *membership.FEATURE_COLUMNS).toPandas().astype(object)
+        pdf = pdf.where(pdf.notna(), None)
+        expected = _brute_features(pdf, membership.FEATURE_COLUMNS)
+        got = {r.row_seq: r.features for r in membership.shopper_features(spark, folder).collect()}
+        assert got == expected
+
+
+def test_joined_dictionary_equals_inlined(spark, sf001, monkeypatch):
+    from orderlens.operators import classify
+    raw = spark.read.parquet(f"{sf001}/shoppers.parquet")
+    inlined = {r.row_seq: r.features for r in membership.shopper_features_of(raw).collect()}
+    # Force the path taken for dictionaries too large to inline.
+    monkeypatch.setattr(classify, "MAX_INLINE_LEVELS", 3)
+    joined = {r.row_seq: r.features for r in membership.shopper_features_of(raw).collect()}
+    assert joined == inlined
+
+
+@pytest.mark.parametrize("inline_limit", [10_000, 1])
+def test_text_levels_sort_by_code_point_on_both_paths(spark, monkeypatch, inline_limit):
+    from orderlens.operators import classify
+    monkeypatch.setattr(classify, "MAX_INLINE_LEVELS", inline_limit)
+    df = spark.createDataFrame([(1, "10", 9), (2, "9", 10), (3, "a", None), (4, None, 9)],
+                               "row_seq bigint, t string, n int")
+    got = {r.row_seq: r.f for r in classify.indicator_features(df, ["t", "n"], "f").collect()}
+    # Text block ["10", "9", "a"] by code point, then the integer block [9, 10] by value.
+    assert got == {1: [1.0, 0.0, 0.0, 1.0, 0.0], 2: [0.0, 1.0, 0.0, 0.0, 1.0], 3: [0.0, 0.0, 1.0, 0.0, 0.0],
+                   4: [0.0, 0.0, 0.0, 1.0, 0.0]}
