@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import MICROS_PER_HOUR, elapsed_micros, rounded_hours, wall_clock_micros
+from orderlens.operators.charts import aligned_series
 
 
 
@@ -156,6 +157,5 @@ def series_side_by_side(histogram: DataFrame, names: dict[str, str]) -> DataFram
 
     ``names`` maps series values to output column names, in output order.
     """
-    wide = histogram.groupBy("hours").pivot("series", list(names)).agg(F.sum("n"))
-    return wide.select("hours", *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(out)
-                                  for s, out in names.items()])
+    wide = aligned_series(histogram, "hours", "series", "n", list(names))
+    return wide.select("hours", *[F.col(s).cast("bigint").alias(out) for s, out in names.items()])
