@@ -8,6 +8,7 @@ import re
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.html import find_attribute_values
@@ -203,3 +204,18 @@ def test_post_times_match_a_plain_tag_scan(spark, sf001, odd_dir):
         expected = sorted(r for p in pages for r in _brute_post_times(p.company, p.page, p.html))
         got = sorted(tuple(r) for r in forum.forum_post_times(spark, folder).collect())
         assert got == expected and len(got) > 0
+
+
+@pytest.mark.parametrize("page,limit,ascending,internal", [(2, 7, True, False), (3, 5, False, True), (50, 10, True, False)])
+def test_later_pages_follow_the_full_ranking(spark, sf001, page, limit, ascending, internal):
+    listings = jobs.job_listings(spark, sf001)
+    got = spark_pdf(jobs.listing_page_of(listings, jobs.DEFAULT_LOCATION, page, limit, ascending, internal))
+    pdf = spark_pdf(listings)
+    rows = pdf[pdf.location == jobs.DEFAULT_LOCATION]
+    if not internal:
+        rows = rows[~rows.is_internal.astype("boolean").fillna(True)]
+    rel = rows.relevance if ascending else -rows.relevance
+    ranked = rows.assign(_null=rows.relevance.isna(), _key=rel).sort_values(["_null", "_key", "job_id"])
+    want = ranked.iloc[(page - 1) * limit: page * limit]
+    assert got["job_id"].tolist() == want["job_id"].tolist()
+    assert got["rank"].tolist() == list(range((page - 1) * limit + 1, (page - 1) * limit + 1 + len(want)))
