@@ -89,3 +89,16 @@ def test_elapsed_time_ignores_session_zone(spark):
     assert math.isclose(r.h, 2 + 0.25 / 3600, rel_tol=1e-12)
     assert r.s == 1710034200
     assert math.isclose(r.j, 2460379.5625, rel_tol=1e-12)
+
+
+def test_bucket_width_changes_nothing_but_the_partitioning(spark, sf001):
+    from orderlens.operators.latency import clicks_followed_within
+    from orderlens.plans.latency import _raw
+    clicks, lines, packages = _raw(spark, sf001)
+    hist = {w: sorted(map(tuple, latency_histogram(clicks, lines, packages, bucket_hours=w).collect()))
+            for w in (25.0, 48.0, 100.0)}
+    assert hist[25.0] == hist[48.0] == hist[100.0] and len(hist[48.0]) > 0
+    times = lines.select("user_id", "sku_id", lines["order_time"].alias("t"))
+    signed_in = clicks.where("user_id IS NOT NULL AND user_id != '-' AND request_time IS NOT NULL")
+    kept = {w: clicks_followed_within(signed_in, times, 24.0, w).count() for w in (24.0, 48.0, 100.0)}
+    assert kept[24.0] == kept[48.0] == kept[100.0] > 0
