@@ -50,8 +50,10 @@ def build_session(master: str | None = "local[*]", app_name: str = "orderlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a private folder is created
-    and registered as the checkpoint folder, so later calls agree.
+    When the session names none, a local-mode session gets a private
+    folder, registered as the checkpoint folder so later calls agree; a
+    session on a cluster is refused, since a folder on one machine is not
+    visible to the executors and is lost with it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -59,6 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system "
+                           "(the jobs checkpoint and store tables there)")
     local = tempfile.mkdtemp(prefix="orderlens-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
