@@ -63,13 +63,14 @@ def test_every_click_pairs_with_every_line_and_package(spark):
     assert got == {("order", 1): 4, ("ship", 2): 2, ("ship", 3): 2}
 
 
-def test_approximate_orders_within_ten_percent(spark, sf001):
-    approx = spark_pdf(retail.approx_orders_per_user(spark, sf001)).set_index("user_id")["orders"]
-    lines = spark_pdf(spark.read.parquet(f"{sf001}/order_lines.parquet"))
-    exact = lines.groupby("user_id")["order_id"].nunique()
-    assert set(approx.index) == set(exact.index)
-    for user, n in exact.items():
-        assert approx[user] >= 1 and math.isclose(approx[user], n, rel_tol=0.10)
+def test_approximate_orders_within_ten_percent(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        approx = spark_pdf(retail.approx_orders_per_user(spark, folder)).set_index("user_id")["orders"]
+        lines = spark_pdf(spark.read.parquet(f"{folder}/order_lines.parquet"))
+        exact = lines.groupby("user_id")["order_id"].nunique()
+        assert set(approx.index) == set(exact.index) and approx.index.is_unique
+        for user, n in exact.items():
+            assert approx[user] >= 1 and math.isclose(approx[user], n, rel_tol=0.10)
 
 
 def test_elapsed_time_ignores_session_zone(spark):
