@@ -1,6 +1,7 @@
 """Delivery-time models against dense NumPy least squares on the same sample."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -9,11 +10,17 @@ from orderlens.functions.distributions import f_upper_p, t_quantile, t_two_sided
 from orderlens.plans import delivery
 
 from .compare import spark_pdf
+from .conftest import data_root
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def model_dir(request):
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="module")
-def sample(spark, sf001):
-    return spark_pdf(delivery.delivery_sample(spark, sf001))
+def sample(spark, model_dir):
+    return spark_pdf(delivery.delivery_sample(spark, model_dir))
 
 
 def _ols(X, y):
@@ -32,12 +39,12 @@ def test_distribution_helpers_known_values():
     assert math.isclose(f_upper_p(3.0, 2, 20), 1.3 ** -10, rel_tol=1e-9)
 
 
-def test_ols_matches_numpy(spark, sf001, sample):
+def test_ols_matches_numpy(spark, model_dir, sample):
     x = sample["order_time_of_day"].to_numpy(float)
     y = sample["delivery_time"].to_numpy(float)
     X = np.column_stack([np.ones_like(x), x])
     beta, se, _ = _ols(X, y)
-    got = spark_pdf(delivery.delivery_ols(spark, sf001)).set_index("term")
+    got = spark_pdf(delivery.delivery_ols(spark, model_dir)).set_index("term")
     assert list(got.index) == ["const", "order_time_of_day"]
     for i, term in enumerate(got.index):
         assert math.isclose(got.loc[term, "estimate"], beta[i], rel_tol=1e-8)
@@ -48,7 +55,7 @@ def test_ols_matches_numpy(spark, sf001, sample):
         assert math.isclose(got.loc[term, "ci_low"], beta[i] - q * se[i], rel_tol=1e-8)
 
 
-def test_ols_summary_matches_numpy(spark, sf001, sample):
+def test_ols_summary_matches_numpy(spark, model_dir, sample):
     s = sample.sort_values(["order_time", "order_id", "package_id"])
     x = s["order_time_of_day"].to_numpy(float)
     y = s["delivery_time"].to_numpy(float)
@@ -60,7 +67,7 @@ def test_ols_summary_matches_numpy(spark, sf001, sample):
     ll = -n / 2 * (math.log(2 * math.pi * sse / n) + 1)
     m2, m3, m4 = (e ** 2).mean(), (e ** 3).mean(), (e ** 4).mean()
     skew, kurt = m3 / m2 ** 1.5, m4 / m2 ** 2
-    got = spark_pdf(delivery.delivery_ols_summary(spark, sf001)).iloc[0]
+    got = spark_pdf(delivery.delivery_ols_summary(spark, model_dir)).iloc[0]
     assert got["n_obs"] == n
     expect = {"r_squared": r2, "adj_r_squared": 1 - (1 - r2) * (n - 1) / (n - 2),
               "f_statistic": (sst - sse) / (sse / (n - 2)), "log_likelihood": ll, "aic": -2 * ll + 4,
@@ -71,14 +78,14 @@ def test_ols_summary_matches_numpy(spark, sf001, sample):
         assert math.isclose(got[k], v, rel_tol=1e-7), k
 
 
-def test_discontinuity_matches_numpy(spark, sf001, sample):
+def test_discontinuity_matches_numpy(spark, model_dir, sample):
     x = sample["order_time_of_day"].to_numpy(float)
     y = sample["delivery_time"].to_numpy(float)
     xc = x - 11
     d = (x >= 11).astype(float)
     X = np.column_stack([np.ones_like(x), xc, d, xc * d])
     beta, se, _ = _ols(X, y)
-    got = spark_pdf(delivery.delivery_discontinuity(spark, sf001)).set_index("term")
+    got = spark_pdf(delivery.delivery_discontinuity(spark, model_dir)).set_index("term")
     assert list(got.index) == ["Intercept", "x_centered", "after_cutoff", "x_after"]
     for i, term in enumerate(got.index):
         assert math.isclose(got.loc[term, "estimate"], beta[i], rel_tol=1e-7, abs_tol=1e-9)
@@ -88,7 +95,7 @@ def test_discontinuity_matches_numpy(spark, sf001, sample):
 
 
 @pytest.mark.parametrize("which", ["weekday", "day_of_month"])
-def test_fixed_effects_match_dummy_regression(spark, sf001, sample, which):
+def test_fixed_effects_match_dummy_regression(spark, model_dir, sample, which):
     x = sample["order_time_of_day"].to_numpy(float)
     y = sample["delivery_time"].to_numpy(float)
     ts = sample["order_time"]
@@ -99,7 +106,7 @@ def test_fixed_effects_match_dummy_regression(spark, sf001, sample, which):
     beta, se, e = _ols(X, y)
     n, G = len(y), len(levels)
     fn = delivery.weekday_fixed_effects if which == "weekday" else delivery.day_of_month_fixed_effects
-    got = spark_pdf(fn(spark, sf001)).set_index("vcov")
+    got = spark_pdf(fn(spark, model_dir)).set_index("vcov")
     assert math.isclose(got.loc["iid", "estimate"], beta[0], rel_tol=1e-8)
     # Dummy regression has N - G - 1 + 1 residual df; the absorbed form uses N - G - 1.
     se_iid = math.sqrt((e @ e) / (n - G - 1) / sum(((x[g == lv] - x[g == lv].mean()) ** 2).sum() for lv in levels))
@@ -143,7 +150,7 @@ def test_last_only_keeps_latest_package_then_filters(spark):
 
 
 @pytest.mark.parametrize("which", ["weekday", "day_of_month"])
-def test_group_effects_are_the_dummy_regression_intercepts(spark, sf001, sample, which):
+def test_group_effects_are_the_dummy_regression_intercepts(spark, model_dir, sample, which):
     x = sample["order_time_of_day"].to_numpy(float)
     y = sample["delivery_time"].to_numpy(float)
     ts = sample["order_time"]
@@ -153,7 +160,7 @@ def test_group_effects_are_the_dummy_regression_intercepts(spark, sf001, sample,
     X = np.column_stack([x] + [(g == lv).to_numpy(float) for lv in levels])
     beta, _, _ = _ols(X, y)
     fn = delivery.weekday_delivery_effects if which == "weekday" else delivery.day_of_month_delivery_effects
-    got = spark_pdf(fn(spark, sf001)).set_index(which)
+    got = spark_pdf(fn(spark, model_dir)).set_index(which)
     assert sorted(got.index) == levels
     for i, lv in enumerate(levels):
         mask = (g == lv).to_numpy()
