@@ -206,10 +206,13 @@ def test_post_times_match_a_plain_tag_scan(spark, sf001, odd_dir):
         assert got == expected and len(got) > 0
 
 
-@pytest.mark.parametrize("page,limit,ascending,internal", [(2, 7, True, False), (3, 5, False, True), (50, 10, True, False)])
-def test_later_pages_follow_the_full_ranking(spark, sf001, page, limit, ascending, internal):
+@pytest.mark.parametrize("top_k_rows", [jobs.TOP_K_ROWS, 0])
+@pytest.mark.parametrize("page,limit,ascending,internal", [(1, 100, True, False), (2, 7, True, False),
+                                                           (3, 5, False, True), (50, 10, True, False)])
+def test_later_pages_follow_the_full_ranking(spark, sf001, page, limit, ascending, internal, top_k_rows):
     listings = jobs.job_listings(spark, sf001)
-    got = spark_pdf(jobs.listing_page_of(listings, jobs.DEFAULT_LOCATION, page, limit, ascending, internal))
+    got = spark_pdf(jobs.listing_page_of(listings, jobs.DEFAULT_LOCATION, page, limit, ascending, internal,
+                                         top_k_rows=top_k_rows))
     pdf = spark_pdf(listings)
     rows = pdf[pdf.location == jobs.DEFAULT_LOCATION]
     if not internal:
@@ -219,3 +222,18 @@ def test_later_pages_follow_the_full_ranking(spark, sf001, page, limit, ascendin
     want = ranked.iloc[(page - 1) * limit: page * limit]
     assert got["job_id"].tolist() == want["job_id"].tolist()
     assert got["rank"].tolist() == list(range((page - 1) * limit + 1, (page - 1) * limit + 1 + len(want)))
+
+
+@pytest.mark.parametrize("start,stop", [(1, 10), (4990, 5030), (9995, 10005), (20001, 20100)])
+def test_rank_slice_matches_a_full_sort(spark, start, stop):
+    # Made-up rows: a third share one key value, some keys are NULL; the unique id breaks ties.
+    rows = spark.range(20000).select(
+        F.col("id").alias("job_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0.5)).when(F.col("id") % 11 == 0, F.lit(None))
+         .otherwise((F.col("id") * 7919 % 1000) / 1000.0).alias("relevance"))
+    order = [F.col("relevance").asc_nulls_last(), F.asc("job_id")]
+    got = [(r.rank, r.job_id) for r in jobs.rank_slice(rows, order, start, stop).orderBy("rank").collect()]
+    pdf = spark_pdf(rows)
+    ranked = pdf.assign(_null=pdf.relevance.isna()).sort_values(["_null", "relevance", "job_id"])
+    ids = ranked["job_id"].tolist()[start - 1: stop]
+    assert got == list(zip(range(start, start + len(ids)), ids))
