@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.tables import read_table, stored
+from orderlens.llm.tables import broadcast_if_small, read_table, stored
 
 SHINGLE_WORDS = 4
 ENTRIES, CHUNK = 48, 4
@@ -227,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         near.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct())
     sized = stored(members.join(near.groupBy(F.col("component").alias("family"))
                                 .agg((F.count("*") + 1).alias("members")), "family"), "families")
-    texts = whole.withColumnRenamed("doc_id", "id").join(sized, "id")
+    texts = whole.withColumnRenamed("doc_id", "id").join(broadcast_if_small(sized), "id")
     links = (_in_blocks(texts, "family", "members", FAMILY_BLOCK).select("family", "_a", "_b", "id", "text")
              .mapInArrow(_link_texts, "a long, b long"))
     linked = connected_components(links).withColumnRenamed("node", "id")
@@ -243,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay when one of each group of near duplicates is kept, all columns unchanged."""
     dropped = stored(near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from orderlens.sources.tables import table_path
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
+BROADCAST_ROWS = 1_000_000  # rows of a few numbers each, some 50 MB in every executor
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -31,6 +32,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numeric columns for a broadcast join when it is counted to be small.
+
+    Texts joined with it are then not shuffled. Larger tables join by a shuffle.
+    """
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
