@@ -106,7 +106,7 @@ def iso_week_number(ts: Column | str) -> Column:
 
 
 # ISO 8601 local date-time with an optional 'Z' or +HH:MM / -HH:MM offset.
-ISO_LOCAL_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+ISO_LOCAL_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_written_local_time(text: Column | str) -> Column:
@@ -121,7 +121,7 @@ def parse_written_local_time(text: Column | str) -> Column:
 
 
 # ISO 8601 instant: date, time, optional fraction, optional 'Z' or offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def instant_as_utc_local(text: Column | str) -> Column:

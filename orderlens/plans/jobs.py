@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import instant_as_utc_local
+from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.payloads import FACETS, decode_payloads, to_boolean, to_double
 from orderlens.sources.tables import read_raw
 
@@ -79,11 +80,6 @@ def facet_counts_of(listings: DataFrame) -> DataFrame:
             .agg(F.count("job_id").alias("doc_count")))
 
 
-# Pages ending within this many rows are cut from a top-k merged in one task;
-# deeper pages are numbered range by range (see rank_slice).
-TOP_K_ROWS = 100_000
-
-
 def rank_slice(rows: DataFrame, order: list[F.Column], start: int, stop: int) -> DataFrame:
     """Rows ranked ``start``..``stop`` (1-based, inclusive) in a total order, with a ``rank`` column.
 
@@ -91,10 +87,13 @@ def rank_slice(rows: DataFrame, order: list[F.Column], start: int, stop: int) ->
     column, so ties split); each range's row count, one row per partition,
     gives the rank its first row has, and only the ranges overlapping the
     wanted ranks are numbered, each within its own task. No task holds more
-    than one range, however deep the slice starts.
+    than one range, however deep the slice starts. The partitioned rows are
+    checkpointed: Spark may draw other range boundaries when it computes them
+    again, and counts and rows must come from the same ones.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = rows.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition, so this window is over at most n rows.
     before = F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -108,25 +107,18 @@ def rank_slice(rows: DataFrame, order: list[F.Column], start: int, stop: int) ->
 
 
 def listing_page_of(listings: DataFrame, location: str = DEFAULT_LOCATION, page: int = 1, limit: int = 100,
-                    ascending: bool = True, include_internal: bool = False, sort_by: str = "relevance",
-                    top_k_rows: int = TOP_K_ROWS) -> DataFrame:
+                    ascending: bool = True, include_internal: bool = False, sort_by: str = "relevance") -> DataFrame:
     """One page of listings for a location, ranked by ``sort_by`` then job_id.
 
-    A page ending within ``top_k_rows`` is cut from a distributed top-k of
-    the first ``page * limit`` rows; a deeper page is numbered with
-    :func:`rank_slice`, so the rows before it are never gathered.
+    Pages of any depth are numbered with :func:`rank_slice`, so the rows before
+    a page are never gathered.
     """
     rows = listings.where(F.col("location") == location)
     if not include_internal:
         rows = rows.where(F.col("is_internal") == F.lit(False))
     key = F.col(sort_by).asc_nulls_last() if ascending else F.col(sort_by).desc_nulls_last()
-    if page * limit > top_k_rows:
-        ranked = rank_slice(rows, [key, F.asc("job_id")], (page - 1) * limit + 1, page * limit)
-        return ranked.select("rank", "job_id", "relevance", "longitude", "latitude")
-    top = rows.orderBy(key, F.asc("job_id")).limit(page * limit)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(key, F.asc("job_id"))).cast("int"))
-    return (ranked.where(F.col("rank") > (page - 1) * limit)
-            .select("rank", "job_id", "relevance", "longitude", "latitude"))
+    ranked = rank_slice(rows, [key, F.asc("job_id")], (page - 1) * limit + 1, page * limit)
+    return ranked.select("rank", "job_id", "relevance", "longitude", "latitude")
 
 
 def coordinate_density_of(listings: DataFrame, cell_degrees: float = 1.0) -> DataFrame:

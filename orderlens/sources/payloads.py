@@ -21,12 +21,15 @@ PAYLOAD_SCHEMA = (
     "locations: struct<all: array<map<string, string>>>>"
 )
 
+DECIMAL_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
+
 FACETS = ("experienceLevels", "locations")
 
 
 def is_complete_object(body: Column) -> Column:
-    """True when the text is one complete JSON object (whitespace allowed)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text is one complete JSON object and nothing else (whitespace allowed)."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & alone
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -47,8 +50,8 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def to_double(text: Column) -> Column:
-    """Numeric text or JSON number as double; anything else NULL (0.0 stays 0.0)."""
-    return text.try_cast("double")
+    """Decimal text or JSON number as double; anything else, also ``NaN`` and ``1d``, NULL (0.0 stays 0.0)."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def to_boolean(text: Column) -> Column:

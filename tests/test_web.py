@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.html import find_attribute_values
+from orderlens.functions.timecols import parse_written_local_time
 from orderlens.plans import forum, jobs
 from orderlens.sources.archive import append_new_pages
-from orderlens.sources.payloads import decode_payloads
+from orderlens.sources.payloads import decode_payloads, is_complete_object, to_double
 
 from .compare import spark_pdf
 
@@ -206,13 +207,11 @@ def test_post_times_match_a_plain_tag_scan(spark, sf001, odd_dir):
         assert got == expected and len(got) > 0
 
 
-@pytest.mark.parametrize("top_k_rows", [jobs.TOP_K_ROWS, 0])
 @pytest.mark.parametrize("page,limit,ascending,internal", [(1, 100, True, False), (2, 7, True, False),
                                                            (3, 5, False, True), (50, 10, True, False)])
-def test_later_pages_follow_the_full_ranking(spark, sf001, page, limit, ascending, internal, top_k_rows):
+def test_later_pages_follow_the_full_ranking(spark, sf001, page, limit, ascending, internal):
     listings = jobs.job_listings(spark, sf001)
-    got = spark_pdf(jobs.listing_page_of(listings, jobs.DEFAULT_LOCATION, page, limit, ascending, internal,
-                                         top_k_rows=top_k_rows))
+    got = spark_pdf(jobs.listing_page_of(listings, jobs.DEFAULT_LOCATION, page, limit, ascending, internal))
     pdf = spark_pdf(listings)
     rows = pdf[pdf.location == jobs.DEFAULT_LOCATION]
     if not internal:
@@ -237,3 +236,29 @@ def test_rank_slice_matches_a_full_sort(spark, start, stop):
     ranked = pdf.assign(_null=pdf.relevance.isna()).sort_values(["_null", "relevance", "job_id"])
     ids = ranked["job_id"].tolist()[start - 1: stop]
     assert got == list(zip(range(start, start + len(ids)), ids))
+
+
+def test_deep_pages_keep_rows_and_ranks_together(spark):
+    # Made-up listings with every column the ranking reads, enough rows that range boundaries are sampled.
+    rows = spark.range(200_000).select(
+        F.col("id").cast("string").alias("job_id"), F.lit("X").alias("location"), F.lit(False).alias("is_internal"),
+        (F.col("id") * 7919 % 100_003 / 1000.0).alias("relevance"), F.rand(1).alias("longitude"), F.rand(2).alias("latitude"))
+    ranked = sorted((i * 7919 % 100_003 / 1000.0, str(i)) for i in range(200_000))
+    for page in (3, 1_500):
+        got = jobs.listing_page_of(rows, "X", page).orderBy("rank").collect()
+        assert [r.job_id for r in got] == [job for _, job in ranked[(page - 1) * 100:page * 100]]
+
+
+def test_only_one_whole_json_object_is_ok(spark):
+    # Made-up response bodies.
+    bodies = ['{"jobs": []}', ' {"jobs": []}\n', '{"jobs": []} <html>', '{"jobs": []} {}', '{"jobs": []}, {}', '[{}]', '{"jobs": [']
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    ok = [bool(r[0]) for r in frame.orderBy("i").select(is_complete_object(F.col("body"))).collect()]
+    assert ok == [True, True, False, False, False, False, False]
+
+
+def test_numbers_and_times_are_read_strictly(spark):
+    frame = spark.createDataFrame([("1d",), ("NaN",), ("Infinity",), ("-1.5e2",), ("0.0",)], "t string")
+    assert [r[0] for r in frame.select(to_double(F.col("t"))).collect()] == [None, None, None, -150.0, 0.0]
+    times = spark.createDataFrame([("2024-03-18T20:20:53Z\n",), ("2024-03-18T20:20:53Z",)], "t string")
+    assert [r[0] is None for r in times.select(parse_written_local_time("t")).collect()] == [True, False]
