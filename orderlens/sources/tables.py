@@ -44,30 +44,33 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_raw(spark, data_dir, name) for name in names]
-
-
 def _cast_text(column: Column, dtype: T.DataType) -> Column:
     """Cast CSV text to a declared type; timestamps are parsed as wall clock."""
     if isinstance(dtype, T.StringType):
         return column
-    return column.try_cast(dtype)
+    value = column.try_cast(dtype)
+    return F.when(~F.isnan(value), value) if isinstance(dtype, T.DoubleType) else value
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             timestamp_columns: list[str] | None = None) -> DataFrame:
+             timestamp_columns: list[str] | None = None, optional_columns: list[str] | None = None) -> DataFrame:
     """Read a CSV export with a header, binding columns by name, not position.
 
     Every column is read as text first, so identifiers such as ``0012345e10``
     stay unchanged; declared non-text columns are then cast by name, and
     ``timestamp_columns`` are parsed as timestamps without a zone. Columns of
-    the file that the schema does not name are dropped; named columns missing
-    from the file come back NULL.
+    the file that the schema does not name are dropped. A named column missing
+    from the file is an error unless it is among ``optional_columns``, which
+    then come back NULL. Quotes inside quoted text are doubled, quoted text may
+    hold commas and line breaks, and a ``NaN`` number reads as NULL.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+           .option("multiLine", True).csv(path))
     present = {c.lower(): c for c in raw.columns}
     stamps = {c.lower() for c in (timestamp_columns or [])}
+    missing = {f.name.lower() for f in schema.fields} - present.keys() - {c.lower() for c in (optional_columns or [])}
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
     columns = []
     for field in schema.fields:
         source = present.get(field.name.lower())

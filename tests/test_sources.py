@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from orderlens.sources.archive import read_saved_pages
@@ -47,3 +48,14 @@ def test_landed_json_files(spark):
     rows = {r.file_name: r for r in read_payload_files(spark, folder).collect()}
     assert rows["r1.json"].jobs[0].data.longitude == "-87.6"
     assert rows["r2.json"].filter.locations.all[0]["doc_count"] == "17"
+
+
+def test_csv_keeps_quoted_text_and_rejects_missing_columns(spark, tmp_path):
+    # Made-up export with quotes, a comma, a line break and a NaN price.
+    (tmp_path / "x.csv").write_text('price,name\n1.5,"a ""b"", c"\nNaN,"two\nlines"\n')
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("price", T.DoubleType())])
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path), schema).collect())) == [('a "b", c', 1.5), ("two\nlines", None)]
+    wider = T.StructType([*schema.fields, T.StructField("gone", T.LongType())])
+    with pytest.raises(ValueError, match="gone"):
+        read_csv(spark, str(tmp_path), wider)
+    assert read_csv(spark, str(tmp_path), wider, optional_columns=["gone"]).where("gone is null").count() == 2
