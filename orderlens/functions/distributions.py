@@ -16,34 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of DLMF 8.17.22.
+
+    It is evaluated from its tail, with twice as many terms each time until the
+    value settles.
+    """
+    def term(k: int) -> float:
+        half = k // 2
+        top = -(a + half) * (a + b + half) if k % 2 else half * (b - half)
+        return top * x / ((a + k - 1) * (a + k))
+
+    terms, previous = 32, math.inf
+    while True:
+        value = 1.0
+        for k in range(terms, 0, -1):
+            value = 1.0 + term(k) / value
+        if abs(value - previous) <= 1e-15 * abs(value) or terms > 100_000:
+            return 1.0 / value
+        terms, previous = 2 * terms, value
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -56,8 +47,8 @@ def regularized_beta(a: float, b: float, x: float) -> float:
                  + a * math.log(x) + b * math.log1p(-x))
     front = math.exp(log_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, dof: float) -> float:

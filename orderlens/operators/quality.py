@@ -67,11 +67,15 @@ def primary_key_violations(df: DataFrame, table: str, keys: Sequence[str]) -> Da
 
 
 def foreign_key_orphans(child: DataFrame, parent: DataFrame, table: str, fk: ForeignKey) -> DataFrame:
-    """Non-NULL child rows whose value has no parent row; reported, never blocking."""
+    """Non-NULL child rows whose value has no parent row; reported, never blocking.
+
+    Child rows are counted per value before the join, so a value with many rows is one row there.
+    """
     parent_keys = parent.select(F.col(fk.parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     orphans = (child.select(F.col(fk.column).alias("_fk")).where(F.col("_fk").isNotNull())
+               .groupBy("_fk").agg(F.count(F.lit(1)).alias("_n"))
                .join(parent_keys, F.col("_fk") == F.col("_pk"), "left_anti"))
-    return orphans.agg(_row(table, "foreign_key", fk.column, F.count(F.lit(1)), False).alias("_r")).select("_r.*")
+    return orphans.agg(_row(table, "foreign_key", fk.column, F.coalesce(F.sum("_n"), F.lit(0)), False).alias("_r")).select("_r.*")
 
 
 def evaluate_rules(tables: dict[str, DataFrame], rules: Sequence[TableRules]) -> DataFrame:

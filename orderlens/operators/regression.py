@@ -13,7 +13,6 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions.distributions import f_upper_p_col, t_quantile_col, t_two_sided_p_col
 
@@ -254,7 +253,3 @@ def group_effects(df: DataFrame, y: str, x: str, group: Column | str) -> DataFra
                  .where("n > 0"))
     b = per_group.select(_div(F.sum("sxy"), F.sum("sxx"))).scalar()
     return per_group.select("group", "n", "y_mean", "x_mean", (F.col("y_mean") - b * F.col("x_mean")).alias("effect"))
-
-
-SCHEMA_COEFS = T.StructType([T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
-                             T.StructField("std_error", T.DoubleType())])
