@@ -9,17 +9,19 @@ co-located buckets without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import posixpath
+import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import first_non_null, first_row, keep_largest
 from orderlens.operators.quality import ForeignKey, TableRules, evaluate_rules
-from orderlens.session import shared_dir
+from orderlens.session import run_dir, shared_dir, staged
 from orderlens.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
@@ -92,12 +94,15 @@ def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
 class CuratedStore:
     """Where curated tables live: a catalog database at a shared location.
 
+    Every load writes new tables. The view ``published`` names the current
+    one of each kind; replacing that single view publishes all four at once.
     ``buckets`` defaults to the session's shuffle partition count, so the
     layout grows with the cluster and bucketed joins line up with shuffles.
     """
     database: str
     location: str
     buckets: int | None = None
+    loads: list[list[str]] = field(default_factory=list)  # tables this object published, oldest load first
 
     def bucket_count(self, spark: SparkSession) -> int:
         return self.buckets or bucket_default(spark)
@@ -108,6 +113,32 @@ class CuratedStore:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        """table_name, stored_as, version, row_count and written_at of each published table; empty before the first load."""
+        if spark.catalog.tableExists(self.name("published")):
+            return spark.table(self.name("published"))
+        return spark.createDataFrame([], "table_name string, stored_as string, version bigint, row_count bigint, "
+                                         "written_at timestamp_ltz")
+
+    def table(self, spark: SparkSession, kind: str) -> DataFrame:
+        """The published curated table of one kind."""
+        row = self.published(spark).where(F.col("table_name") == kind).first()
+        if row is None:
+            raise LookupError(f"no load of {kind} has been published")
+        return spark.table(self.name(row["stored_as"]))
+
+    def publish(self, spark: SparkSession, tables: dict[str, str], counts: dict[str, int], version: int) -> None:
+        """Point readers at ``tables`` in one step, then drop what this object published two loads ago."""
+        now = dt.datetime.now(dt.timezone.utc).isoformat(sep=" ")
+        rows = ", ".join(f"('{kind}', '{name}', {version}L, {counts[kind]}L, TIMESTAMP_LTZ '{now}')"
+                         for kind, name in tables.items())
+        spark.sql(f"CREATE OR REPLACE VIEW {self.name('published')} AS SELECT * FROM VALUES {rows} "
+                  "AS t(table_name, stored_as, version, row_count, written_at)")
+        self.loads.append(list(tables.values()))
+        while len(self.loads) > 2:  # the previous load stays for readers that still use it
+            for name in self.loads.pop(0):
+                spark.sql(f"DROP TABLE IF EXISTS {self.name(name)}")
+
 
 def bucket_default(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -133,51 +164,36 @@ def default_store(spark: SparkSession) -> CuratedStore:
     return CuratedStore("orderlens_curated", posixpath.join(shared_dir(spark), "orderlens", "curated"))
 
 
-def _write_bucketed(df: DataFrame, table: str, kind: str, buckets: int) -> None:
-    by, sort = CURATED_LAYOUT[kind]
-    write_bucketed(df, table, by, sort, buckets)
-
-
-def load_curated(spark: SparkSession, tables: dict[str, DataFrame], store: CuratedStore) -> DataFrame:
+def load_curated(spark: SparkSession, tables: dict[str, DataFrame], store: CuratedStore,
+                 version: int | None = None) -> DataFrame:
     """Validate and publish the four curated tables together, or none of them.
 
-    Each table is first written once, as a new versioned table of this run;
-    the rules are then counted over those stored versions (a scan of the
-    written columns rather than a second pass over the raw input). Only if
-    no blocking rule is broken are the published names switched to the new
-    versions, one catalog view each; otherwise the published names are left
-    as they were. Earlier versions are kept for readers still using them.
+    The curated rows are staged in the shared folder and every rule is
+    counted on them. Only if no blocking rule is broken are they written as
+    stored tables, and only when all four are complete does one view change
+    make them the published ones. A load that is blocked or fails midway
+    leaves the published tables as they were. ``version`` names the load
+    (default: the time in milliseconds).
     Returns table_name, row_count, blocking_violations, written.
     """
     store.ensure(spark)
-    run = uuid.uuid4().hex[:12]
-    versions = {}
-    for kind, df in tables.items():
-        versions[kind] = store.name(f"{kind}_v{run}")
-        _write_bucketed(df, versions[kind], kind, store.bucket_count(spark))
-    staged = {kind: spark.table(name) for kind, name in versions.items()}
-    violations = rule_violations(staged)
-    blocking = (violations.where("blocking").groupBy("table_name")
-                .agg(F.sum("violations").alias("blocking_violations")))
-    counts = None
-    for kind, df in staged.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(kind).alias("table_name"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    summary = counts.join(blocking, "table_name", "left") \
-                    .select("table_name", "row_count",
-                            F.coalesce("blocking_violations", F.lit(0)).cast("bigint").alias("blocking_violations"))
-    rows = summary.collect()  # four rows, one per table
-    ok = all(r["blocking_violations"] == 0 for r in rows)
+    rows = {kind: staged(df, f"curated-{kind}") for kind, df in tables.items()}
+    counts = {kind: df.count() for kind, df in rows.items()}
+    blocking = dict.fromkeys(rows, 0)
+    for r in rule_violations(rows).where("blocking").collect():  # one row per declared rule
+        blocking[r["table_name"]] += r["violations"]
+    ok = not any(blocking.values())
     if ok:
-        for kind, name in versions.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {store.name(kind)} AS SELECT * FROM {name}")
+        run = uuid.uuid4().hex[:12]
+        stored = {kind: f"{kind}_v{run}" for kind in rows}
+        for kind, df in rows.items():
+            by, sort = CURATED_LAYOUT[kind]
+            write_bucketed(df, store.name(stored[kind]), by, sort, store.bucket_count(spark))
+        store.publish(spark, stored, counts, int(time.time() * 1000) if version is None else version)
     else:
-        log.warning("curated load blocked: %s", {r["table_name"]: r["blocking_violations"] for r in rows})
-        for name in versions.values():
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.createDataFrame(
-        [(r["table_name"], int(r["row_count"]), int(r["blocking_violations"]), ok) for r in rows],
-        "table_name string, row_count bigint, blocking_violations bigint, written boolean")
+        log.warning("curated load blocked: %s", blocking)
+    return spark.createDataFrame([(kind, counts[kind], blocking[kind], ok) for kind in rows],
+                                 "table_name string, row_count bigint, blocking_violations bigint, written boolean")
 
 
 # ---------------------------------------------------------------- month-by-month append
@@ -189,7 +205,7 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
     Before each append, not_null, length_10 and the primary key are checked
     over the stored plus the new rows; a batch that breaks a rule is not
     appended and the run stops there, keeping earlier months. Returns one
-    report entry per attempted batch.
+    report entry per attempted batch, also stored as the table ``<table>_report``.
     """
     rules = CURATED_RULES[0]
     buckets = buckets or bucket_default(spark)
@@ -204,7 +220,7 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
         in_month = (F.col("order_time") >= start.cast("timestamp_ntz")) & \
                    (F.col("order_time") < F.add_months(start, 1).cast("timestamp_ntz"))
         batch_raw = raw_lines.where(in_month)
-        batch = curate_order_lines(batch_raw)
+        batch = staged(curate_order_lines(batch_raw), "monthly-batch")
         stored = spark.table(table)
         checks = evaluate_rules({"order_lines": batch},
                                 [TableRules("order_lines", not_null=rules.not_null,
@@ -219,6 +235,8 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
             log.warning("monthly append stopped at %s: %d violations", ym, bad)
             break
         write_bucketed(batch, table, key, key, buckets, mode="append")
+    (spark.createDataFrame(report, "batch int, month string, violations bigint, appended boolean").coalesce(1)
+     .write.format("parquet").saveAsTable(f"{table.rstrip('`')}_report" + ("`" if table.endswith("`") else "")))
     return report
 
 
@@ -246,7 +264,9 @@ def curated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every declared rule over the curated tables as built."""
-    return rule_violations(curated_tables(spark, data_dir))
+    tables = curated_tables(spark, data_dir)
+    # Five rules read the curated lines; they are built once.
+    return rule_violations(tables | {"order_lines": staged(tables["order_lines"], "rule-lines")})
 
 
 def orphan_packages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +281,20 @@ def curated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_curated(spark, curated_tables(spark, data_dir), default_store(spark))
 
 
+def curated_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every export in turn, then show which load readers see, its row counts and when it was written."""
+    exports = {name: read_raw(spark, data_dir, name)
+               for name in ("export_lines", "export_packages", "export_clicks", "export_users")}
+    numbers = {r[0] for df in exports.values() for r in df.select("load_no").distinct().collect()}  # one per load
+    folder = run_dir(spark, "loads")
+    store = CuratedStore(posixpath.basename(folder).replace("-", "_"), folder)
+    for number in sorted(numbers):
+        lines, packages, clicks, users = (df.where(F.col("load_no") == number) for df in exports.values())
+        load_curated(spark, {"order_lines": curate_order_lines(lines), "deliveries": curate_deliveries(packages),
+                             "clicks": curate_clicks(clicks), "users": curate_shoppers(users)}, store, number)
+    return store.published(spark).select("table_name", "version", "row_count", "written_at")
+
+
 def curated_monthly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated order lines appended month by month to a new stored table."""
     store = default_store(spark)
@@ -324,3 +358,51 @@ def order_value_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_package_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the package row with the latest arrival (a missing arrival is latest)."""
     return keep_largest(read_raw(spark, data_dir, "deliveries"), ["order_id"], "arr_time")
+
+
+def clicks_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, their clicks and the mean clicks per user for each membership flag value, NULL included.
+
+    Clicks are counted per user before the join, so a busy user is one row there.
+    """
+    users = curate_shoppers(read_raw(spark, data_dir, "shoppers"))
+    clicks = curate_clicks(read_raw(spark, data_dir, "click_log")).groupBy("user_id").agg(F.count("*").alias("n"))
+    return (users.join(clicks, "user_id", "left").groupBy("plus")
+            .agg(F.count("*").alias("num_users"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("clicks"))
+            .select("*", (F.col("clicks") / F.col("num_users")).alias("average_clicks")))
+
+
+def credit_clicks(lines: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Curated lines with the clicks that led to them: ``clicks``, ``first_click``, ``last_click``.
+
+    A click counts for the next line of its user and SKU at or after it (ties:
+    the smallest order_id), however much later. The search runs per day first;
+    what finds no line that day is summed to one row per day and moves on to
+    the next day with a line. So a busy user and SKU is spread over its days.
+    """
+    pair = ["user_id", "sku_id"]
+    target = F.struct(F.col("order_time").alias("at"), "order_id")
+    orders = lines.groupBy(*pair, F.col("order_time").alias("time")).agg(F.min(target).alias("line"))
+    seconds = clicks.groupBy(*pair, F.col("request_time").alias("time")).agg(F.count("*").alias("n"))
+    events = (orders.unionByName(seconds, allowMissingColumns=True).where("user_id IS NOT NULL AND sku_id IS NOT NULL")
+              .withColumn("day", F.to_date("time")))
+    later_today = Window.partitionBy(*pair, "day").orderBy(F.desc("time"))
+    same_day = events.withColumn("next", F.min("line").over(later_today))
+    sums = [F.sum("n").alias("n"), F.min(F.when(F.col("n") > 0, F.col("time"))).alias("first"),
+            F.max(F.when(F.col("n") > 0, F.col("time"))).alias("last")]
+    today = same_day.where("n > 0 AND next IS NOT NULL").groupBy("sku_id", "next.order_id").agg(*sums)
+    open_clicks = F.when(F.col("next").isNull(), F.col("n"))
+    days = (same_day.withColumn("n", open_clicks).groupBy(*pair, "day").agg(F.min("line").alias("line"), *sums))
+    later_days = Window.partitionBy(*pair).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    moved = (days.withColumn("next", F.min("line").over(later_days)).where("n > 0 AND next IS NOT NULL")
+             .select("sku_id", "next.order_id", "n", "first", "last"))
+    credits = (today.select("sku_id", "order_id", "n", "first", "last").unionByName(moved).groupBy("order_id", "sku_id")
+               .agg(F.sum("n").alias("clicks"), F.min("first").alias("first_click"), F.max("last").alias("last_click")))
+    return (lines.select("order_id", "sku_id", "user_id", "order_time").join(credits, ["order_id", "sku_id"], "left")
+            .fillna(0, ["clicks"]))
+
+
+def purchase_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every curated order line, how many clicks led to it, the first and the last."""
+    return credit_clicks(curate_order_lines(read_raw(spark, data_dir, "order_lines")),
+                         curate_clicks(read_raw(spark, data_dir, "click_log")))

@@ -7,7 +7,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session zone (only used where an instant is
 # rendered), NTZ as the default timestamp type, adaptive execution with skew
@@ -78,6 +78,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    For results that several steps read: each reads only its columns, and a lost executor does not replay the lineage.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return posixpath.join(shared_dir(spark), "orderlens", f"{purpose}-{uuid.uuid4().hex[:12]}")

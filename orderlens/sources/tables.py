@@ -32,6 +32,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "job_payloads": _schema(("response_id", L), ("request_location", S), ("request_page", I),
                             ("request_limit", I), ("http_status", I), ("body", S), ("fetched_at", TS)),
 }
+# Successive full exports of a shop; ``load_no`` tells them apart.
+RAW_SCHEMAS |= {
+    "export_lines": _schema(("load_no", L), *[(f.name, f.dataType) for f in RAW_SCHEMAS["order_lines"]]),
+    "export_packages": _schema(("load_no", L), *[(f.name, f.dataType) for f in RAW_SCHEMAS["deliveries"]]),
+    "export_clicks": _schema(("load_no", L), ("user_id", S), ("sku_id", S), ("request_time", TS)),
+    "export_users": _schema(("load_no", L), ("user_id", S), ("plus", I), ("row_seq", L)),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

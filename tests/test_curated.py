@@ -57,22 +57,51 @@ def _store(spark):
                         tempfile.mkdtemp(prefix="orderlens-curated-"))
 
 
-def test_load_writes_all_four_and_rerun_replaces(spark, sf0001):
+def _valid_tables(spark, quantity):
+    # Made-up rows that break no rule.
+    lines = _lines(spark, [("O000000001", "U000000001", "S000000001", T0, quantity, 5.0, "1", 1),
+                           ("O000000002", "U000000002", "S000000001", T0, 1, 7.0, "1", 2)])
+    packages = spark.createDataFrame([("O000000001", "P000000001", T0)],
+                                     "order_id string, package_id string, ship_out_time timestamp_ntz")
+    clicks = spark.createDataFrame([("U000000001", "S000000001", T0)],
+                                   "user_id string, sku_id string, request_time timestamp_ntz")
+    users = spark.createDataFrame([("U000000001", 1)], "user_id string, plus int")
+    return {"order_lines": curated.curate_order_lines(lines), "deliveries": packages, "clicks": clicks, "users": users}
+
+
+def test_valid_loads_replace_each_other(spark):
+    store = _store(spark)
+    for quantity in (3, 4, 5):
+        report = {r.table_name: r for r in load_curated(spark, _valid_tables(spark, quantity), store).collect()}
+        assert all(r.written for r in report.values()) and len(report) == 4
+        assert sorted(r.quantity for r in store.table(spark, "order_lines").collect()) == [1, quantity]
+        assert all(store.table(spark, kind).count() == r.row_count for kind, r in report.items())
+    stored = [t.name for t in spark.catalog.listTables(store.database) if t.name.startswith("users_v")]
+    assert len(stored) == 2
+
+
+def test_failure_midway_keeps_the_published_tables(spark, monkeypatch):
     store = _store(spark)
-    tables = curated.curated_tables(spark, sf0001)
-    report = {r.table_name: r for r in load_curated(spark, tables, store).collect()}
-    assert set(report) == {"order_lines", "deliveries", "clicks", "users"}
-    written = all(r.written for r in report.values())
-    blocked = any(r.blocking_violations for r in report.values())
-    assert written != blocked
-    if written:
-        first = {t: spark.table(store.name(t)).collect() for t in report}
-        for t, r in report.items():
-            assert len(first[t]) == r.row_count
-        load_curated(spark, curated.curated_tables(spark, sf0001), store)
-        second = {t: spark.table(store.name(t)).collect() for t in report}
-        for t in report:
-            assert sorted(map(tuple, first[t])) == sorted(map(tuple, second[t]))
+    load_curated(spark, _valid_tables(spark, 3), store)
+    before = sorted(map(tuple, store.published(spark).collect()))
+    write = curated.write_bucketed
+
+    def failing(df, table, *args, **kwargs):
+        if "clicks" in table:
+            raise OSError("disk full")
+        write(df, table, *args, **kwargs)
+
+    monkeypatch.setattr(curated, "write_bucketed", failing)
+    with pytest.raises(OSError):
+        load_curated(spark, _valid_tables(spark, 9), store)
+    assert sorted(map(tuple, store.published(spark).collect())) == before
+    assert sorted(r.quantity for r in store.table(spark, "order_lines").collect()) == [1, 3]
+
+
+def test_rejected_exports_leave_the_last_good_load(spark, sf0001):
+    versions = curated.curated_table_versions(spark, sf0001).collect()
+    assert len(versions) in (0, 4) and len({r.version for r in versions}) <= 1
+    assert all(r.written_at is not None for r in versions)
 
 
 def test_blocking_rule_writes_nothing(spark, sf0001):
@@ -83,7 +112,7 @@ def test_blocking_rule_writes_nothing(spark, sf0001):
     tables = dict(good, users=bad_users)
     report = load_curated(spark, tables, store).collect()
     assert not any(r.written for r in report)
-    assert not spark.catalog.tableExists(f"{store.database}.users")
+    assert spark.catalog.listTables(store.database) == []
 
 
 def test_rule_violations_hand_case(spark):
