@@ -4,34 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inline the level dictionary into the expression up to this many levels;
-# beyond it the dictionary is joined as a table instead.
-MAX_INLINE_LEVELS = 10_000
-
-
-def level_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL values of each column with their global slot index.
-
-    Slots run block by block in the order of ``columns``; within a block,
-    values ascend in the column's own type (numeric or ordinal). The
-    result has one row per distinct value, not per input row.
-    """
-    parts = []
-    numeric = _numeric_columns(df)
-    for i, c in enumerate(columns):
-        # Numbers sort by value; text sorts by code point, even when it looks like a number.
-        num = F.col("value_sort").cast("double") if c in numeric else F.lit(None).cast("double")
-        parts.append(df.select(F.lit(i).alias("block"), F.lit(c).alias("column"),
-                               F.col(c).alias("value_sort")).where(F.col(c).isNotNull()).distinct()
-                     .select("block", "column", F.col("value_sort").cast("string").alias("value"),
-                             num.alias("num"), F.col("value_sort").cast("string").alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from orderlens.session import staged
 
 
 def _numeric_columns(df: DataFrame) -> set[str]:
@@ -39,21 +15,23 @@ def _numeric_columns(df: DataFrame) -> set[str]:
             ("integer", "long", "short", "byte", "double", "float", "decimal")}
 
 
-def _ordered_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Sorted distinct levels per column, gathered to the driver after a size check."""
-    rows = level_dictionary(df, columns).limit(MAX_INLINE_LEVELS + 1).collect()
-    if len(rows) > MAX_INLINE_LEVELS:
-        return {}
-    levels: dict[str, list] = {c: [] for c in columns}
-    for row in rows:
-        levels[row["column"]].append(row["value"])
+def level_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL values of each column with their vector slot: block, value, slot.
+
+    Slots run block by block in the order of ``columns``; within a block
+    numbers ascend by value and text by code point. One row per distinct value.
+    """
     numeric = _numeric_columns(df)
-    for c in columns:
-        if c in numeric:
-            levels[c].sort(key=float)
-        else:
-            levels[c].sort()
-    return levels
+    entries = F.array(*[F.struct(F.lit(i).alias("block"), F.col(c).cast("string").alias("value"),
+                                 (F.col(c) if c in numeric else F.lit(None)).cast("double").alias("number"))
+                        for i, c in enumerate(columns)])
+    levels = df.select(F.inline(entries)).where("value IS NOT NULL").distinct()
+    local = F.row_number().over(Window.partitionBy("block").orderBy("number", "value"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row per column
+    offsets = (levels.groupBy("block").agg(F.count("*").alias("size"))
+               .select("block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")))
+    return (levels.select("block", "value", local.alias("local")).join(offsets, "block")
+            .select("block", "value", (F.col("local") + F.col("offset") - 1).cast("int").alias("slot")))
 
 
 def indicator_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
@@ -61,49 +39,19 @@ def indicator_features(df: DataFrame, columns: Sequence[str], output: str = "fea
 
     A block has a slot per distinct non-NULL value of its column in the
     whole table, ascending; the row's value gets 1.0 and NULL gives all
-    zeros. Small dictionaries are inlined as literal arrays, so the encoding
-    is a pure expression; large ones are joined as a table.
+    zeros. The dictionary of values is stored once and joined.
     """
-    levels = _ordered_levels(df, columns)
-    if not levels:
-        return _indicator_features_joined(df, columns, output)
-    slots: list[Column] = []
-    offset = 0
-    for c in columns:
-        lv = levels[c]
-        pos = F.array_position(F.array(*[F.lit(v) for v in lv]), F.col(c).cast("string"))
-        slots.append(F.when(pos > 0, pos - 1 + offset))
-        offset += len(lv)
-    total = offset
-    slot_array = F.array(*slots)
-    vec = F.transform(F.sequence(F.lit(0), F.lit(total - 1)),
-                      lambda i: F.when(F.array_contains(slot_array, i), F.lit(1.0)).otherwise(F.lit(0.0)))
-    if total == 0:
-        vec = F.array().cast("array<double>")
-    return df.withColumn(output, vec)
-
-
-def _indicator_features_joined(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
-    from pyspark.sql import Window
-    d = level_dictionary(df, columns)
-    ordered = Window.partitionBy("block").orderBy("num", "text")
-    d = d.withColumn("local", F.row_number().over(ordered) - 1)
-    sizes = d.groupBy("block").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(
-        Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    d = d.join(offsets, "block").select("column", "value", (F.col("local") + F.col("offset")).alias("slot"))
+    levels = staged(level_dictionary(df, columns), "levels")
     # The vector length, a scalar subquery; projected into a column first, since
     # Spark does not allow subqueries inside higher-order functions.
-    total = sizes.select(F.coalesce(F.sum("size"), F.lit(0)).cast("int")).scalar()
-    out = df
+    out = df.withColumn("_total", levels.select(F.count("*").cast("int")).scalar())
     for i, c in enumerate(columns):
-        m = d.where(F.col("column") == c).select(F.col("value").alias(f"_v{i}"), F.col("slot").alias(f"_s{i}"))
-        out = out.join(m, out[c].cast("string") == m[f"_v{i}"], "left").drop(f"_v{i}")
-    out = out.withColumn("_total", total)
-    slot_array = F.array(*[F.col(f"_s{i}") for i in range(len(columns))])
-    vec = F.transform(F.array_repeat(F.lit(0.0), F.col("_total")),
-                      lambda _, i: F.when(F.array_contains(slot_array, i), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return out.withColumn(output, vec).drop("_total", *[f"_s{i}" for i in range(len(columns))])
+        block = levels.where(F.col("block") == i).select(F.col("value").alias(f"_v{i}"), F.col("slot").alias(f"_s{i}"))
+        out = out.join(block, F.col(c).cast("string") == F.col(f"_v{i}"), "left")
+    slots = F.array(*[F.col(f"_s{i}") for i in range(len(columns))])
+    vector = F.transform(F.array_repeat(F.lit(0.0), F.col("_total")),
+                         lambda _, i: F.when(F.array_contains(slots, i), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return out.select(*df.columns, vector.alias(output))
 
 
 def hash_fraction(columns: Sequence[str], seed: int) -> Column:

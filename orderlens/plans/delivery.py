@@ -15,6 +15,7 @@ from orderlens.functions.timecols import day_name, day_of_month, elapsed_hours,
 from orderlens.operators.dedup import keep_largest
 from orderlens.operators.regression import (discontinuity_fitted, fitted_simple, fixed_effects_slope, group_effects,
                                             residual_summary, simple_ols, two_sided_discontinuity)
+from orderlens.session import staged
 from orderlens.sources.tables import read_raw
 
 SAMPLE_COLUMNS = ["order_id", "package_id", "order_time", "delivery_time", "order_time_of_day"]
@@ -115,7 +116,7 @@ def delivery_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and residual statistics of the delivery-time line."""
-    fitted = fitted_simple(_sample(spark, data_dir), "delivery_time", "order_time_of_day")
+    fitted = fitted_simple(staged(_sample(spark, data_dir), "delivery-sample"), "delivery_time", "order_time_of_day")
     return residual_summary(fitted, 2, ["order_time", "order_id", "package_id"], y="delivery_time")
 
 
@@ -162,7 +163,7 @@ def day_of_month_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_time_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the four delivery-time models in one table."""
-    sample = _sample(spark, data_dir).cache()
+    sample = staged(_sample(spark, data_dir), "delivery-sample")
     y, x = "delivery_time", "order_time_of_day"
     ols = simple_ols(sample, y, x).select(F.lit("ols").alias("model"), "term", "estimate", "std_error")
     rd = two_sided_discontinuity(sample, y, x, CUTOFF_HOUR) \

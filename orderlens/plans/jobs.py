@@ -7,12 +7,14 @@ density are then computed from the jobs of the usable responses.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import instant_as_utc_local
 from orderlens.session import ensure_checkpoint_dir
-from orderlens.sources.payloads import FACETS, decode_payloads, to_boolean, to_double
+from orderlens.sources.payloads import FACETS, decode_payloads, read_landed_responses, to_boolean, to_double
 from orderlens.sources.tables import read_raw
 
 DEFAULT_LOCATION = "Ashford,North Province,Freeland"
@@ -181,3 +183,26 @@ def job_listing_page(spark: SparkSession, data_dir: str, location: str = DEFAULT
 def job_coordinate_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct jobs per one-degree map cell."""
     return coordinate_density_of(job_listings(spark, data_dir))
+
+
+def openings_history_of(decoded: DataFrame) -> DataFrame:
+    """Open jobs per date, facet and key from each day's latest generic response, with the change since the day before it."""
+    generic = decoded.where((F.col("status") == "ok") & F.col("request_location").isNull())
+    latest = (generic.groupBy(F.to_date("fetched_at").alias("date"))
+              .agg(F.max_by("parsed", F.struct("fetched_at", "response_id")).alias("parsed")))
+    # One row per date.
+    dated = latest.withColumn("previous", F.lag("date").over(Window.orderBy("date")))
+    entries = reduce(DataFrame.unionByName, [
+        dated.select("date", "previous", F.lit(facet).alias("facet"), F.explode(F.col("parsed.filter")[facet]["all"]).alias("entry"))
+        for facet in FACETS])
+    counts = (entries.where(F.col("entry")["key"].isNotNull())
+              .groupBy("date", "previous", "facet", F.col("entry")["key"].alias("key"))
+              .agg(F.sum(F.col("entry")["doc_count"].try_cast("bigint")).alias("openings")))
+    before = counts.select(F.col("date").alias("previous"), "facet", "key", F.col("openings").alias("earlier"))
+    return (counts.join(before, ["previous", "facet", "key"], "left")
+            .select("date", "facet", "key", "openings", (F.col("openings") - F.col("earlier")).alias("change")))
+
+
+def job_openings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings per date, facet and key from a folder of landed responses (see ``read_landed_responses``)."""
+    return openings_history_of(decode_payloads(read_landed_responses(spark, folder)))

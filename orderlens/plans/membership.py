@@ -9,15 +9,17 @@ observed ``plus`` value, out-of-domain ones included, is a class.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.dedup import first_non_null
 from orderlens.operators.classify import (confusion_counts, fold_index, holdout_split, indicator_features,
                                           labelled_matrix)
 from orderlens.session import ensure_checkpoint_dir, run_dir
@@ -62,14 +64,23 @@ def training_frame(shoppers: DataFrame, settings: ForestSettings) -> DataFrame:
 
     The frame is checkpointed to the shared folder: later fits read it back
     instead of recomputing the encoding, and a lost executor does not replay
-    the lineage.
+    the lineage. ``label`` numbers the observed flags, so any integer can be
+    one. Rows are placed and sorted by row_seq, since a forest draws its
+    samples by row position.
     """
     ensure_checkpoint_dir(shoppers.sparkSession)
     f = shopper_features_of(shoppers)
     f = holdout_split(f, ["row_seq"], settings.test_fraction, SPLIT_SEED)
-    f = f.select("*", F.col("plus").cast("double").alias("label"), array_to_vector("features").alias("vec"),
-                 fold_index(["row_seq"], settings.folds, FOLD_SEED).alias("fold"))
-    return f.where(F.col("plus").isNotNull()).checkpoint(eager=True)
+    f = f.where(F.col("plus").isNotNull()).select("*", array_to_vector("features").alias("vec"),
+                                                  fold_index(["row_seq"], settings.folds, FOLD_SEED).alias("fold"))
+    f = StringIndexer(inputCol="plus", outputCol="label", stringOrderType="alphabetAsc").fit(f).transform(f)
+    return _placed(f, "row_seq").checkpoint(eager=True)
+
+
+def _placed(df: DataFrame, key: str) -> DataFrame:
+    """Rows dealt to a fixed number of partitions by ``key`` and sorted there."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key)
 
 
 def fit_holdout(frame: DataFrame, settings: ForestSettings, model_path: str | None = None
@@ -79,17 +90,49 @@ def fit_holdout(frame: DataFrame, settings: ForestSettings, model_path: str | No
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(frame.where("split = 'test'"))
-    return model, scored.select("row_seq", F.col("plus").alias("actual"),
-                                F.col("prediction").cast("int").alias("predicted"))
+    flags = frame.schema["label"].metadata["ml_attr"]["vals"]
+    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=flags).transform(scored)
+    return model, named.select("row_seq", F.col("plus").alias("actual"), F.col("predicted").cast("int"))
 
 
 def cross_validated_accuracy(frame: DataFrame, settings: ForestSettings, parallelism: int = 2) -> float:
     """Mean accuracy over the hash folds, each fold scored by a forest fit on the others."""
-    cv = CrossValidator(estimator=settings.estimator(), estimatorParamMaps=ParamGridBuilder().build(),
-                        evaluator=MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                                                    metricName="accuracy"),
-                        numFolds=settings.folds, foldCol="fold", parallelism=parallelism, seed=settings.seed)
-    return float(cv.fit(frame).avgMetrics[0])
+    def accuracy(fold: int) -> float | None:
+        model = settings.estimator().fit(frame.where(F.col("fold") != fold))
+        scored = model.transform(frame.where(F.col("fold") == fold))
+        return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        scores = [a for a in pool.map(accuracy, range(settings.folds)) if a is not None]
+    return sum(scores) / len(scores)
+
+
+def impute_membership(shoppers: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """A membership status for every user: the recorded flag if it is 0 or 1, else a predicted one.
+
+    Each user takes the first non-NULL value of every profile column. Users
+    are dealt to folds, and a forest trained on the known flags of the other
+    folds gives ``probability``; without any known flag there it is 0.5.
+    """
+    ensure_checkpoint_dir(shoppers.sparkSession)
+    users = first_non_null(shoppers, ["user_id"], ["plus", *FEATURE_COLUMNS])
+    users = users.withColumn("plus", F.when(F.col("plus").isin(0, 1), F.col("plus")))
+    label = F.col("plus").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "name": "label",
+                                                                              "vals": ["0", "1"]}})
+    frame = _placed(indicator_features(users, FEATURE_COLUMNS).select(
+        "user_id", "plus", label, array_to_vector("features").alias("vec"),
+        fold_index(["user_id"], settings.folds, FOLD_SEED).alias("fold")), "user_id").checkpoint(eager=True)
+    parts = []
+    for fold in range(settings.folds):
+        known = frame.where((F.col("fold") != fold) & F.col("label").isNotNull())
+        own = frame.where(F.col("fold") == fold)
+        chance = F.lit(0.5)
+        if not known.isEmpty():
+            own, chance = settings.estimator().fit(known).transform(own), vector_to_array("probability")[1]
+        parts.append(own.select("user_id", "plus", chance.alias("probability")))
+    predicted = (F.col("probability") > 0.5).cast("int")
+    return (reduce(DataFrame.unionByName, parts).withColumn("predicted", predicted)
+            .withColumn("status", F.coalesce("plus", "predicted")))
 
 
 # ---------------------------------------------------------------- queries over a data folder
@@ -121,6 +164,11 @@ def membership_cross_validation(spark: SparkSession, data_dir: str,
     return spark.createDataFrame([(settings.folds, acc)], "folds int, cv_accuracy double")
 
 
+def membership_imputation(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Every user's membership status, recorded where valid and otherwise predicted from the profile."""
+    return impute_membership(read_raw(spark, data_dir, "shoppers"), settings)
+
+
 def membership_confusion(spark: SparkSession, data_dir: str,
                          settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Held-out counts by actual and predicted flag over the full label grid."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import elapsed_hours
-from orderlens.sources.tables import read_raw
+from orderlens.sources.tables import RAW_SCHEMAS, read_csv, read_raw
 
 
 def line_cost() -> F.Column:
@@ -52,11 +52,10 @@ def max_orders_per_user_of(lines: DataFrame) -> DataFrame:
     return per_user.agg(F.max("orders").cast("bigint").alias("max_orders"))
 
 
-def approx_orders_per_user_of(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct orders per user (never below 1)."""
+def approx_orders_per_user_of(lines: DataFrame, log2_size: int = 12) -> DataFrame:
+    """Sketched distinct orders per user; a sketch holds few bytes until its user has many orders."""
     return (lines.where(F.col("user_id").isNotNull()).groupBy("user_id")
-            .agg(F.greatest(F.approx_count_distinct("order_id", relative_sd), F.lit(1)).cast("bigint")
-                 .alias("orders")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log2_size)).alias("orders")))
 
 
 def _shopper_weights(shoppers: DataFrame) -> DataFrame:
@@ -247,3 +246,16 @@ def daily_orders_of(lines: DataFrame) -> DataFrame:
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order series from the raw lines: orders, lines, distinct buyers and total cost."""
     return daily_orders_of(read_raw(spark, data_dir, "order_lines")).where(F.col("date").isNotNull())
+
+
+def merged_sales_of(lines: DataFrame, shoppers: DataFrame, packages: DataFrame) -> DataFrame:
+    """Lines with their buyer's profile, if any, and every package of their order; all matches are kept."""
+    merged = lines.drop("row_seq").join(shoppers.drop("row_seq"), "user_id", "left").join(packages, "order_id")
+    first = [c for c in lines.columns if c != "row_seq"]
+    return merged.select(*first, *[c for c in merged.columns if c not in first])
+
+
+def merged_sales_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The merged sales table from the CSV exports order_lines.csv, shoppers.csv and deliveries.csv."""
+    return merged_sales_of(*[read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+                             for name in ("order_lines", "shoppers", "deliveries")])

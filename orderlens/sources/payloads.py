@@ -66,3 +66,14 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.schema(PAYLOAD_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
     return df.select(F.col("_metadata.file_name").alias("file_name"), "*")
+
+
+def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses whose bodies were landed as files ``bodies/<response_id>.json``.
+
+    Their other columns are in the Parquet table ``responses`` of the same folder.
+    """
+    bodies = spark.read.text(f"{folder}/bodies", wholetext=True, pathGlobFilter="*.json")
+    named = F.regexp_extract(F.col("_metadata.file_name"), r"^(-?\d+)\.json$", 1).try_cast("bigint")
+    return (spark.read.parquet(f"{folder}/responses")
+            .join(bodies.select(named.alias("response_id"), F.col("value").alias("body")), "response_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.latency import bucket_targets, count_lags, join_bucketed, weighted_targets
+from orderlens.session import run_dir
 from orderlens.sources.tables import RAW_SCHEMAS
 
 
@@ -35,14 +36,15 @@ class LatencyStream:
 
 def prepare_targets(spark: SparkSession, lines: DataFrame, packages: DataFrame, table: str,
                     max_hours: int = 24, bucket_hours: float = 48.0, buckets: int | None = None) -> None:
-    """Write the fixed side once, bucketed on the join key, if not written yet."""
+    """Write the fixed side once to the shared folder, bucketed on the join key, if not written yet."""
     if spark.catalog.tableExists(table):
         return
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = bucket_targets(weighted_targets(lines, packages), -0.5, max_hours + 0.5, bucket_hours)
     key = ("user_id", "sku_id", "bucket")
     # Rebalanced on the bucket key: whole buckets per write task, hot buckets split over several files.
-    t.hint("rebalance", n, *key).write.format("parquet").bucketBy(n, *key).saveAsTable(table)
+    t.hint("rebalance", n, *key).write.format("parquet").bucketBy(n, *key) \
+        .option("path", run_dir(spark, "latency-targets")).saveAsTable(table)
 
 
 def start(spark: SparkSession, job: LatencyStream, available_now: bool = True) -> StreamingQuery:

@@ -1,9 +1,8 @@
 """Indicator features, the holdout split, folds, confusion tables and the forest."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.classify import confusion_counts, fold_index, labelled_matrix
+from orderlens.operators.classify import confusion_counts, fold_index, indicator_features, labelled_matrix
 from orderlens.plans import membership
 
 from .compare import spark_pdf
@@ -35,6 +34,8 @@ def test_folds_are_disjoint_complete_and_balanced(spark, sf001):
     assert set(pdf["fold"]) == {0, 1, 2, 3, 4}
     sizes = pdf.groupby("fold").size()
     assert sizes.sum() == len(pdf) and sizes.min() > 0.8 * len(pdf) / 5
+    shares = (pdf["plus"] == 1).groupby(pdf["fold"]).mean()
+    assert shares.max() - shares.min() < 0.1
 
 
 def test_confusion_grid_and_wide_table(spark):
@@ -51,7 +52,7 @@ def test_forest_beats_majority_class(spark, sf001):
     assert len(pred) > 0
     accuracy = (pred["actual"] == pred["predicted"]).mean()
     majority = pred["actual"].value_counts(normalize=True).max()
-    assert accuracy >= majority
+    assert accuracy > majority
 
 
 def test_prediction_report_laws(spark, sf001):
@@ -88,23 +89,35 @@ def test_features_match_a_pandas_one_hot(spark, sf001, odd_dir):
         assert got == expected
 
 
-def test_joined_dictionary_equals_inlined(spark, sf001, monkeypatch):
-    from orderlens.operators import classify
-    raw = spark.read.parquet(f"{sf001}/shoppers.parquet")
-    inlined = {r.row_seq: r.features for r in membership.shopper_features_of(raw).collect()}
-    # Force the path taken for dictionaries too large to inline.
-    monkeypatch.setattr(classify, "MAX_INLINE_LEVELS", 3)
-    joined = {r.row_seq: r.features for r in membership.shopper_features_of(raw).collect()}
-    assert joined == inlined
-
-
-@pytest.mark.parametrize("inline_limit", [10_000, 1])
-def test_text_levels_sort_by_code_point_on_both_paths(spark, monkeypatch, inline_limit):
-    from orderlens.operators import classify
-    monkeypatch.setattr(classify, "MAX_INLINE_LEVELS", inline_limit)
+def test_text_levels_sort_by_code_point(spark):
     df = spark.createDataFrame([(1, "10", 9), (2, "9", 10), (3, "a", None), (4, None, 9)],
                                "row_seq bigint, t string, n int")
-    got = {r.row_seq: r.f for r in classify.indicator_features(df, ["t", "n"], "f").collect()}
+    got = {r.row_seq: r.f for r in indicator_features(df, ["t", "n"], "f").collect()}
     # Text block ["10", "9", "a"] by code point, then the integer block [9, 10] by value.
     assert got == {1: [1.0, 0.0, 0.0, 1.0, 0.0], 2: [0.0, 1.0, 0.0, 0.0, 1.0], 3: [0.0, 0.0, 1.0, 0.0, 0.0],
                    4: [0.0, 0.0, 0.0, 1.0, 0.0]}
+
+
+def test_any_integer_flag_is_a_class(spark):
+    # Made-up shoppers whose flag follows their level: -1, 7 or 150.
+    rows = spark.range(300).select(
+        F.col("id").alias("row_seq"), F.concat(F.lit("U"), F.col("id")).alias("user_id"),
+        F.element_at(F.array(F.lit(-1), F.lit(7), F.lit(150)), (F.col("id") % 3 + 1).cast("int")).alias("plus"),
+        (F.col("id") % 3).cast("int").alias("user_level"), F.lit("F").alias("gender"), F.lit(1).alias("education"),
+        F.lit(1).alias("purchase_power"), F.lit(1).alias("city_level"))
+    settings = membership.ForestSettings(num_trees=10, max_depth=5)
+    _, predictions = membership.fit_holdout(membership.training_frame(rows, settings), settings)
+    got = predictions.collect()
+    assert {r.predicted for r in got} == {-1, 7, 150}
+    assert sum(r.actual == r.predicted for r in got) > 0.9 * len(got)
+
+
+def test_imputed_status_keeps_known_flags(spark, sf001):
+    settings = membership.ForestSettings(num_trees=20, max_depth=8)
+    got = spark_pdf(membership.membership_imputation(spark, sf001, settings))
+    users = spark.read.parquet(f"{sf001}/shoppers.parquet").select("user_id").distinct().count()
+    assert len(got) == users == got["user_id"].nunique()
+    assert got["status"].notna().all() and got["probability"].between(0, 1).all()
+    known = got[got["plus"].notna()]
+    assert (known["status"] == known["plus"]).all()
+    assert (known["predicted"] == known["plus"]).mean() > known["plus"].value_counts(normalize=True).max()

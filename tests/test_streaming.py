@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from orderlens.operators.latency import latency_histogram
+from orderlens.session import shared_dir
 from orderlens.streaming.latency_stream import LatencyStream, prepare_targets, run_until_caught_up
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -31,6 +32,7 @@ def test_stream_resumes_and_equals_batch(spark):
     landing = os.path.join(base, "landing")
     table = f"stream_targets_{uuid.uuid4().hex[:8]}"
     prepare_targets(spark, lines, packages, table)
+    assert all(shared_dir(spark) in f for f in spark.table(table).inputFiles())
     job = LatencyStream(landing_dir=landing, targets_table=table, sink_path=os.path.join(base, "sink"),
                         checkpoint_path=os.path.join(base, "checkpoint"))
     seen = []
