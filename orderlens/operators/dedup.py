@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def first_row(df: DataFrame, keys: Sequence[str], order_by: str = "row_seq") -> DataFrame:
     """The whole row with the smallest ``order_by`` per key; values never mix.
 
-    Implemented as ``min_by`` of the full row struct, a hash aggregate with
+    Implemented as ``min_by`` of the full row struct, an aggregate with
     map-side partial aggregation, so a hot key is reduced before the shuffle
     instead of being sorted in one task.
     """
@@ -40,7 +40,7 @@ def first_non_null(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 def keep_largest(df: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
     """One row per key: the row with the largest ``value``, NULL counting as largest.
 
-    Computed as the maximum of a (value-is-NULL, value, row) struct, a hash
+    Computed as the maximum of a (value-is-NULL, value, row) struct, an
     aggregate with map-side partial aggregation, so no key is sorted in one
     task. Among tied rows the one with the largest remaining columns wins,
     which makes the choice repeatable.

@@ -46,7 +46,7 @@ def listing_fields(data: str = "data") -> list[F.Column]:
 def listings_of(decoded: DataFrame) -> DataFrame:
     """One row per distinct job id, fields from its freshest occurrence with data.
 
-    A hash aggregate per job id keeps the data of the occurrence that ranks
+    An aggregate per job id keeps the data of the occurrence that ranks
     highest by (has data, fetched_at, response_id) and counts distinct
     responses, so a location holding many jobs is not gathered anywhere.
     """
