@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,12 +153,13 @@ def successive_difference_sum(df: DataFrame, value: str, order_by: list[str], pa
 
 def two_sided_discontinuity(df: DataFrame, y: str, x: str, cutoff: float,
                             terms: tuple[str, str, str, str] = ("Intercept", "x_centered", "after_cutoff",
-                                                                "x_after")) -> DataFrame:
+                                                                "x_after"),
+                            level: float | None = None) -> DataFrame:
     """Sharp linear regression discontinuity: y on 1, x - c, [x >= c], (x - c)[x >= c].
 
     Equivalent to a line on each side of the cutoff with one pooled residual
     variance (SSE_0 + SSE_1) / (N - 4). Returns term, estimate, std_error,
-    t_value, p_value.
+    t_value, p_value, and a confidence interval if ``level`` is given.
     """
     side = (F.col(x) >= cutoff).cast("int")
     centred = df.select((F.col(x) - cutoff).alias("_xc"), F.col(y).alias("_y"), side.alias("_side"))
@@ -186,7 +188,7 @@ def two_sided_discontinuity(df: DataFrame, y: str, x: str, cutoff: float,
         F.struct(F.lit(terms[3]).alias("term"), (F.col("b1") - F.col("b0")).alias("estimate"),
                  F.sqrt(var_b(0) + var_b(1)).alias("std_error")))
     out = both.select(F.inline(rows), (n - 4).alias("dof"))
-    return _with_inference(out, None)
+    return _with_inference(out, level)
 
 
 def discontinuity_fitted(df: DataFrame, y: str, x: str, cutoff: float) -> DataFrame:
@@ -253,3 +255,30 @@ def group_effects(df: DataFrame, y: str, x: str, group: Column | str) -> DataFra
                  .where("n > 0"))
     b = per_group.select(_div(F.sum("sxy"), F.sum("sxx"))).scalar()
     return per_group.select("group", "n", "y_mean", "x_mean", (F.col("y_mean") - b * F.col("x_mean")).alias("effect"))
+
+
+def omnibus_statistic(n: int, skew: float, kurtosis: float) -> float | None:
+    """D'Agostino and Pearson's K2 of normality, from the moments of n values; None below 8 values."""
+    if n < 8 or skew is None or kurtosis is None:
+        return None
+    # Skewness, transformed to a standard normal value (D'Agostino 1970).
+    scaled = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    spread = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2 * (spread - 1)) - 1
+    z_skew = math.asinh(scaled / math.sqrt(2 / (w2 - 1))) / math.sqrt(math.log(w2) / 2)
+    # Kurtosis likewise (Anscombe and Glynn 1983).
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    x = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third ** 2))
+    z_kurtosis = (1 - 2 / (9 * a) - np.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) / math.sqrt(2 / (9 * a))
+    return float(z_skew ** 2 + z_kurtosis ** 2)
+
+
+def condition_number(df: DataFrame, columns: list[str]) -> float | None:
+    """Largest over smallest singular value of the columns, from the sums of their products; None if they are dependent."""
+    sums = df.agg(*[F.sum(F.col(a) * F.col(b)).cast("double") for a in columns for b in columns]).first()
+    if None in sums:
+        return None
+    values = np.linalg.eigvalsh(np.array(sums).reshape(len(columns), -1))
+    return float(np.sqrt(values[-1] / values[0])) if values[0] > 1e-14 * values[-1] else None

@@ -8,13 +8,15 @@ least-squares line on the order's time of day, a sharp discontinuity at
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.timecols import day_name, day_of_month, elapsed_hours, time_of_day
 from orderlens.operators.dedup import keep_largest
-from orderlens.operators.regression import (discontinuity_fitted, fitted_simple, fixed_effects_slope, group_effects,
-                                            residual_summary, simple_ols, two_sided_discontinuity)
+from orderlens.operators.regression import (condition_number, discontinuity_fitted, fitted_simple, fixed_effects_slope, group_effects,
+                                            omnibus_statistic, residual_summary, simple_ols, two_sided_discontinuity)
 from orderlens.session import staged
 from orderlens.sources.tables import read_raw
 
@@ -196,3 +198,44 @@ def delivery_binned_means(spark: SparkSession, data_dir: str, width: float = 0.2
                  F.avg("fitted").alias("mean_fitted"))
             .select("x_bin", (F.col("x_bin") >= CUTOFF_HOUR).cast("int").alias("after_cutoff"), "n",
                     "mean_delivery_time", "mean_fitted"))
+
+
+def model_report_of(sample: DataFrame) -> DataFrame:
+    """Coefficients, fit statistics and residual tests of the line and the discontinuity model.
+
+    One row per model, term and statistic; the term is empty for statistics
+    of the whole model. P-values below 1e-12 are 0, and what the sample does
+    not define is NULL. The sample is reduced to a few rows before anything
+    reaches this process.
+    """
+    y, x = "delivery_time", "order_time_of_day"
+    design = design_of(sample).withColumn("const", F.lit(1.0))
+    line = fitted_simple(sample, y, x)
+    jump = discontinuity_fitted(sample, y, x, CUTOFF_HOUR).withColumn("residual", F.col(y) - F.col("fitted"))
+    models = [("ols", simple_ols(sample, y, x), line, ["const", x]),
+              ("discontinuity", two_sided_discontinuity(sample, y, x, CUTOFF_HOUR, level=0.95), jump,
+               ["const", "x_centered", "after_cutoff", "x_after"])]
+    rows = []
+    for model, coefficients, fitted, columns in models:
+        terms = [r.asDict() for r in coefficients.collect()]
+        rows += [(model, t["term"], name, value) for t in terms for name, value in t.items() if name != "term"]
+        fit = residual_summary(fitted, len(columns), ["order_time", "order_id", "package_id", y], y=y).first().asDict()
+        fit["omnibus"] = omnibus_statistic(fit["n_obs"], fit["skew"], fit["kurtosis"])
+        for name in ("jarque_bera", "omnibus"):  # chi-square with 2 degrees of freedom
+            fit[f"{name}_pvalue"] = None if fit[name] is None else math.exp(-fit[name] / 2)
+        fit["condition_number"] = condition_number(design, columns)
+        fitted_all = all(t["estimate"] is not None for t in terms)
+        rows += [(model, "", name, value if fitted_all or name == "n_obs" else None) for name, value in fit.items()]
+
+    def plain(name: str, value: float | None) -> float | None:
+        if value is None or not math.isfinite(value):
+            return None
+        return 0.0 if name.endswith(("p_value", "pvalue")) and value < 1e-12 else float(value)
+
+    return sample.sparkSession.createDataFrame([(m, t, name, plain(name, v)) for m, t, name, v in rows],
+                                               "model string, term string, statistic string, value double")
+
+
+def delivery_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full report of the delivery-time line and the 11:00 discontinuity model."""
+    return model_report_of(staged(_sample(spark, data_dir), "delivery-sample"))

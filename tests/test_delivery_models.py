@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from orderlens.functions.distributions import f_upper_p, t_quantile, t_two_sided_p
+from orderlens.operators.regression import omnibus_statistic
 from orderlens.plans import delivery
 
 from .compare import spark_pdf
@@ -188,3 +189,31 @@ def test_promise_hours_count_each_promise_of_an_order(spark):
     assert math.isclose(one.mean_delivery_time, (10 + 96 - 1) / 3)
     assert math.isclose(one.share_within_window, 1 / 3)
     assert (two.orders, two.package_rows) == (1, 2) and math.isclose(two.share_within_window, 0.5)
+
+
+def test_model_report_matches_numpy(spark, sf001):
+    report = {(r.model, r.term, r.statistic): r.value for r in delivery.delivery_model_report(spark, sf001).collect()}
+    pdf = delivery.delivery_sample(spark, sf001).toPandas()
+    y, x = pdf["delivery_time"].to_numpy(), pdf["order_time_of_day"].to_numpy()
+    after = (x >= 11).astype(float)
+    designs = {"ols": (["const", "order_time_of_day"], [x * 0 + 1, x]),
+               "discontinuity": (["Intercept", "x_centered", "after_cutoff", "x_after"],
+                                 [x * 0 + 1, x - 11, after, (x - 11) * after])}
+    assert len(report) == 6 * 6 + 2 * 16
+    for model, (terms, columns) in designs.items():
+        matrix = np.column_stack(columns)
+        beta = np.linalg.lstsq(matrix, y, rcond=None)[0]
+        rest = y - matrix @ beta
+        assert np.allclose([report[model, t, "estimate"] for t in terms], beta, rtol=1e-7)
+        errors = np.sqrt(np.diag(np.linalg.inv(matrix.T @ matrix)) * (rest @ rest) / (len(y) - len(terms)))
+        assert np.allclose([report[model, t, "std_error"] for t in terms], errors, rtol=1e-7)
+        assert np.isclose(report[model, "", "r_squared"], 1 - rest @ rest / ((y - y.mean()) ** 2).sum())
+        assert np.isclose(report[model, "", "condition_number"], np.linalg.cond(matrix), rtol=1e-7)
+
+
+def test_omnibus_of_known_moments():
+    # Moments of a normal sample give a small statistic, those of a skewed one a large one.
+    assert omnibus_statistic(1000, 0.0, 3.0) < 0.1 and omnibus_statistic(1000, 1.0, 4.0) > 100
+    assert omnibus_statistic(7, 0.0, 3.0) is None
+    # The numbers 0 to 19: no skew, and a kurtosis test value of -1.70581.
+    assert math.isclose(omnibus_statistic(20, 0.0, 3 - 6 * 401 / (5 * 399)), 1.7058104152122062 ** 2, rel_tol=1e-9)
