@@ -235,8 +235,9 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
             log.warning("monthly append stopped at %s: %d violations", ym, bad)
             break
         write_bucketed(batch, table, key, key, buckets, mode="append")
+    report_table = f"{table[:-1]}_report`" if table.endswith("`") else f"{table}_report"
     (spark.createDataFrame(report, "batch int, month string, violations bigint, appended boolean").coalesce(1)
-     .write.format("parquet").saveAsTable(f"{table.rstrip('`')}_report" + ("`" if table.endswith("`") else "")))
+     .write.format("parquet").saveAsTable(report_table))
     return report
 
 
