@@ -27,7 +27,9 @@ LIST_VECTORS = 1_000      # vectors a list should hold
 MAX_LISTS = 1_024
 TARGET_RECALL = 0.98      # share of a sample's true neighbours that the probed lists must hold
 BLOCK_ROWS = 4_096        # candidates and queries that meet in one task
+QUERY_BLOCK = 64          # of these queries, measured together
 COLUMN_BLOCK = 16
+FEW_PAIRS = 0.1           # share of pairs below which each is measured on its own
 CAUTION = 2.1             # width of the test in standard errors; larger drops fewer candidates
 
 
@@ -74,26 +76,61 @@ def fit_index(sample: np.ndarray, reach: float, lists: int) -> VectorIndex:
     return index
 
 
-def scan(query: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray:
-    """Positions of rows that may be among the ``wanted`` nearest to the query.
+def scan(queries: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the queries and rows whose squared distance may be within the query's limit.
 
-    The first rows are measured in full and give the distance to beat. Of the
-    others, after each block of columns only those stay whose distance, scaled
-    up from the columns read so far, may still be smaller.
+    After each block of columns only those pairs stay whose distance, scaled up
+    from the columns read so far, may still be small enough. All pairs are
+    measured together until few are left, then each on its own.
+    """
+    size, end = rows.shape[1], 0
+    partial, stay = np.zeros((len(queries), len(rows))), np.ones((len(queries), len(rows)), dtype=bool)
+    slack = 1e-9 * ((queries ** 2).sum(axis=1) + (rows ** 2).sum(axis=1).max(initial=0))  # rounding of the products below
+
+    def bound(columns: int) -> np.ndarray:
+        margin = 1.0 if columns == size else (1 + CAUTION / np.sqrt(columns)) ** 2
+        return (limits * margin + slack) * (columns / size)
+
+    while end < size and np.count_nonzero(stay) > FEW_PAIRS * stay.size:
+        start, end = end, min(end + COLUMN_BLOCK, size)
+        ask, row = queries[:, start:end], rows[:, start:end]
+        partial += (ask ** 2).sum(axis=1)[:, None] + (row ** 2).sum(axis=1) - 2 * (ask @ row.T)
+        stay &= partial <= bound(end)[:, None]
+    asked, near = np.nonzero(stay)
+    partial = partial[asked, near]
+    while end < size and len(near):
+        start, end = end, min(end + COLUMN_BLOCK, size)
+        partial += ((queries[asked, start:end] - rows[near, start:end]) ** 2).sum(axis=1)
+        kept = partial <= bound(end)[asked]
+        asked, near, partial = asked[kept], near[kept], partial[kept]
+    return asked, near
+
+
+def nearest_rows(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray,
+                 rows: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, row ids and scores of each query's ``wanted`` best rows that score ``least`` or more.
+
+    NaN in ``least`` means that nothing is known yet. The first rows are
+    measured in full: they tighten the limit, and the test never drops them.
     """
     first = min(len(rows), 4 * wanted)
-    exact = ((rows[:first] - query) ** 2).sum(axis=1)
-    if len(rows) == first:
-        return np.arange(first)
-    limit = np.partition(exact, wanted - 1)[wanted - 1]
-    alive, partial, size = np.arange(first, len(rows)), np.zeros(len(rows) - first), rows.shape[1]
-    for start in range(0, size, COLUMN_BLOCK):
-        end = min(start + COLUMN_BLOCK, size)
-        partial = partial + ((rows[alive, start:end] - query[start:end]) ** 2).sum(axis=1)
-        margin = 1 + 1e-9 if end == size else (1 + CAUTION / np.sqrt(end)) ** 2
-        stay = partial * (size / end) <= limit * margin
-        alive, partial = alive[stay], partial[stay]
-    return np.r_[np.arange(first), alive]
+    scores = queries @ rows[:first].T
+    scores[query_ids[:, None] == ids[:first]] = -np.inf
+    least = np.where(np.isnan(least), -np.inf, least)
+    if first >= wanted:
+        least = np.maximum(least, np.partition(scores, first - wanted, axis=1)[:, first - wanted])
+    lengths = (queries ** 2).sum(axis=1) + index.reach
+    asked, near = scan(index.place(queries, query=True), index.place(rows[first:]), lengths - 2 * least)
+    sure = np.nonzero(scores >= (least - 1e-9 * lengths)[:, None])
+    asked, near = np.r_[sure[0], asked], np.r_[sure[1], near + first]
+    other = query_ids[asked] != ids[near]
+    asked, near = asked[other], near[other]
+    exact = np.concatenate([np.zeros(0), *((queries[asked[i:i + BLOCK_ROWS]] * rows[near[i:i + BLOCK_ROWS]]).sum(axis=1)
+                                           for i in range(0, len(near), BLOCK_ROWS))])
+    order = np.lexsort((ids[near], -exact, asked))
+    place = np.arange(len(order)) - np.searchsorted(asked[order], asked[order])
+    best = order[place < wanted]
+    return query_ids[asked[best]], ids[near[best]], exact[best]
 
 
 def _matrix(column: list[bytes]) -> np.ndarray:
@@ -126,6 +163,8 @@ def nearest_neighbours(vectors: DataFrame, wanted: int = NEIGHBOURS) -> DataFram
 
     Every usable vector is indexed; equal scores rank by vec_id. Rows that
     repeat a vec_id are candidates each, but never for their own id.
+    A query's nearest lists are searched first. Of the others, only vectors
+    that beat the last of its neighbours so far are passed on.
     """
     usable = stored(usable_vectors(vectors), "vectors")
     norm = F.udf(lambda v: float((np.frombuffer(v, "<f8") ** 2).sum()), "double")
@@ -152,43 +191,52 @@ def nearest_neighbours(vectors: DataFrame, wanted: int = NEIGHBOURS) -> DataFram
             if batch.num_rows:
                 lists = index.nearest_lists(index.place(_matrix(batch["vector"].to_pylist()), query=True))
                 filled = (np.cumsum(held[lists], axis=1) <= wanted).sum(axis=1) + 1  # lists until enough vectors
-                use = np.arange(lists.shape[1]) < np.maximum(filled, index.probes)[:, None]
+                place = np.arange(lists.shape[1])
+                use = place < np.maximum(filled, index.probes)[:, None]
+                early = place < np.maximum(filled, np.ceil(np.sqrt(index.probes)))[:, None]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists[use].astype(np.int32)), *(batch[c].take(pa.array(np.nonzero(use)[0])) for c in (0, 1))],
-                    names=["list", "vec_id", "vector"])
+                    [pa.array(lists[use].astype(np.int32)), *(batch[c].take(pa.array(np.nonzero(use)[0])) for c in (0, 1)),
+                     pa.array(early[use])], names=["list", "vec_id", "vector", "early"])
 
     queries = stored(usable.filter(F.col("vec_id") % QUERY_EVERY == 0).dropDuplicates(["vec_id"])
-                     .mapInArrow(probe, "list int, vec_id long, vector binary"), "vector-probes")
-    parts = (members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
-             .join(queries.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asks")), "list"))
-
-    def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
-        """Cut a list's rows into parts and copy each to all parts of the other side."""
-        return (rows.join(F.broadcast(parts), "list")
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own_parts)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)))
-                .select("list", "part", "ask", "vec_id", "vector"))
+                     .mapInArrow(probe, "list int, vec_id long, vector binary, early boolean"), "vector-probes")
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(rows):
-            ids, plain, questions = rows["vec_id"].to_numpy(), _matrix(list(rows["vector"])), _matrix(list(asked["vector"]))
-            placed = index.place(plain)
-            for query_id, question, turned in zip(asked["vec_id"], questions, index.place(questions, query=True), strict=True):
-                near = scan(turned, placed, wanted + 1)
-                near = near[ids[near] != query_id]
-                scores = (plain[near] * question).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:wanted]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["list", "part", "ask"]
-    found = (dealt(queries, "ask", "asks", "part", "parts").groupBy(*keys)
-             .cogroup(dealt(members, "part", "parts", "ask", "asks").groupBy(*keys))
-             .applyInPandas(search, "query_id long, vec_id long, score double"))
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(ranking)).filter(F.col("rank") <= wanted)
-            .select("query_id", "rank", "vec_id", "score"))
+            ids, plain = rows["vec_id"].to_numpy(), _matrix(list(rows["vector"]))
+            for start in range(0, len(asked), QUERY_BLOCK):
+                part = asked.iloc[start:start + QUERY_BLOCK]
+                found.append(nearest_rows(index, part["vec_id"].to_numpy(), _matrix(list(part["vector"])),
+                                          part["least"].to_numpy(dtype=float), ids, plain, wanted))
+        columns = map(np.concatenate, zip(*found, strict=True)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+
+    def search_lists(asked: DataFrame) -> DataFrame:
+        """Each list's best vectors for the queries that probe it; large lists meet their queries in blocks."""
+        parts = (members.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+                 .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asks")), "list"))
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            """Cut a list's rows into parts and copy each to all parts of the other side."""
+            return (rows.join(F.broadcast(parts), "list")
+                    .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int"))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("parts", "asks")
+                    .groupBy("list", "part", "ask"))
+
+        return (dealt(asked, "ask", "part").cogroup(dealt(members, "part", "ask"))
+                .applyInPandas(search, "query_id long, vec_id long, score double"))
+
+    def best(found: DataFrame) -> DataFrame:
+        ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.withColumn("rank", F.row_number().over(ranking)).filter(F.col("rank") <= wanted)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    near = stored(best(search_lists(queries.filter("early").select("list", "vec_id", "vector", F.lit(None).cast("double").alias("least")))),
+                  "near-vectors")
+    last = near.filter(F.col("rank") == wanted).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    others = search_lists(queries.filter("not early").join(last, "vec_id", "left").select("list", "vec_id", "vector", "least"))
+    return best(near.drop("rank").unionByName(others))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
