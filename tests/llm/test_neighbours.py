@@ -33,3 +33,10 @@ def test_odd_vectors_take_no_part(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nb.nearest_neighbours(vectors).orderBy("rank").collect()] == [(0, 1, 1, 2.0), (0, 2, 8, -1.0)]
     assert nb.nearest_neighbours(vectors.filter("vec_id = 3")).collect() == []
+
+
+def test_copies_of_a_query_do_not_crowd_out_its_neighbours(spark):
+    rows = [(20, [1.0, 0.0])] * 90 + [(i, [1.0, i / 100]) for i in range(21, 31)] + [(i, [0.5, 0.0]) for i in range(31, 60) if i != 40]
+    found = nb.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).filter("query_id = 20")
+    assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == [
+        (i + 1, v) for i, v in enumerate([*range(21, 31), *range(31, 40), 41])]
