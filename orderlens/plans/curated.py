@@ -211,16 +211,17 @@ def append_by_month(spark: SparkSession, raw_lines: DataFrame, table: str, bucke
     buckets = buckets or bucket_default(spark)
     key = ("order_id", "sku_id")
     write_bucketed(curate_order_lines(raw_lines).limit(0), table, key, key, buckets)
-    month = F.date_format(F.col("order_time"), "yyyy-MM")
+    # The export is read once and stored in a folder per month, so each batch reads its own month only.
+    monthly = (raw_lines.select(*CURATED_LINE_COLUMNS, "row_seq", F.date_format("order_time", "yyyy-MM").alias("month"))
+               .where("month IS NOT NULL"))
+    folder = run_dir(spark, "monthly-lines")
+    monthly.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+    monthly = spark.read.schema(monthly.schema).parquet(folder)
     # Distinct months of the export: a handful of rows.
-    months = sorted(r[0] for r in raw_lines.select(month.alias("m")).where("m IS NOT NULL").distinct().collect())
+    months = sorted(r[0] for r in monthly.select("month").distinct().collect())
     report = []
     for i, ym in enumerate(months):
-        start = F.lit(f"{ym}-01").cast("date")
-        in_month = (F.col("order_time") >= start.cast("timestamp_ntz")) & \
-                   (F.col("order_time") < F.add_months(start, 1).cast("timestamp_ntz"))
-        batch_raw = raw_lines.where(in_month)
-        batch = staged(curate_order_lines(batch_raw), "monthly-batch")
+        batch = staged(curate_order_lines(monthly.where(F.col("month") == ym)), "monthly-batch")
         stored = spark.table(table)
         checks = evaluate_rules({"order_lines": batch},
                                 [TableRules("order_lines", not_null=rules.not_null,

@@ -163,6 +163,19 @@ def test_monthly_append_stops_at_clashing_batch(spark):
     assert spark.table(table).count() == 1
 
 
+def test_monthly_append_stores_every_clean_month(spark):
+    store = _store(spark)
+    store.ensure(spark)
+    # Made-up lines of three months; one line has no order time and belongs to none.
+    rows = [(f"O{i:09d}", "U000000001", "S000000001", dt.datetime(2024, 3 + i % 3, 1 + i), i, 1.0, "1", i) for i in range(9)]
+    raw = _lines(spark, [*rows, ("O000000099", "U000000001", "S000000001", None, 1, 1.0, "1", 99)])
+    table = store.name("months")
+    report = append_by_month(spark, raw, table)
+    assert [(r["month"], r["appended"]) for r in report] == [("2024-03", True), ("2024-04", True), ("2024-05", True)]
+    stored = spark.table(table).select("order_id", "order_time", "quantity").orderBy("order_id").collect()
+    assert [tuple(r) for r in stored] == [(r[0], r[3], r[4]) for r in rows]
+
+
 def test_bucketed_write_splits_a_hot_bucket(spark):
     # A made-up key holding a third of the rows; a small advisory size makes its bucket "large".
     rows = spark.range(30000).select(

@@ -72,6 +72,20 @@ def test_archive_keeps_first_fetch_and_rerun_appends_nothing(spark):
     assert sorted((r.company, r.page, r.html) for r in again.collect()) == snap
 
 
+def test_archive_writes_one_file_for_a_small_company(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="orderlens-archive-"), "archive")
+    # Made-up pages of two companies.
+    pages = spark.createDataFrame([(c, p, f"page {p}", T0) for c in ("a", "b") for p in range(40)], PAGE_DDL)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert append_new_pages(spark, pages, path).count() == 80
+    finally:
+        spark.conf.set(setting, before)
+    assert [len([f for f in os.listdir(os.path.join(path, f"company={c}")) if f.endswith(".parquet")]) for c in ("a", "b")] == [1, 1]
+
+
 def test_file_names_pad_to_four_digits(spark):
     from orderlens.sources.archive import page_file_name
     df = spark.createDataFrame([("a-b", 7), ("a-b", 12345)], "company string, page int")
