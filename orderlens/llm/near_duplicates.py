@@ -19,6 +19,7 @@ and only links that connect something are passed on, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.components import connected_components
 from orderlens.llm.tables import broadcast_if_small, read_table, stored
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5      # unless a caller asks for another size
 ENTRIES, CHUNK = 48, 4
 MAX_DISTANCE = 2 * ENTRIES // CHUNK - 1
 KEY_BLOCK = 16_384     # members of one index key compared in one task
@@ -68,11 +69,11 @@ def signature(shingles: np.ndarray) -> bytes:
     return ((lowest >> np.uint64(16)) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, signatures = [], [], []
         for text in batch["text"].to_pylist():
-            shingles = shingle_set(text)
+            shingles = shingle_set(text, shingle_words)
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             signatures.append(signature(shingles) if len(shingles) else None)
@@ -196,21 +197,22 @@ def similar_sets(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, n
     return np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
 
 
-def _link_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _links(similar_sets(ids, [shingle_set(text) for text in texts])
+def _link_texts(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    yield from _links(similar_sets(ids, [shingle_set(text, shingle_words) for text in texts])
                       for ids, texts in _groups(batches, "family", "text"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``kept``.
 
+    Texts are compared by their shingles of ``shingle_words`` words; fewer words link more documents.
     ``component_id`` is the smallest doc_id reachable over links, and ``kept``
     marks the documents that carry it. Documents without words are linked with
     nothing and kept; so are rows without a doc_id, whose component is NULL.
     Rows that repeat a doc_id are one document. Other columns are not looked at.
     """
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    signed = stored(whole.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary"),
+    signed = stored(whole.mapInArrow(partial(_sign, shingle_words=shingle_words), "doc_id long, n_shingles long, digest binary, signature binary"),
                     "signatures")
     classes = stored(signed.filter("digest is not null and doc_id is not null").groupBy("digest")
                      .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
@@ -229,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                 .agg((F.count("*") + 1).alias("members")), "family"), "families")
     texts = whole.withColumnRenamed("doc_id", "id").join(broadcast_if_small(sized), "id")
     links = (_in_blocks(texts, "family", "members", FAMILY_BLOCK).select("family", "_a", "_b", "id", "text")
-             .mapInArrow(_link_texts, "a long, b long"))
+             .mapInArrow(partial(_link_texts, shingle_words=shingle_words), "a long, b long"))
     linked = connected_components(links).withColumnRenamed("node", "id")
 
     found = stored(classes.join(linked, "id", "left").filter("copies > 1 or component is not null")
@@ -240,12 +242,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                           F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents that stay when one of each group of near duplicates is kept, all columns unchanged."""
-    dropped = stored(near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct(), "dropped")
+    dropped = stored(near_duplicate_groups(docs, shingle_words).filter(~F.col("kept")).select("doc_id").distinct(), "dropped")
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Near-duplicate group of every document, by shingles of four words."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4)

@@ -10,12 +10,12 @@ from orderlens.llm.components import connected_components
 from tests.llm.conftest import ODD_ROWS, prose
 
 
-def brute_force(rows):
+def brute_force(rows, size):
     """Component of each document from all pairs of shingle sets."""
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = ({tuple(words[i:i + 4]) for i in range(len(words) - 3)} if len(words) > 3 else
+        sets[doc_id] = ({tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else
                         {tuple(words)} if words else set())
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
@@ -32,18 +32,27 @@ def edited(text, changes, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [2_048, 12])
-def test_groups_equal_all_pairs(documents, monkeypatch, block):
+@pytest.mark.parametrize(("block", "size"), [(2_048, 4), (12, 4), (12, 5)])
+def test_groups_equal_all_pairs(documents, monkeypatch, block, size):
     monkeypatch.setattr(nd, "FAMILY_BLOCK", block)
     monkeypatch.setattr(nd, "KEY_BLOCK", block)
     rows = [(i, prose(i, 60)) for i in range(30)]
     rows += [(100 + i, edited(rows[i % 3][1], i % 6, i)) for i in range(60)] + [(500, rows[4][1].upper()), (501, "a b"), (502, "A  b")]
     rows += [(600, None), (601, " ")]
-    got = nd.near_duplicate_groups(documents(rows)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+    got = nd.near_duplicate_groups(documents(rows), size).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, size)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_scattered_edits_leave_a_document_of_its_own(documents):
+    text = prose(1, 200)
+    words = text.split()
+    words[20::40] = [f"edit{i}" for i in range(5)]  # likeness 0.82 by four words, 0.77 by five
+    docs = documents([(1, text), (2, " ".join(words))])
+    assert nd.without_near_duplicates(docs).count() == 2
+    assert nd.without_near_duplicates(docs, shingle_words=4).count() == 1
+
+
 def test_odd_rows_and_empty_table(documents):
     got = nd.near_duplicate_groups(documents(ODD_ROWS)).collect()
     assert len(got) == len(ODD_ROWS)
