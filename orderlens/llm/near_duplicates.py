@@ -35,6 +35,7 @@ ENTRIES, CHUNK = 48, 4
 MAX_DISTANCE = 2 * ENTRIES // CHUNK - 1
 KEY_BLOCK = 16_384     # members of one index key compared in one task
 FAMILY_BLOCK = 2_048   # shingle sets compared in one task
+ROW = "_near_duplicate_row"  # column with the stored number of each row
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, ENTRIES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,7 +79,7 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             signatures.append(signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+            ROW: batch[ROW], "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
             "digest": pa.array(digests, pa.binary()), "signature": pa.array(signatures, pa.binary())})
 
 
@@ -202,20 +203,25 @@ def _link_texts(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterat
                       for ids, texts in _groups(batches, "family", "text"))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` and ``kept``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, stored so that every later use sees the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
-    Texts are compared by their shingles of ``shingle_words`` words; fewer words link more documents.
-    ``component_id`` is the smallest doc_id reachable over links, and ``kept``
-    marks the documents that carry it. Documents without words are linked with
-    nothing and kept; so are rows without a doc_id, whose component is NULL.
-    Rows that repeat a doc_id are one document. Other columns are not looked at.
-    """
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    signed = stored(whole.mapInArrow(partial(_sign, shingle_words=shingle_words), "doc_id long, n_shingles long, digest binary, signature binary"),
-                    "signatures")
-    classes = stored(signed.filter("digest is not null and doc_id is not null").groupBy("digest")
-                     .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
+
+def _with_smallest(components: DataFrame) -> DataFrame:
+    """``id`` and ``family`` of every node of a component, its smallest included."""
+    return components.select(F.col("node").alias("id"), F.col("component").alias("family")).unionByName(
+        components.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct())
+
+
+def _grouped(numbered: DataFrame, shingle_words: int) -> DataFrame:
+    """Row number, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of numbered rows."""
+    whole = numbered.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    signed = stored(whole.mapInArrow(partial(_sign, shingle_words=shingle_words),
+                                     f"{ROW} long, doc_id long, n_shingles long, digest binary, signature binary"), "signatures")
+    by_doc_id = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
+    classes = stored(signed.filter("digest is not null").groupBy("digest")
+                     .agg(F.min(ROW).alias("id"), F.count("*").alias("copies"), F.min(by_doc_id).alias("first"),
                           F.min("signature").alias("signature")), "classes")
 
     keys = classes.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
@@ -225,27 +231,42 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     near = connected_components(met.select("key", "_a", "_b", "id", "signature")
                                 .mapInArrow(_link_signatures, "a long, b long"))
 
-    members = near.select(F.col("node").alias("id"), F.col("component").alias("family")).unionByName(
-        near.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct())
-    sized = stored(members.join(near.groupBy(F.col("component").alias("family"))
-                                .agg((F.count("*") + 1).alias("members")), "family"), "families")
-    texts = whole.withColumnRenamed("doc_id", "id").join(broadcast_if_small(sized), "id")
+    sized = stored(_with_smallest(near).join(near.groupBy(F.col("component").alias("family"))
+                                             .agg((F.count("*") + 1).alias("members")), "family"), "families")
+    texts = whole.select(F.col(ROW).alias("id"), "text").join(broadcast_if_small(sized), "id")
     links = (_in_blocks(texts, "family", "members", FAMILY_BLOCK).select("family", "_a", "_b", "id", "text")
              .mapInArrow(partial(_link_texts, shingle_words=shingle_words), "a long, b long"))
-    linked = connected_components(links).withColumnRenamed("node", "id")
+    linked = _with_smallest(connected_components(links))
 
-    found = stored(classes.join(linked, "id", "left").filter("copies > 1 or component is not null")
-                   .select("digest", F.coalesce("component", "id").alias("component_id")), "components")
-    grouped = signed.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return grouped.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
-                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    groups = stored(classes.join(linked, "id", "left").filter("copies > 1 or family is not null")
+                    .select("digest", "first", F.coalesce("family", "id").alias("family")), "groups")
+    leaders = stored(groups.groupBy("family").agg(F.min("first").alias("leader")), "leaders")
+    found = stored(groups.join(broadcast_if_small(leaders), "family")
+                   .select("digest", F.col("leader.doc_id").alias("component_id"), F.col(f"leader.{ROW}").alias("keeper")),
+                   "components")
+    return signed.select(ROW, "doc_id", "n_shingles", "digest").join(found, "digest", "left").select(
+        ROW, "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col(ROW) == F.col("keeper"), F.lit(True)).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Texts are compared by their shingles of ``shingle_words`` words; fewer words link more documents.
+    ``component_id`` is the smallest doc_id reachable over links, and ``kept``
+    marks one row of each group, which carries it. Documents without words are
+    linked with nothing and kept. Every row is a document of its own, also when
+    it repeats a doc_id or has none; a group without any doc_id has a NULL
+    ``component_id``. Other columns are not looked at.
+    """
+    return _grouped(_numbered(docs.select("doc_id", "text")), shingle_words).drop(ROW)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents that stay when one of each group of near duplicates is kept, all columns unchanged."""
-    dropped = stored(near_duplicate_groups(docs, shingle_words).filter(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    numbered = _numbered(docs)
+    dropped = stored(_grouped(numbered, shingle_words).filter(~F.col("kept")).select(ROW), "dropped")
+    return numbered.join(broadcast_if_small(dropped), ROW, "left_anti").drop(ROW)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

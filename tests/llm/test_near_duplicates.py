@@ -61,10 +61,18 @@ def test_odd_rows_and_empty_table(documents):
     assert by_id[None].component_id is None and by_id[None].kept
     assert all(by_id[i].n_shingles == 0 and by_id[i].kept for i in (1, 2, 3))
     kept = nd.without_near_duplicates(documents(ODD_ROWS))
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [-9, 1, 2, 3, 4, 6, 7, 8, 8]
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [-9, 1, 2, 3, 4, 6, 7, 8]
     assert nd.near_duplicate_groups(documents([])).collect() == []
 
 
+def test_rows_that_share_or_lack_a_doc_id(documents):
+    a, b, c = (prose(i, 50) for i in range(3))
+    docs = documents([(1, a), (8, a), (8, b), (None, c), (None, c), (None, b)])
+    assert sorted(r.text for r in nd.without_near_duplicates(docs).collect()) == sorted([a, b, c])
+    got = sorted(((r.doc_id, r.component_id, r.kept) for r in nd.near_duplicate_groups(docs).collect()), key=str)
+    assert got == [(1, 1, True), (8, 1, False), (8, 8, True), (None, 8, False), (None, None, False), (None, None, True)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
