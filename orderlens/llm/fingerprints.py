@@ -99,24 +99,34 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, to show how likeness follows an edit.
 
     The copy's last quarter of characters gives way to the beginning of the
-    next document. NULL texts count as empty.
+    next document. NULL texts count as empty. Every row counts, also when it
+    repeats a doc_id; of rows that share the next doc_id, the first one lends.
+    Rows without a doc_id have no next document: they borrow nothing, and
+    their ``near_next`` is NULL.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # A row's place in the stored table tells rows apart whatever their doc_id, without another copy of the texts.
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    docs = read_table(spark, data_dir, "documents").select(place.alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketches = stored(with_sketch(docs, F.col("text"), "sketch")
-                      .select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "sketch"), "sketches")
+                      .select("row", "doc_id", F.char_length("text").cast("long").alias("n_chars"), "sketch"), "sketches")
     follows = stored(following_ids(sketches), "following")
-    wanted = (follows.join(sketches, "doc_id")
-              .select(F.col("doc_id").alias("for_id"), "next_id", "n_chars",
-                      F.floor(F.col("n_chars") / 4).cast("int").alias("cut"), "sketch")
-              .join(sketches.select(F.col("doc_id").alias("next_id"), F.col("sketch").alias("next_sketch")), "next_id"))
-    # Both joins below take the texts dealt out by doc_id, which Spark shuffles once.
-    lent = (docs.join(wanted, F.col("doc_id") == F.col("next_id"))
-            .select("for_id", "n_chars", "cut", "sketch", "next_sketch", F.substring(F.col("text"), F.lit(1), F.col("cut")).alias("lent")))
-    edited = docs.join(lent, F.col("doc_id") == F.col("for_id")).select(
+    lenders = (sketches.filter("doc_id is not null").groupBy(F.col("doc_id").alias("next_id"))
+               .agg(F.min(F.struct("row", "sketch")).alias("next")))
+    own = [F.col("row").alias("for_row"), "doc_id", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("cut"), "sketch"]
+    wanted = (follows.join(sketches, "doc_id").join(lenders, "next_id")
+              .select(*own, F.col("next.row").alias("next_row"), F.col("next.sketch").alias("next_sketch")))
+    # Both joins below take the texts dealt out by row, which Spark shuffles once.
+    texts = docs.select("row", "text")
+    lent = (texts.join(wanted, F.col("row") == F.col("next_row"))
+            .select("for_row", "doc_id", "n_chars", "cut", "sketch", "next_sketch",
+                    F.substring(F.col("text"), F.lit(1), F.col("cut")).alias("lent")))
+    alone = sketches.filter("doc_id is null").select(
+        *own, F.lit(None).cast("array<smallint>").alias("next_sketch"), F.lit("").alias("lent"))
+    edited = texts.join(lent.unionByName(alone), F.col("row") == F.col("for_row")).select(
         "doc_id", "n_chars", "sketch", "next_sketch",
         F.concat(F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.col("cut")).cast("int")), "lent").alias("edited"))
     return with_sketch(edited, F.col("edited"), "edited_sketch").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), packed(F.col("sketch")).alias("fingerprint"),
         packed(F.col("edited_sketch")).alias("edited_fingerprint"),
         likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        F.when(F.col("next_sketch").isNotNull(), likeness(F.col("sketch"), F.col("next_sketch"))).alias("near_next"))

@@ -1,8 +1,10 @@
 """Fingerprint likeness against exact Jaccard similarity."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
-from orderlens.llm.fingerprints import following_ids, likeness, packed, with_sketch
+from orderlens.llm.fingerprints import document_fingerprints, following_ids, likeness, packed, with_sketch
 from tests.llm.conftest import ODD_ROWS, prose
 
 
@@ -34,3 +36,17 @@ def test_following_ids_wrap_around(documents):
     rows = [(i * i - 50, "x") for i in range(60)] + [(None, "x"), (-50, "x")]
     ids = sorted({i for i, _ in rows if i is not None})
     assert {r.doc_id: r.next_id for r in following_ids(documents(rows)).collect()} == dict(zip(ids, ids[1:] + ids[:1], strict=True))
+
+
+def test_every_row_has_one_fingerprint(spark, documents, tmp_path):
+    a, b, c = (prose(i, 40) for i in range(3))
+    documents([(1, a), (2, b), (2, b), (2, b), (None, c), (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = document_fingerprints(spark, str(tmp_path)).collect()
+
+    def edited(text, following):
+        cut = len(text) // 4
+        return hashlib.sha256((text[:len(text) - cut] + following[:cut]).encode()).hexdigest()
+
+    expected = [(1, edited(a, b)), *[(2, edited(b, a))] * 3, (None, edited(c, "")), (None, edited("", ""))]
+    assert sorted(((r.doc_id, r.edited_sha256) for r in got), key=str) == sorted(expected, key=str)
+    assert all((r.near_next is None) == (r.doc_id is None) for r in got)
