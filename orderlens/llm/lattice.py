@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
-MAX_PIECE = 12        # bytes; longer pieces of a vocabulary are left out
 GROUP_BYTES = 65_536  # bytes of words that one numpy step handles
 RADIX = np.uint64(0x100000001B3)
 WORD_END = "</w>"
@@ -26,7 +25,7 @@ def read_pieces(path: str) -> list[tuple[bytes, bool]]:
     pieces = []
     for piece in sorted(vocabulary, key=vocabulary.get):
         text = piece.removesuffix(WORD_END)
-        if all(c in byte_of for c in text) and 0 < len(text) <= MAX_PIECE:
+        if all(c in byte_of for c in text) and text:
             pieces.append((bytes(byte_of[c] for c in text), piece != text))
     known = set(pieces)
     return pieces + [(bytes([b]), ends) for b in range(256) for ends in (False, True) if (bytes([b]), ends) not in known]
@@ -38,6 +37,7 @@ class PieceLattice:
     def __init__(self, pieces: list[tuple[bytes, bool]]) -> None:
         self.size = len(pieces)
         texts = sorted({text for text, _ in pieces})
+        self.longest = max(map(len, texts))
         keys = np.array([self._key(text) for text in texts], dtype=np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
@@ -70,7 +70,7 @@ class PieceLattice:
     def _edges(self, letters: np.ndarray) -> list[np.ndarray]:
         """For each piece length, the piece at each start; those that reach the end are word ends."""
         edges, key = [], np.zeros(letters.shape, dtype=np.uint64)
-        for length in range(1, min(MAX_PIECE, len(letters)) + 1):
+        for length in range(1, min(self.longest, len(letters)) + 1):
             key = key[:len(letters) - length + 1] * RADIX + letters[length - 1:] + np.uint64(1)
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             at = np.where(self.keys[at] == key, at, len(self.keys))
@@ -90,7 +90,7 @@ class PieceLattice:
         """Log probability of all ways to reach each position."""
         reached = [np.zeros(edges[0].shape[1])]
         for end in range(1, length + 1):
-            reached.append(self._sum([reached[end - k] + scores[edges[k - 1][end - k]] for k in range(1, min(end, MAX_PIECE) + 1)]))
+            reached.append(self._sum([reached[end - k] + scores[edges[k - 1][end - k]] for k in range(1, min(end, self.longest) + 1)]))
         return reached
 
     def log_probabilities(self, words: list[bytes], scores: np.ndarray) -> np.ndarray:
@@ -109,7 +109,7 @@ class PieceLattice:
             before = self._forward(edges, padded, length)
             after, used, shares = [np.zeros(len(chosen))], [], []
             for start in range(length - 1, -1, -1):
-                pieces = [edges[k][start] for k in range(min(length - start, MAX_PIECE))]
+                pieces = [edges[k][start] for k in range(min(length - start, self.longest))]
                 terms = [padded[piece] + rest for piece, rest in zip(pieces, after, strict=False)]
                 used += pieces
                 shares += [np.exp(before[start] + term - before[-1]) * weights[chosen] for term in terms]

@@ -1,5 +1,6 @@
 """Lattice probabilities against enumeration, and the fitted model on held-out text."""
 
+import json
 import math
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.language_model import score_documents
-from orderlens.llm.lattice import PieceLattice
+from orderlens.llm.lattice import PieceLattice, read_pieces
 from tests.llm.conftest import ODD_ROWS, prose
 
 PIECES = [(b"a", False), (b"a", True), (b"b", False), (b"b", True), (b"ab", False), (b"ab", True), (b"bab", True)]
@@ -35,6 +36,14 @@ def test_lattice_equals_enumeration():
     assert lattice.expected_counts(words, np.full(5, 2.0), SCORES) == pytest.approx(expected)
 
 
+def test_long_pieces_count(tmp_path):
+    (tmp_path / "vocabulary.json").write_text(json.dumps({"model": {"vocab": {"a": 0, "a</w>": 1, "international</w>": 2, "a" * 20: 3}}}))
+    pieces = read_pieces(str(tmp_path / "vocabulary.json"))
+    assert pieces[:4] == [(b"a", False), (b"a", True), (b"international", True), (b"a" * 20, False)]
+    got = PieceLattice(pieces[:4]).log_probabilities([b"international", b"a" * 21], np.log([0.5, 0.2, 0.2, 0.1]))
+    assert np.exp(got) == pytest.approx([0.2, 0.5 ** 20 * 0.2 + 0.1 * 0.2])
+
+
 def test_scores_and_base(documents):
     rows = [(i, prose(i % 40, 30)) for i in range(200)] + ODD_ROWS
     docs = documents(rows).withColumn("held_out", F.pmod("doc_id", F.lit(5)) == 1)
