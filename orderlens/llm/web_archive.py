@@ -16,7 +16,7 @@ import json
 import struct
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import OrderedDict
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -45,10 +45,11 @@ CAPTURES = ("page_id long, url string, record_type string, payload binary, paylo
 
 
 def capture_key(url: str | None, page_id: int) -> str:
-    """Sortable key: the host's labels in reverse, the path and query, then the page number.
+    """Sortable key: the host's labels in reverse, the path and query, the page number, then a hash of the whole URL.
 
     ``http://blog.example.org/a?b`` starts with ``org,example,blog)/a?b``. URLs
-    without a host, or that cannot be split, follow a bare ``)``.
+    without a host, or that cannot be split, follow a bare ``)``. The hash tells
+    URLs apart that differ elsewhere, such as in their scheme.
     """
     try:
         parts = urlsplit(url or "")
@@ -57,7 +58,8 @@ def capture_key(url: str | None, page_id: int) -> str:
     except ValueError:
         host, port, rest = "", "", url or ""
     surt = ",".join(reversed(host.split("."))) + port + ")" + rest
-    return f"{quote(surt, safe=PRINTABLE)} {page_id + ID_OFFSET:020d}"
+    exact = "-" if url is None else hashlib.sha1(url.encode()).hexdigest()[:16]
+    return f"{quote(surt, safe=PRINTABLE)} {page_id + ID_OFFSET:020d} {exact}"
 
 
 def _record_id(page_id: int) -> str:
@@ -183,25 +185,23 @@ class CaptureIndex:
         self.firsts = [first for first, _, _ in self.directory]
         self.block, self.keys, self.places = -1, [], []
 
-    def find(self, key: str) -> tuple[str, int, int] | None:
-        """File, offset and length of the capture with this key."""
-        block = bisect_right(self.firsts, key) - 1
-        if block < 0:
-            return None
-        if block != self.block:
-            _, offset, length = self.directory[block]
-            lines = zlib.decompress(self.file.read_at(length, offset)).decode().split("\n")
-            self.keys, self.places = zip(*(line.rsplit(" ", 1) for line in lines), strict=True)
-            self.block = block
-        at = bisect_right(self.keys, key) - 1
-        if at < 0 or self.keys[at] != key:
-            return None
-        name, offset, length = self.places[at].rsplit(":", 2)
-        return name, int(offset), int(length)
+    def find(self, key: str) -> Iterator[tuple[str, int, int]]:
+        """File, offset and length of every capture with this key, which may fill several blocks."""
+        block = max(bisect_left(self.firsts, key) - 1, 0)
+        while block < len(self.firsts) and self.firsts[block] <= key:
+            if block != self.block:
+                _, offset, length = self.directory[block]
+                lines = zlib.decompress(self.file.read_at(length, offset)).decode().split("\n")
+                self.keys, self.places = zip(*(line.rsplit(" ", 1) for line in lines), strict=True)
+                self.block = block
+            for place in self.places[bisect_left(self.keys, key):bisect_right(self.keys, key)]:
+                name, offset, length = place.rsplit(":", 2)
+                yield name, int(offset), int(length)
+            block += 1
 
 
 def read_captures(pages: DataFrame, index: DataFrame, index_folder: str, archive_folder: str) -> DataFrame:
-    """Fetch the capture of every (page_id, url) through the index; pages not archived give no row."""
+    """Fetch all captures of every (page_id, url) through the index, each once; pages not archived give no row."""
     listed = sorted((row.first, row.file) for row in index.select("first", "file").collect())  # one row per index file
     firsts, names = [first for first, _ in listed], [name for _, name in listed]
 
@@ -215,26 +215,26 @@ def read_captures(pages: DataFrame, index: DataFrame, index_folder: str, archive
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, found_in, archives = -1, None, OrderedDict()
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                captures = []
-                for row in batch.slice(start, 200).to_pylist():
-                    if row["at"] != at:
-                        at, found_in = row["at"], CaptureIndex(files.open_file(index_folder, names[row["at"]]))
-                    place = found_in.find(row["key"])
-                    if place is None:
-                        continue
-                    if place[0] not in archives:
+            captures = []
+            for row in batch.to_pylist():
+                if row["at"] != at:
+                    at, found_in = row["at"], CaptureIndex(files.open_file(index_folder, names[row["at"]]))
+                for name, offset, length in found_in.find(row["key"]):
+                    if name not in archives:
                         if len(archives) == OPEN_ARCHIVES:
                             archives.popitem(last=False)[1].close()
-                        archives[place[0]] = files.open_file(archive_folder, place[0])
-                    archives.move_to_end(place[0])
-                    record = parse_record(archives[place[0]].read_at(place[2], place[1]))
+                        archives[name] = files.open_file(archive_folder, name)
+                    archives.move_to_end(name)
+                    record = parse_record(archives[name].read_at(length, offset))
                     captures.append({"page_id": row["page_id"], "url": row["url"]} | record)
-                yield pa.RecordBatch.from_pylist(captures, schema=layout)
+                    if len(captures) == 200:
+                        yield pa.RecordBatch.from_pylist(captures, schema=layout)
+                        captures = []
+            yield pa.RecordBatch.from_pylist(captures, schema=layout)
 
     layout = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
-    asked = pages.filter("page_id is not null").select(F.col("page_id").cast("long").alias("page_id"), "url")
+    asked = pages.filter("page_id is not null").select(F.col("page_id").cast("long").alias("page_id"), "url").distinct()
     routed = asked.mapInArrow(route, "at int, key string, page_id long, url string").filter("at >= 0")
     return routed.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(fetch, CAPTURES)
 

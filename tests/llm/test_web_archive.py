@@ -26,5 +26,16 @@ def test_round_trip(spark, tmp_path, monkeypatch):
     assert wa.read_captures(pages.limit(0), nothing, index, archive).count() == 0
 
 
+def test_captures_that_share_page_and_url(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wa, "BLOCK_LINES", 3)
+    rows = [(7, "http://a.example.org/", f"<p>{i}</p>") for i in range(8)] + [
+        (7, "https://a.example.org/", "s"), (7, None, "n"), (7, "", "e"), (6, "http://a.example.org/", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    archive, index = str(tmp_path / "warc"), str(tmp_path / "index")
+    listed = wa.write_index(wa.write_archives(pages, archive), index)
+    got = [(r.page_id, r.url, r.payload.decode()) for r in wa.read_captures(pages, listed, index, archive).collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
+
+
 def test_keys_reverse_the_host():
     assert wa.capture_key("http://Blog.example.org/a?b", 1).startswith("org,example,blog)/a?b ")
