@@ -47,6 +47,7 @@ SERVICE_RULES = (
 )
 RULES = GENERAL_RULES + SERVICE_RULES
 SPANS = "array<struct<start: long, end: long, kind: string>>"
+SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -83,7 +84,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
             .mapInArrow(search, f"doc_id long, secrets {SPANS}"))
 
 
-SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+def of_kind(*kinds: str) -> Column:
+    """The secrets of the given kinds."""
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
 
 
 def written(spans: Column) -> Column:
@@ -93,9 +96,7 @@ def written(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many secrets of each general kind every document holds, and where all of them are."""
-    found = find_secrets(read_table(spark, data_dir, "documents"))
     general = [rule.kind for rule in GENERAL_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in general]
-    return found.select("doc_id", *counts,
-                        F.sha2(written(F.filter("secrets", lambda s: s["kind"].isin(general))), 256).alias("base_sha256"),
-                        written(F.col("secrets")).alias("spans"))
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in general),
+        F.sha2(written(of_kind(*general)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))

@@ -3,13 +3,15 @@
 All keys, passwords and tokens here are made up for the test.
 """
 
+import hashlib
+import os
 import random
 import re
 
 import pytest
 
 from orderlens.llm import batches
-from orderlens.llm.secrets import RULES, find_secrets
+from orderlens.llm.secrets import RULES, document_secrets, find_secrets
 from orderlens.llm.trigrams import build_index, search_index, trigram_query
 from tests.llm.conftest import ODD_ROWS, prose
 
@@ -61,3 +63,16 @@ def test_equals_searching_everything(documents, monkeypatch, slice_bytes):
     got = [(r.doc_id, [tuple(s) for s in r.secrets]) for r in find_secrets(documents(rows)).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     assert find_secrets(documents([])).count() == 0
+
+
+def test_digests_of_the_corpus(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
+    got = document_secrets(spark, data_dir).collect()
+    assert {r.doc_id for r in got} == texts.keys() and len(got) == len(texts) and any(r.n_assign for r in got)
+    for row in got:
+        spans = [(m.start(), order, f"{rule.kind}:{m.start()}:{m.end()}") for order, rule in enumerate(RULES[:3])
+                 for m in re.finditer(rule.pattern, texts[row.doc_id], rule.flags) if len(m[rule.group]) >= rule.least]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(o == i for _, o, _ in spans) for i in range(3)]
+        joined = ",".join(text for _, _, text in sorted(spans))
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest() and joined == row.spans
