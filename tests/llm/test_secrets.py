@@ -66,7 +66,7 @@ def test_equals_searching_everything(documents, monkeypatch, slice_bytes):
 
 
 def test_digests_of_the_corpus(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
     got = document_secrets(spark, data_dir).collect()
     assert {r.doc_id for r in got} == texts.keys() and len(got) == len(texts) and any(r.n_assign for r in got)
