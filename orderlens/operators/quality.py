@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,60 +36,46 @@ class TableRules:
     foreign_keys: Sequence[ForeignKey] = ()
 
 
-def _row(table: str, rule: str, column: str, count: Column, blocking: bool) -> Column:
-    return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                    F.lit(column).alias("column_name"),
-                    F.coalesce(count.cast("bigint"), F.lit(0).cast("bigint")).alias("violations"),
-                    F.lit(blocking).alias("blocking"))
+def table_violations(df: DataFrame, rules: TableRules, parents: dict[str, DataFrame]) -> DataFrame:
+    """All rule counts of one table, in one pass over it.
 
-
-def column_rule_counts(df: DataFrame, rules: TableRules) -> DataFrame:
-    """not_null, fixed-length and domain counts for one table in a single scan."""
-    items = []
-    for c in rules.not_null:
-        items.append(_row(rules.name, "not_null", c, F.count_if(F.col(c).isNull()), True))
-    for c in rules.fixed_length:
-        items.append(_row(rules.name, "length_10" if rules.length == 10 else f"length_{rules.length}", c,
-                          F.count_if(F.col(c).isNotNull() & (F.length(F.col(c)) != rules.length)), True))
-    for c, allowed in rules.domain.items():
-        items.append(_row(rules.name, "domain", c,
-                          F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*allowed)), True))
-    if not items:
-        return df.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, "
-                                                   "violations bigint, blocking boolean")
-    return df.agg(F.array(*items).alias("_r")).select(F.inline("_r"))
-
-
-def primary_key_violations(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Rows minus distinct keys; zero when the key is unique."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(_row(table, "primary_key", ",".join(keys),
-                            F.sum(F.col("_n") - 1), True).alias("_r")).select("_r.*")
-
-
-def foreign_key_orphans(child: DataFrame, parent: DataFrame, table: str, fk: ForeignKey) -> DataFrame:
-    """Non-NULL child rows whose value has no parent row; reported, never blocking.
-
-    Child rows are counted per value before the join, so a value with many rows is one row there.
+    Rows are counted by grouping sets: all together for the column rules, per
+    key for the primary key, and per value for each foreign key. So a value with
+    many rows is one row when it is looked up among its parents.
     """
-    parent_keys = parent.select(F.col(fk.parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    orphans = (child.select(F.col(fk.column).alias("_fk")).where(F.col("_fk").isNotNull())
-               .groupBy("_fk").agg(F.count(F.lit(1)).alias("_n"))
-               .join(parent_keys, F.col("_fk") == F.col("_pk"), "left_anti"))
-    return orphans.agg(_row(table, "foreign_key", fk.column, F.coalesce(F.sum("_n"), F.lit(0)), False).alias("_r")).select("_r.*")
+    keys = dict.fromkeys([(), *([tuple(rules.primary_key)] if rules.primary_key else []), *((fk.column,) for fk in rules.foreign_keys)])
+    columns = list(dict.fromkeys(c for key in keys for c in key))
+    number = {key: sum(1 << i for i, c in enumerate(reversed(columns)) if c not in key) for key in keys}  # as in grouping_id
+
+    checks = [("not_null", c, F.col(c).isNull()) for c in rules.not_null]
+    checks += [(f"length_{rules.length}", c, F.length(c) != rules.length) for c in rules.fixed_length]
+    checks += [("domain", c, ~F.col(c).isin(*allowed)) for c, allowed in rules.domain.items()]
+    counts = [F.count("*").alias("_rows"), *(F.count_if(broken).alias(f"_broken{i}") for i, (_, _, broken) in enumerate(checks))]
+    if columns:
+        grouped = df.groupingSets([[F.col(c) for c in key] for key in keys], *columns).agg(F.grouping_id().alias("_set"), *counts)
+    else:
+        grouped = df.agg(F.lit(0).alias("_set"), *counts)
+
+    if rules.foreign_keys:
+        known = [parents[fk.parent_table].select(F.lit(number[(fk.column,)]).cast("long").alias("_set"),
+                                                 F.col(fk.parent_column).cast("string").alias("_value")) for fk in rules.foreign_keys]
+        known = reduce(DataFrame.unionByName, known).distinct().withColumn("_known", F.lit(True))
+        value = F.coalesce(*(F.when(F.col("_set") == number[key], F.col(key[0]).cast("string")) for key in keys if key))
+        grouped = grouped.withColumn("_value", value).join(known, ["_set", "_value"], "left")
+
+    def total(key: tuple[str, ...], count: str, blocking: bool, rule: str, column: str, where: Column = F.lit(True)) -> Column:
+        found = F.sum(F.when((F.col("_set") == number[key]) & where, F.expr(count)))
+        return F.struct(F.lit(rules.name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                        F.coalesce(found, F.lit(0)).cast("bigint").alias("violations"), F.lit(blocking).alias("blocking"))
+
+    rows = [total((), f"_broken{i}", True, rule, column) for i, (rule, column, _) in enumerate(checks)]
+    if rules.primary_key:
+        rows.append(total(tuple(rules.primary_key), "_rows - 1", True, "primary_key", ",".join(rules.primary_key)))
+    rows += [total((fk.column,), "_rows", False, "foreign_key", fk.column, F.col(fk.column).isNotNull() & F.col("_known").isNull())
+             for fk in rules.foreign_keys]
+    return grouped.agg(F.array(*rows).alias("_counts")).select(F.inline("_counts"))
 
 
 def evaluate_rules(tables: dict[str, DataFrame], rules: Sequence[TableRules]) -> DataFrame:
-    """All rule counts for a set of tables, one row per (table, rule, column)."""
-    parts = []
-    for r in rules:
-        df = tables[r.name]
-        parts.append(column_rule_counts(df, r))
-        if r.primary_key:
-            parts.append(primary_key_violations(df, r.name, r.primary_key))
-        for fk in r.foreign_keys:
-            parts.append(foreign_key_orphans(df, tables[fk.parent_table], r.name, fk))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*RESULT_COLUMNS)
+    """All rule counts for a set of tables, one row per (table, rule, column). Foreign keys never block."""
+    return reduce(DataFrame.unionByName, [table_violations(tables[r.name], r, tables) for r in rules]).select(*RESULT_COLUMNS)
