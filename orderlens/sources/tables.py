@@ -51,6 +51,24 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def select_schema(name: str, *columns: str) -> T.StructType:
+    """The declared schema of some columns of a raw table."""
+    return T.StructType([RAW_SCHEMAS[name][c] for c in columns])
+
+
+def escape_line_breaks(text: Column) -> Column:
+    """Text on one line: a line feed as ``\\n``, a carriage return as ``\\r`` and a backslash doubled."""
+    return F.replace(F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def unescape_line_breaks(text: Column) -> Column:
+    """The text that :func:`escape_line_breaks` was given."""
+    def plain(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")  # doubled backslashes are read first
+
+
 def _cast_text(column: Column, dtype: T.DataType) -> Column:
     """Cast CSV text to a declared type; timestamps are parsed as wall clock."""
     if isinstance(dtype, T.StringType):
@@ -60,7 +78,8 @@ def _cast_text(column: Column, dtype: T.DataType) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             timestamp_columns: list[str] | None = None, optional_columns: list[str] | None = None) -> DataFrame:
+             timestamp_columns: list[str] | None = None, optional_columns: list[str] | None = None,
+             line_breaks: str = "quoted") -> DataFrame:
     """Read a CSV export with a header, binding columns by name, not position.
 
     Every column is read as text first, so identifiers such as ``0012345e10``
@@ -69,10 +88,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     the file that the schema does not name are dropped. A named column missing
     from the file is an error unless it is among ``optional_columns``, which
     then come back NULL. Quotes inside quoted text are doubled, quoted text may
-    hold commas and line breaks, and a ``NaN`` number reads as NULL.
+    hold commas, and a ``NaN`` number reads as NULL.
+
+    ``line_breaks`` says how values hold line breaks. Where they may stand in
+    ``quoted`` text, a file can only be read from its start, by one task. With
+    ``none`` or ``escaped`` (see :func:`escape_line_breaks`) every line is a row,
+    and a large file is read in pieces by many tasks.
     """
+    if line_breaks not in ("quoted", "none", "escaped"):
+        raise ValueError("line_breaks must be 'quoted', 'none' or 'escaped'")
     raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-           .option("multiLine", True).csv(path))
+           .option("multiLine", line_breaks == "quoted").csv(path))
     present = {c.lower(): c for c in raw.columns}
     stamps = {c.lower() for c in (timestamp_columns or [])}
     missing = {f.name.lower() for f in schema.fields} - present.keys() - {c.lower() for c in (optional_columns or [])}
@@ -85,5 +111,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
         if source is None:
             columns.append(F.lit(None).cast(dtype).alias(field.name))
         else:
-            columns.append(_cast_text(F.col(f"`{source}`"), dtype).alias(field.name))
+            text = F.col(f"`{source}`")
+            columns.append(_cast_text(unescape_line_breaks(text) if line_breaks == "escaped" else text, dtype).alias(field.name))
     return raw.select(*columns)
