@@ -16,10 +16,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import curated, customers, delivery, forum, jobs, latency, membership, retail
+from orderlens.plans import curated, customers, delivery, forum, jobs, latency, line_merge, membership, retail
 from orderlens.session import build_session
 
-PLAN_MODULES = (retail, latency, curated, customers, delivery, forum, jobs, membership)
+PLAN_MODULES = (retail, latency, curated, customers, delivery, forum, jobs, line_merge, membership)
 
 
 def _is_job(fn: object, module) -> bool:

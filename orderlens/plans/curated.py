@@ -14,6 +14,7 @@ import logging
 import posixpath
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,6 +97,8 @@ class CuratedStore:
 
     Every load writes new tables. The view ``published`` names the current
     one of each kind; replacing that single view publishes all four at once.
+    The table ``loads`` records what each load writes, also one that fails, so
+    any later process can tell which tables no reader needs (``superseded``).
     ``buckets`` defaults to the session's shuffle partition count, so the
     layout grows with the cluster and bucketed joins line up with shuffles.
     """
@@ -127,6 +130,25 @@ class CuratedStore:
             raise LookupError(f"no load of {kind} has been published")
         return spark.table(self.name(row["stored_as"]))
 
+    def record(self, spark: SparkSession, tables: dict[str, str], version: int) -> None:
+        """Note the tables that a load is about to write."""
+        row = (version, list(tables.values()), dt.datetime.now(dt.timezone.utc))
+        (spark.createDataFrame([row], "version bigint, tables array<string>, started_at timestamp_ltz").coalesce(1)
+         .write.mode("append").format("parquet").saveAsTable(self.name("loads")))
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Stored tables, of any run, from before the load that preceded the published one.
+
+        They are yours to drop: a load only drops what its own process wrote.
+        """
+        published = {r["stored_as"] for r in self.published(spark).collect()}
+        if not published:
+            return []
+        loads = [r["tables"] for r in spark.table(self.name("loads")).orderBy("started_at").collect()]  # one row per load
+        current = next(i for i, tables in enumerate(loads) if published.intersection(tables))
+        older = [name for tables in loads[:max(current - 1, 0)] for name in tables]
+        return [name for name in older if spark.catalog.tableExists(self.name(name))]
+
     def publish(self, spark: SparkSession, tables: dict[str, str], counts: dict[str, int], version: int) -> None:
         """Point readers at ``tables`` in one step, then drop what this object published two loads ago."""
         now = dt.datetime.now(dt.timezone.utc).isoformat(sep=" ")
@@ -186,10 +208,12 @@ def load_curated(spark: SparkSession, tables: dict[str, DataFrame], store: Curat
     if ok:
         run = uuid.uuid4().hex[:12]
         stored = {kind: f"{kind}_v{run}" for kind in rows}
+        version = int(time.time() * 1000) if version is None else version
+        store.record(spark, stored, version)
         for kind, df in rows.items():
             by, sort = CURATED_LAYOUT[kind]
             write_bucketed(df, store.name(stored[kind]), by, sort, store.bucket_count(spark))
-        store.publish(spark, stored, counts, int(time.time() * 1000) if version is None else version)
+        store.publish(spark, stored, counts, version)
     else:
         log.warning("curated load blocked: %s", blocking)
     return spark.createDataFrame([(kind, counts[kind], blocking[kind], ok) for kind in rows],
@@ -283,17 +307,29 @@ def curated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_curated(spark, curated_tables(spark, data_dir), default_store(spark))
 
 
+def exports_by_load(spark: SparkSession, data_dir: str, names: list[str]) -> Iterator[tuple[int, dict[str, DataFrame]]]:
+    """The load numbers of some exports in ascending order, each with its own rows of every export.
+
+    The exports are first stored in a folder per load, so a load reads only its own.
+    """
+    exports = {}
+    for name in names:
+        folder = run_dir(spark, name.replace("_", "-"))
+        rows = read_raw(spark, data_dir, name)
+        rows.hint("rebalance", "load_no").write.partitionBy("load_no").parquet(folder)
+        exports[name] = spark.read.schema(rows.schema).parquet(folder)
+    numbers = {r[0] for df in exports.values() for r in df.select("load_no").distinct().collect()}  # one per load
+    for number in sorted(numbers):
+        yield number, {name: df.where(F.col("load_no") == number) for name, df in exports.items()}
+
+
 def curated_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every export in turn, then show which load readers see, its row counts and when it was written."""
-    exports = {name: read_raw(spark, data_dir, name)
-               for name in ("export_lines", "export_packages", "export_clicks", "export_users")}
-    numbers = {r[0] for df in exports.values() for r in df.select("load_no").distinct().collect()}  # one per load
     folder = run_dir(spark, "loads")
     store = CuratedStore(posixpath.basename(folder).replace("-", "_"), folder)
-    for number in sorted(numbers):
-        lines, packages, clicks, users = (df.where(F.col("load_no") == number) for df in exports.values())
-        load_curated(spark, {"order_lines": curate_order_lines(lines), "deliveries": curate_deliveries(packages),
-                             "clicks": curate_clicks(clicks), "users": curate_shoppers(users)}, store, number)
+    for number, rows in exports_by_load(spark, data_dir, ["export_lines", "export_packages", "export_clicks", "export_users"]):
+        load_curated(spark, {"order_lines": curate_order_lines(rows["export_lines"]), "deliveries": curate_deliveries(rows["export_packages"]),
+                             "clicks": curate_clicks(rows["export_clicks"]), "users": curate_shoppers(rows["export_users"])}, store, number)
     return store.published(spark).select("table_name", "version", "row_count", "written_at")
 
 

@@ -4,23 +4,32 @@ Clicks are read as a file stream with a declared schema; order lines and
 packages are fixed tables. Their weighted, time-bucketed targets are written
 once as a bucketed table, so each micro-batch joins only its new clicks
 against a pre-laid-out table. A running count per (series, hours) (at most
-two series x 25 hours of state) is kept in the checkpointed state store, and
-after every batch the complete result replaces the sink table. A restarted
-query resumes from its checkpoint without counting any click twice.
+two series x 25 hours of state) is kept in the checkpointed state store. A
+restarted query resumes from its checkpoint without counting any click twice.
+
+Every batch writes the complete result as one file in a folder of its own, and
+readers take the newest folder that has one. So they see the old or the new
+histogram at every moment, also after a crash. A new checkpoint folder needs a
+new sink folder.
 """
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.latency import bucket_targets, count_lags, join_bucketed, weighted_targets
 from orderlens.session import run_dir
 from orderlens.sources.tables import RAW_SCHEMAS
 
+RESULTS_KEPT = 10  # newest results of a run that stay for readers that have begun
+SINK = "series string, hours int, n bigint, batch bigint"
+
 
 @dataclass
 class LatencyStream:
@@ -54,10 +63,16 @@ def start(spark: SparkSession, job: LatencyStream, available_now: bool = True) -
     pairs = join_bucketed(clicks, spark.table(job.targets_table), -0.5, job.max_hours + 0.5, job.bucket_hours)
     hist = count_lags(pairs, job.rounding, job.max_hours)
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        # Complete mode: every batch carries the full histogram, so replacing
-        # the sink is idempotent when an epoch is replayed after a failure.
-        batch.write.mode("overwrite").parquet(job.sink_path)
+    written: list[str] = []
+
+    def publish(result: DataFrame, batch_id: int) -> None:
+        # Complete mode: every batch carries the full histogram. A batch replayed after a failure writes the same rows again.
+        folder = posixpath.join(job.sink_path, f"batch={batch_id}")
+        result.coalesce(1).write.mode("append").parquet(folder)
+        written.append(folder)
+        if len(written) > RESULTS_KEPT:
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     writer = (hist.writeStream.outputMode("complete").option("checkpointLocation", job.checkpoint_path)
               .foreachBatch(publish))
@@ -68,9 +83,11 @@ def start(spark: SparkSession, job: LatencyStream, available_now: bool = True) -
 def read_sink(spark: SparkSession, job: LatencyStream) -> DataFrame:
     """The histogram as last published: series, hours, n (empty before the first batch)."""
     try:
-        return spark.read.schema("series string, hours int, n bigint").parquet(job.sink_path)
+        results = spark.read.schema(SINK).parquet(job.sink_path)
     except AnalysisException:
-        return spark.createDataFrame([], "series string, hours int, n bigint")
+        results = spark.createDataFrame([], SINK)
+    newest = results.select(F.max("batch")).scalar()
+    return results.where(F.col("batch") == newest).select("series", "hours", "n").distinct()
 
 
 def run_until_caught_up(spark: SparkSession, job: LatencyStream) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.dedup import first_non_null, first_row, keep_largest
 from orderlens.plans import curated
 from orderlens.plans.curated import CuratedStore, append_by_month, load_curated
+from orderlens.sources.tables import RAW_SCHEMAS
 
 LINE_DDL = ("order_id string, user_id string, sku_id string, order_time timestamp_ntz, quantity bigint, "
             "final_unit_price double, promise string, row_seq bigint")
@@ -104,6 +105,37 @@ def test_rejected_exports_leave_the_last_good_load(spark, sf0001):
     assert all(r.written_at is not None for r in versions)
 
 
+def test_a_later_process_knows_what_no_reader_needs(spark):
+    store = _store(spark)
+    seen = []
+    for quantity in (1, 2, 3, 4):
+        # A new object stands for a new process: it has written none of the tables before.
+        later = CuratedStore(store.database, store.location)
+        load_curated(spark, _valid_tables(spark, quantity), later)
+        seen.append({r.stored_as for r in later.published(spark).collect()})
+    assert set(later.superseded(spark)) == seen[0] | seen[1]
+    for name in later.superseded(spark):
+        spark.sql(f"DROP TABLE {store.name(name)}")
+    assert later.superseded(spark) == []
+    kept = {t.name for t in spark.catalog.listTables(store.database)} - {"loads", "published"}
+    assert kept == seen[2] | seen[3] and later.table(spark, "order_lines").count() > 0
+
+
+def test_good_and_bad_exports_in_turn(spark, tmp_path):
+    # Made-up exports of one order more each; the second has no price, the fourth a plus of 2.
+    for name, rows in {
+        "export_lines": [(n, f"O{i:09d}", "U000000001", "S000000001", T0, 1, None if n == 2 else 1.5, "1", 10 * n + i)
+                         for n in range(1, 5) for i in range(n)],
+        "export_packages": [(n, "O000000000", "P000000001", T0, None) for n in range(1, 5)],
+        "export_clicks": [(n, user, "S000000001", T0) for n in range(1, 5) for user in ("-", "U000000001")],
+        "export_users": [(n, "U000000001", 2 if n == 4 else 1, n) for n in range(1, 5)],
+    }.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    versions = curated.curated_table_versions(spark, str(tmp_path)).collect()
+    assert sorted((r.table_name, r.version, r.row_count) for r in versions) == [
+        ("clicks", 3, 1), ("deliveries", 3, 1), ("order_lines", 3, 3), ("users", 3, 1)]
+
+
 def test_blocking_rule_writes_nothing(spark, sf0001):
     store = _store(spark)
     good = curated.curated_tables(spark, sf0001)

@@ -7,7 +7,8 @@ import uuid
 
 from orderlens.operators.latency import latency_histogram
 from orderlens.session import shared_dir
-from orderlens.streaming.latency_stream import LatencyStream, prepare_targets, run_until_caught_up
+from orderlens.streaming import latency_stream
+from orderlens.streaming.latency_stream import LatencyStream, prepare_targets, read_sink, run_until_caught_up
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
 CLICK_DDL = "user_id string, sku_id string, request_time timestamp_ntz, received_at timestamp_ntz"
@@ -45,3 +46,24 @@ def test_stream_resumes_and_equals_batch(spark):
     # A restart with nothing new must not count any click twice.
     assert sorted(map(tuple, run_until_caught_up(spark, job).collect())) == streamed
     assert sum(n for _, _, n in streamed) > 0
+    # Readers keep the last result while a batch is being written, after it broke off, and when it was written twice.
+    folder = os.path.join(job.sink_path, "batch=99")
+    os.makedirs(os.path.join(folder, "_temporary"))
+    assert sorted(map(tuple, read_sink(spark, job).collect())) == streamed
+    for _ in range(2):
+        spark.createDataFrame([("order", 0, 7)], "series string, hours int, n bigint").write.mode("append").parquet(folder)
+        assert list(map(tuple, read_sink(spark, job).collect())) == [("order", 0, 7)]
+
+
+def test_old_results_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(latency_stream, "RESULTS_KEPT", 2)
+    base = tempfile.mkdtemp(prefix="orderlens-stream-test-")
+    landing, table = os.path.join(base, "landing"), f"stream_targets_{uuid.uuid4().hex[:8]}"
+    # Made-up rows: one order and five files with a click each.
+    prepare_targets(spark, spark.createDataFrame([("A", "U1", "S1", _h(10))], "order_id string, user_id string, sku_id string, order_time timestamp_ntz"),
+                    spark.createDataFrame([("A", _h(12))], "order_id string, ship_out_time timestamp_ntz"), table)
+    for i in range(5):
+        spark.createDataFrame([("U1", "S1", _h(i), _h(i))], CLICK_DDL).coalesce(1).write.mode("append").parquet(landing)
+    job = LatencyStream(landing, table, os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
+    assert run_until_caught_up(spark, job).agg({"n": "sum"}).first()[0] == 10
+    assert sorted(os.listdir(job.sink_path)) == ["batch=3", "batch=4"]
