@@ -14,8 +14,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlens.functions.distributions import f_upper_p_col, t_quantile_col, t_two_sided_p_col
+from orderlens.functions.distributions import f_upper_p_col, t_quantile_col, t_two_sided_p, t_two_sided_p_col
+from orderlens.session import staged
 
 
 def simple_moments(df: DataFrame, y: str, x: str) -> DataFrame:
@@ -238,6 +240,54 @@ def fixed_effects_slope(df: DataFrame, y: str, x: str, group: Column | str) -> D
                       F.col("G").cast("bigint").alias("groups"), F.col("N").cast("bigint").alias("n_obs"))
 
 
+def two_way_slope(df: DataFrame, y: str, x: str, unit: str, period: str) -> DataFrame:
+    """Slope of y on x with one effect per unit and one per period, fitted jointly, and errors clustered on units.
+
+    Rows are reduced to moments per unit and period. Taking out the unit means
+    leaves normal equations in the period effects alone: one number per pair of
+    periods reaches this process, whatever the number of units. One row:
+    estimate, std_error, t_value, p_value, units, periods, n_obs; figures that
+    the rows do not define are NULL.
+    """
+    spark = df.sparkSession
+    cells = staged(df.groupBy(F.col(unit).alias("unit"), F.col(period).alias("period")).agg(
+        F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("x"), F.regr_avgy(y, x).alias("y"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_sxy(y, x).alias("sxy")).where("n > 0"), "effect-cells")
+    per_unit = cells.groupBy("unit").agg(F.sum("n").alias("unit_n"), *((F.sum(F.col("n") * F.col(v)) / F.sum("n")).alias(f"unit_{v}") for v in "xy"))
+    own = cells.join(per_unit, "unit")
+    sides = own.groupBy("period").agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * (F.col(v) - F.col(f"unit_{v}"))).alias(v) for v in "xy")).collect()
+    place = {row["period"]: i for i, row in enumerate(sides)}
+    normal = np.diag([float(row["n"]) for row in sides])
+    other = cells.select("unit", F.col("period").alias("other"), F.col("n").alias("other_n"))
+    shared = own.join(other, "unit").groupBy("period", "other").agg(F.sum(F.col("n") * F.col("other_n") / F.col("unit_n")).alias("weight"))
+    for row in shared.toLocalIterator():
+        normal[place[row["period"]], place[row["other"]]] -= row["weight"]
+    # Effects are only defined up to a constant per group of linked periods; the residuals below are the same for all solutions.
+    solved = np.linalg.lstsq(normal, np.array([[row["x"], row["y"]] for row in sides]).reshape(-1, 2), rcond=1e-10)[0]
+    effects = spark.createDataFrame([(row["period"], *map(float, solved[i])) for i, row in enumerate(sides)],
+                                    T.StructType([cells.schema["period"], T.StructField("period_x", T.DoubleType()), T.StructField("period_y", T.DoubleType())]))
+
+    left = cells.join(F.broadcast(effects), "period")  # one row per period
+    means = left.groupBy("unit").agg(*((F.sum(F.col("n") * (F.col(v) - F.col(f"period_{v}"))) / F.sum("n")).alias(f"unit_{v}") for v in "xy"))
+    rest = {v: F.col(v) - F.col(f"period_{v}") - F.col(f"unit_{v}") for v in "xy"}
+    scores = staged(left.join(means, "unit").groupBy("unit").agg(
+        F.sum("n").alias("n"), F.sum(F.col("sxx") + F.col("n") * rest["x"] ** 2).alias("xx"),
+        F.sum(F.col("sxy") + F.col("n") * rest["x"] * rest["y"]).alias("xy")), "effect-scores")
+    units, n, xx, xy = scores.agg(F.count("*"), F.sum("n"), F.sum("xx"), F.sum("xy")).first()
+    spread = df.agg(F.regr_sxx(y, x)).first()[0] or 0.0
+    defined = n is not None and xx > 1e-12 * spread
+    estimate = xy / xx if defined else None
+    std_error = t_value = p_value = None
+    if defined and units > 1 and n > len(sides) + 1:
+        squares = scores.agg(F.sum((F.col("xy") - estimate * F.col("xx")) ** 2)).first()[0]
+        std_error = math.sqrt(units / (units - 1) * (n - 1) / (n - len(sides) - 1) * squares) / xx
+        if std_error:
+            t_value = estimate / std_error
+            p_value = t_two_sided_p(t_value, units - 1)
+    return spark.createDataFrame([(estimate, std_error, t_value, p_value, units, len(sides), n or 0)], "estimate double, std_error double, "
+                                 "t_value double, p_value double, units bigint, periods bigint, n_obs bigint")
+
+
 def group_effects(df: DataFrame, y: str, x: str, group: Column | str) -> DataFrame:
     """Per level of an absorbed factor: rows, means of y and x, and its intercept.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.timecols import day_name, day_of_month, elapsed_hours, time_of_day
 from orderlens.operators.dedup import keep_largest
 from orderlens.operators.regression import (condition_number, discontinuity_fitted, fitted_simple, fixed_effects_slope, group_effects,
-                                            omnibus_statistic, residual_summary, simple_ols, two_sided_discontinuity)
+                                            omnibus_statistic, residual_summary, simple_ols, two_sided_discontinuity,
+                                            two_way_slope)
 from orderlens.session import staged
 from orderlens.sources.tables import read_raw
 
@@ -163,6 +164,25 @@ def day_of_month_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
                                day_of_month("order_time"))
 
 
+def user_date_effects_of(lines: DataFrame, packages: DataFrame) -> DataFrame:
+    """Slope of delivery hours on order time of day for one and the same user, every date's own level taken out.
+
+    A user is the buyer of the order's first fast-promise line. P-values below 1e-12 are 0.
+    """
+    buyers = (lines.where(F.col("promise") == FAST_PROMISE).groupBy("order_id", "order_time")
+              .agg(F.min_by("user_id", "row_seq").alias("user_id")))
+    sample = staged(delivery_sample_of(lines, packages).join(buyers, ["order_id", "order_time"])
+                    .withColumn("date", F.to_date("order_time")), "delivery-sample")
+    fit = two_way_slope(sample, "delivery_time", "order_time_of_day", "user_id", "date")
+    return fit.select("estimate", "std_error", "t_value", F.when(F.col("p_value") < 1e-12, 0.0).otherwise(F.col("p_value")).alias("p_value"),
+                      F.col("units").alias("users"), F.col("periods").alias("dates"), "n_obs")
+
+
+def delivery_user_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slope on order time of day with user and date effects, errors clustered on users."""
+    return user_date_effects_of(read_raw(spark, data_dir, "order_lines"), read_raw(spark, data_dir, "deliveries"))
+
+
 def delivery_time_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the four delivery-time models in one table."""
     sample = staged(_sample(spark, data_dir), "delivery-sample")

@@ -4,10 +4,11 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from orderlens.functions.distributions import f_upper_p, t_quantile, t_two_sided_p
-from orderlens.operators.regression import omnibus_statistic
+from orderlens.operators.regression import omnibus_statistic, two_way_slope
 from orderlens.plans import delivery
 
 from .compare import spark_pdf
@@ -126,10 +127,62 @@ def test_fixed_effects_match_dummy_regression(spark, model_dir, sample, which):
     assert got.loc["clustered", "groups"] == G and got.loc["clustered", "n_obs"] == n
 
 
-def test_time_models_collect_the_four_models(spark, sf001):
-    got = spark_pdf(delivery.delivery_time_models(spark, sf001))
-    assert sorted(set(got["model"])) == ["day_of_month_fe", "discontinuity", "ols", "weekday_fe"]
-    assert len(got) == 8
+def test_time_models_collect_the_four_models(spark, model_dir, sample):
+    got = {(r.model, r.term): r.estimate for r in delivery.delivery_time_models(spark, model_dir).collect()}
+    x, y = sample["order_time_of_day"].to_numpy(float), sample["delivery_time"].to_numpy(float)
+    after, one, when = (x >= 11).astype(float), np.ones(len(x)), sample["order_time"].dt
+    line = _ols(np.column_stack([one, x]), y)[0]
+    jump = _ols(np.column_stack([one, x - 11, after, (x - 11) * after]), y)[0]
+    expected = {("ols", "const"): line[0], ("ols", "order_time_of_day"): line[1]}
+    expected |= dict(zip([("discontinuity", t) for t in ("Intercept", "x_centered", "after_cutoff", "x_after")], jump))
+    for model, groups in (("weekday_fe", when.day_name()), ("day_of_month_fe", when.day)):
+        dummies = [(groups == level).to_numpy(float) for level in groups.unique()]
+        expected[model, "order_time_of_day"] = _ols(np.column_stack([x, *dummies]), y)[0][0]
+    assert got.keys() == expected.keys() and len(got) == 8
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-7, abs_tol=1e-9) for k in expected)
+
+
+def _dummy_fit(frame):
+    """Slope and clustered error of a regression with a column per user and per date."""
+    x, y = frame["x"].to_numpy(float), frame["y"].to_numpy(float)
+    dummies = np.column_stack([(frame[c] == level).to_numpy(float) for c in ("user", "date") for level in frame[c].unique()])
+    rest_x = x - dummies @ np.linalg.lstsq(dummies, x, rcond=None)[0]
+    slope = rest_x @ y / (rest_x @ rest_x)
+    rest = y - x * slope
+    rest -= dummies @ np.linalg.lstsq(dummies, rest, rcond=None)[0]
+    squares = sum((rest_x[own] @ rest[own]) ** 2 for own in (frame["user"] == u for u in frame["user"].unique()))
+    users, dates, n = frame["user"].nunique(), frame["date"].nunique(), len(frame)
+    return slope, math.sqrt(users / (users - 1) * (n - 1) / (n - dates - 1) * squares) / (rest_x @ rest_x), users, dates, n
+
+
+def test_two_way_effects_equal_a_dummy_regression(spark, sf001):
+    rng = np.random.default_rng(5)
+    n = 400
+    # Made-up rows: one user has a third of them, dates 8 and 9 share no user with the others.
+    user = np.where(rng.random(n) < 0.33, 0, rng.integers(1, 60, n))
+    date = rng.integers(0, 8, n)
+    user[:20], date[:20] = rng.integers(100, 104, 20), rng.integers(8, 10, 20)
+    x = rng.random(n) + 0.2 * date
+    frame = pd.DataFrame({"user": user, "date": date, "x": x, "y": 3 * x + rng.random(n) + user % 7 + date})
+    for made in (frame, frame.assign(y=frame["y"] + 50 * (frame["user"] == 0) - 9 * (frame["date"] == 3))):
+        got = two_way_slope(spark.createDataFrame(made).repartition(5), "y", "x", "user", "date").first()
+        assert np.allclose([got.estimate, got.std_error, got.units, got.periods, got.n_obs], _dummy_fit(frame), rtol=1e-8)
+    lonely = two_way_slope(spark.createDataFrame(frame.drop_duplicates("user")), "y", "x", "user", "date").first()
+    assert lonely.estimate is None and lonely.p_value is None and lonely.n_obs == frame["user"].nunique()
+    assert tuple(two_way_slope(spark.createDataFrame(frame).limit(0), "y", "x", "user", "date").first()) == (None,) * 4 + (0, 0, 0)
+
+
+def test_user_and_date_effects_of_the_sample(spark, sf001):
+    sample = spark_pdf(delivery.delivery_sample(spark, sf001))
+    lines = pd.read_parquet(f"{sf001}/order_lines.parquet").query("promise == '1'").sort_values("row_seq")
+    buyers = lines.drop_duplicates(["order_id", "order_time"])[["order_id", "order_time", "user_id"]]
+    frame = sample.astype({"order_time": buyers["order_time"].dtype}).merge(buyers, on=["order_id", "order_time"])
+    frame = pd.DataFrame({"user": frame["user_id"], "date": frame["order_time"].dt.date, "x": frame["order_time_of_day"], "y": frame["delivery_time"]})
+    # Users with one row say nothing about the slope, but count as users.
+    several = frame[frame.groupby("user")["x"].transform("size") > 1]
+    got = delivery.delivery_user_date_effects(spark, sf001).first()
+    assert (got.users, got.n_obs, got.dates) == (frame["user"].nunique(), len(frame), frame["date"].nunique())
+    assert math.isclose(got.estimate, _dummy_fit(several)[0], rel_tol=1e-7) and 0 <= got.p_value <= 1
 
 
 def test_last_only_keeps_latest_package_then_filters(spark):
