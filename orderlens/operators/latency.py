@@ -58,15 +58,17 @@ def _floor_div(x: F.Column, d: int) -> F.Column:
 
 def bucket_targets(targets: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
                    bucket_hours: float = 48.0) -> DataFrame:
-    """Copy each target into every click time bucket its band [t - high, t - low] reaches."""
+    """Copy each target into every click time bucket its band [t - high, t - low] reaches.
+
+    Adds ``bucket`` and ``t_micros``, the target's time as a number, so that pairs only subtract.
+    """
     if bucket_hours < high_hours - low_hours:
         raise ValueError("bucket_hours must be at least the band width")
     bucket_us = int(round(bucket_hours * MICROS_PER_HOUR))
     lo_us, hi_us = int(round(low_hours * MICROS_PER_HOUR)), int(round(high_hours * MICROS_PER_HOUR))
-    t_us = _micros(F.col("t"))
-    first = _floor_div(t_us - F.lit(hi_us), bucket_us)
-    last = _floor_div(t_us - F.lit(lo_us), bucket_us)
-    return targets.withColumn("bucket", F.explode(F.sequence(first, last)))
+    first = _floor_div(F.col("t_micros") - F.lit(hi_us), bucket_us)
+    last = _floor_div(F.col("t_micros") - F.lit(lo_us), bucket_us)
+    return targets.withColumn("t_micros", _micros(F.col("t"))).withColumn("bucket", F.explode(F.sequence(first, last)))
 
 
 def join_bucketed(clicks: DataFrame, bucketed: DataFrame, low_hours: float = -0.5, high_hours: float = 24.5,
@@ -79,8 +81,9 @@ def join_bucketed(clicks: DataFrame, bucketed: DataFrame, low_hours: float = -0.
     lo_us, hi_us = int(round(low_hours * MICROS_PER_HOUR)), int(round(high_hours * MICROS_PER_HOUR))
     c = (clicks.select("user_id", "sku_id", "request_time")
          .where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("request_time").isNotNull())
-         .withColumn("bucket", _floor_div(_micros(F.col("request_time")), bucket_us)))
-    lag = elapsed_micros(F.col("request_time"), F.col("t"))
+         .select("user_id", "sku_id", _micros(F.col("request_time")).alias("click_micros"))
+         .withColumn("bucket", _floor_div(F.col("click_micros"), bucket_us)))
+    lag = F.col("t_micros") - F.col("click_micros")
     joined = c.join(bucketed, ["user_id", "sku_id", "bucket"])
     kept = ["t"] if keep_target_time else []
     return (joined.select("series", *kept, lag.alias("lag_micros"), "weight")

@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from orderlens.plans.forum import saved_page_inventory
 from orderlens.sources.archive import read_saved_pages
+from orderlens.sources.files import arrow_address
 from orderlens.sources.payloads import read_payload_files
 from orderlens.sources.tables import RAW_SCHEMAS, read_csv
 
@@ -39,6 +41,27 @@ def test_saved_page_files(spark):
     assert got == [("a-b", 1, "<p>one ✓</p>"), ("a-b", 12, "<p>twelve</p>\n<p>more</p>")]
 
 
+def test_saved_pages_are_listed_as_named(spark, tmp_path):
+    # Names that need care in addresses or that file listings hide, and empty files.
+    pages = {("a b%20c", 1): "<p>1</p>", ("p+q", 2): "<p>2</p>", ("ü#x", 3): "<p>3</p>", ("_x", 4): "<p>ü</p>", (".y", 5): "<p>5</p>",
+             ("e", 6): "", ("_", 7): "", ("two_parts", 12_345): "<p>8</p>"}
+    for (company, page), html in pages.items():
+        (tmp_path / f"{company}_{page:04d}.html").write_text(html, encoding="utf-8")
+    (tmp_path / "_notes.txt").write_text("ignored")
+    rows = read_saved_pages(spark, str(tmp_path)).collect()
+    assert {(r.company, r.page): r.html for r in rows} == pages and len(rows) == len(pages)
+    assert all(abs(r.fetched_at - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) < dt.timedelta(minutes=10) for r in rows)
+    inventory = saved_page_inventory(spark, str(tmp_path)).collect()
+    assert {r.file_name for r in inventory} == {f"{company}_{page:04d}.html" for company, page in pages}
+
+
+@pytest.mark.parametrize("folder,address", [("s3a://bucket/ckpt", "s3://bucket/ckpt"), ("s3n://b/x", "s3://b/x"), ("dbfs:/mnt/x", "/dbfs/mnt/x"),
+                                            ("dbfs:///x", "/dbfs/x"), ("file:///tmp/x", "/tmp/x"), ("file:/tmp/x", "/tmp/x"), ("/tmp/s3a://x", "/tmp/s3a://x"),
+                                            ("hdfs://name:8020/x", "hdfs://name:8020/x"), ("gs://b/x", "gs://b/x")])
+def test_folders_that_arrow_names_otherwise(folder, address):
+    assert arrow_address(folder) == address
+
+
 def test_landed_json_files(spark):
     folder = tempfile.mkdtemp(prefix="orderlens-json-")
     with open(os.path.join(folder, "r1.json"), "w") as f:

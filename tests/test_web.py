@@ -64,10 +64,10 @@ def test_archive_keeps_first_fetch_and_rerun_appends_nothing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="orderlens-archive-"), "archive")
     # Made-up pages: page 1 fetched twice with different html; Unicode kept.
     pages = spark.createDataFrame([("a-b", 1, "first ünïcode ✓", T0), ("a-b", 1, "second", T0 + dt.timedelta(days=1)),
-                                   ("a-b", 2, "two", T0)], PAGE_DDL)
+                                   ("a-b", 2, "two", T0), ("", 1, "no company name", T0)], PAGE_DDL)
     stored = append_new_pages(spark, pages, path)
     snap = sorted((r.company, r.page, r.html) for r in stored.collect())
-    assert snap == [("a-b", 1, "first ünïcode ✓"), ("a-b", 2, "two")]
+    assert snap == [("", 1, "no company name"), ("a-b", 1, "first ünïcode ✓"), ("a-b", 2, "two")]
     again = append_new_pages(spark, pages, path)
     assert sorted((r.company, r.page, r.html) for r in again.collect()) == snap
 
@@ -83,7 +83,7 @@ def test_archive_writes_one_file_for_a_small_company(spark):
         assert append_new_pages(spark, pages, path).count() == 80
     finally:
         spark.conf.set(setting, before)
-    assert [len([f for f in os.listdir(os.path.join(path, f"company={c}")) if f.endswith(".parquet")]) for c in ("a", "b")] == [1, 1]
+    assert [len([f for f in os.listdir(os.path.join(path, f"folder={c}")) if f.endswith(".parquet")]) for c in ("a", "b")] == [1, 1]
 
 
 def test_file_names_pad_to_four_digits(spark):
