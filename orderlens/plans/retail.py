@@ -255,7 +255,10 @@ def merged_sales_of(lines: DataFrame, shoppers: DataFrame, packages: DataFrame)
     return merged.select(*first, *[c for c in merged.columns if c not in first])
 
 
-def merged_sales_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The merged sales table from the CSV exports order_lines.csv, shoppers.csv and deliveries.csv."""
-    return merged_sales_of(*[read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+def merged_sales_from_csv(spark: SparkSession, csv_dir: str, line_breaks: str = "quoted") -> DataFrame:
+    """The merged sales table from the CSV exports order_lines.csv, shoppers.csv and deliveries.csv.
+
+    Exports whose values hold no line breaks (``none``) or ``escaped`` ones are read in pieces by many tasks.
+    """
+    return merged_sales_of(*[read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], line_breaks=line_breaks)
                              for name in ("order_lines", "shoppers", "deliveries")])
