@@ -9,6 +9,7 @@ the partial distance drops the candidates that will not be among the nearest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +23,10 @@ from orderlens.llm.tables import read_table, stored
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20          # vectors whose id is divisible by this are the queries
-SAMPLE_VECTORS = 16_384   # vectors that centres and probes are fitted on
-LIST_VECTORS = 1_000      # vectors a list should hold
-MAX_LISTS = 1_024
+SAMPLE_VECTORS = 16_384   # vectors that centres and probes are fitted on, or this many per list if that is more:
+SAMPLE_PER_LIST = 8
+LIST_VECTORS = 1_000      # vectors a list should hold, more only where there are more lists than that
+DISTANCES = 4 << 20       # distances to centres held at once
 TARGET_RECALL = 0.98      # share of a sample's true neighbours that the probed lists must hold
 BLOCK_ROWS = 4_096        # candidates and queries that meet in one task
 QUERY_BLOCK = 64          # of these queries, measured together
@@ -47,9 +49,29 @@ class VectorIndex:
         spare = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.reach - (vectors ** 2).sum(axis=1), 0))
         return np.column_stack([vectors, spare]) @ self.rotation
 
+    def distances(self, placed: np.ndarray) -> np.ndarray:
+        """Squared distances to all centres, less the row's own square."""
+        return (self.centres ** 2).sum(axis=1) - 2 * placed @ self.centres.T
+
+    def rows_at_once(self) -> int:
+        return max(1, DISTANCES // len(self.centres))
+
+    def own_list(self, placed: np.ndarray) -> np.ndarray:
+        """The list of the nearest centre of each row."""
+        step = self.rows_at_once()
+        return np.concatenate([self.distances(placed[i:i + step]).argmin(axis=1) for i in range(0, len(placed), step)])
+
     def nearest_lists(self, placed: np.ndarray) -> np.ndarray:
         """All lists of each row, the nearest centre first."""
-        return np.argsort((self.centres ** 2).sum(axis=1) - 2 * placed @ self.centres.T, axis=1, kind="stable")
+        return np.argsort(self.distances(placed), axis=1, kind="stable")
+
+
+def list_count(vectors: int) -> int:
+    """How many lists to keep: one per LIST_VECTORS, and beyond LIST_VECTORS lists the square root of the number of vectors.
+
+    Finding a list and reading it then cost about the same, however large the table.
+    """
+    return min(vectors // LIST_VECTORS, math.isqrt(vectors)) + 1
 
 
 def fit_index(sample: np.ndarray, reach: float, lists: int) -> VectorIndex:
@@ -60,12 +82,12 @@ def fit_index(sample: np.ndarray, reach: float, lists: int) -> VectorIndex:
     placed = index.place(sample)
     index.centres = placed[rng.choice(len(placed), min(lists, len(placed)), replace=False)]
     for _ in range(10):
-        owner = index.nearest_lists(placed)[:, 0]
+        owner = index.own_list(placed)
         counts = np.bincount(owner, minlength=len(index.centres))
         sums = np.zeros_like(index.centres)
         np.add.at(sums, owner, placed)
         index.centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], index.centres)
-    owner = index.nearest_lists(placed)[:, 0]
+    owner = index.own_list(placed)
     asked = rng.choice(len(sample), min(500, len(sample)), replace=False)
     scores = sample[asked] @ sample.T
     scores[np.arange(len(asked)), asked] = -np.inf
@@ -138,7 +160,7 @@ def _matrix(column: list[bytes]) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (packed doubles) of the rows that take part.
+    """``vec_id``, ``vector`` (packed doubles) and its squared ``length`` of the rows that take part.
 
     Left out are NULL and zero vectors, those with NULL or non-finite
     components, those whose length is not the most common one, and rows
@@ -152,10 +174,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"vec_id": batch["vec_id"], "vector": pa.array(
-                [np.array(v, "<f8").tobytes() for v in batch["embedding"].to_pylist()], pa.binary())})
+            vectors = [np.array(v, "<f8") for v in batch["embedding"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"vec_id": batch["vec_id"], "vector": pa.array([v.tobytes() for v in vectors], pa.binary()),
+                                              "length": pa.array([float((v ** 2).sum()) for v in vectors], pa.float64())})
 
-    return good.filter(F.size("embedding") == F.lit(usual.n if usual else 0)).mapInArrow(pack, "vec_id long, vector binary")
+    return good.filter(F.size("embedding") == F.lit(usual.n if usual else 0)).mapInArrow(pack, "vec_id long, vector binary, length double")
 
 
 def nearest_neighbours(vectors: DataFrame, wanted: int = NEIGHBOURS) -> DataFrame:
@@ -167,28 +190,29 @@ def nearest_neighbours(vectors: DataFrame, wanted: int = NEIGHBOURS) -> DataFram
     that beat the last of its neighbours so far are passed on.
     """
     usable = stored(usable_vectors(vectors), "vectors")
-    norm = F.udf(lambda v: float((np.frombuffer(v, "<f8") ** 2).sum()), "double")
-    count, reach = usable.agg(F.count("*"), F.max(norm("vector"))).first()
+    count, reach = usable.agg(F.count("*"), F.max("length")).first()
     if not count:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    picked = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
-    index = fit_index(_matrix(picked["vector"].to_pylist()), reach, min(MAX_LISTS, count // LIST_VECTORS + 1))
+    lists = list_count(count)
+    picked = usable.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE_VECTORS, SAMPLE_PER_LIST * lists)).toArrow()
+    index = fit_index(_matrix(picked["vector"].to_pylist()), reach, lists)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                lists = index.nearest_lists(index.place(_matrix(batch["vector"].to_pylist())))[:, 0]
+                lists = index.own_list(index.place(_matrix(batch["vector"].to_pylist())))
                 yield pa.RecordBatch.from_pydict({"list": lists.astype(np.int32), "vec_id": batch["vec_id"],
                                                   "vector": batch["vector"]})
 
     members = stored(usable.mapInArrow(assign, "list int, vec_id long, vector binary"), "vector-lists")
     held = np.zeros(len(index.centres), dtype=np.int64)
-    for row in members.groupBy("list").count().collect():  # at most MAX_LISTS rows
+    for row in members.groupBy("list").count().collect():  # one row per list
         held[row["list"]] = row["count"]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, index.rows_at_once()):
+                batch = whole.slice(start, index.rows_at_once())
                 lists = index.nearest_lists(index.place(_matrix(batch["vector"].to_pylist()), query=True))
                 filled = (np.cumsum(held[lists], axis=1) <= wanted).sum(axis=1) + 1  # lists until enough vectors
                 place = np.arange(lists.shape[1])
@@ -198,7 +222,7 @@ def nearest_neighbours(vectors: DataFrame, wanted: int = NEIGHBOURS) -> DataFram
                     [pa.array(lists[use].astype(np.int32)), *(batch[c].take(pa.array(np.nonzero(use)[0])) for c in (0, 1)),
                      pa.array(early[use])], names=["list", "vec_id", "vector", "early"])
 
-    queries = stored(usable.filter(F.col("vec_id") % QUERY_EVERY == 0).dropDuplicates(["vec_id"])
+    queries = stored(usable.select("vec_id", "vector").filter(F.col("vec_id") % QUERY_EVERY == 0).dropDuplicates(["vec_id"])
                      .mapInArrow(probe, "list int, vec_id long, vector binary, early boolean"), "vector-probes")
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:

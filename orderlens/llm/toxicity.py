@@ -32,8 +32,8 @@ IDENTITY_TERMS = (
 SWAP = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, term in enumerate(group)}
 
 MAX_TRAINING_ROWS = 20_000   # labelled texts the fit looks at; the only sampled input
-MAX_FEATURES = 1_024         # words and word beginnings the classifier keeps
 MIN_TEXTS = 4                # training texts a feature must occur in
+MIN_STRENGTH = 5.0           # standard errors by which its share must differ between toxic and other texts
 PREFIX_LENGTHS = (4, 5, 6)   # word beginnings, which catch inflected and compound words
 EDGE_MARKS = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~"
 DECISION = 0.3
@@ -76,19 +76,33 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _select_features(sample: DataFrame) -> list[str]:
-    """The features whose share differs most, in standard errors, between the classes."""
+    """The features whose share of texts differs clearly between the classes, and all identity terms."""
     totals = sample.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).first()
     n_toxic, n_clean = max(totals.t or 0, 1), max(totals.c or 0, 1)
     share = (F.col("toxic") + F.col("clean")) / F.lit(n_toxic + n_clean)
     gap = F.col("toxic") / F.lit(n_toxic) - F.col("clean") / F.lit(n_clean)
+    error = F.sqrt(share * (1 - share) * F.lit(1 / n_toxic + 1 / n_clean) + F.lit(1e-12))
     rows = (sample.mapInArrow(_count_features, "feature string, toxic long, clean long")
             .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .filter(F.col("toxic") + F.col("clean") >= MIN_TEXTS)
-            .withColumn("strength", F.abs(gap) / F.sqrt(share * (1 - share) + F.lit(1e-9)))
-            .orderBy(F.desc("strength"), "feature").limit(MAX_FEATURES).select("feature").collect())
-    chosen = [row.feature for row in rows]
-    known = set(chosen)
-    return chosen + [term for term in SWAP if term not in known]
+            .filter((F.col("toxic") + F.col("clean") >= MIN_TEXTS) & (F.abs(gap) >= MIN_STRENGTH * error))
+            .orderBy("feature").select("feature").collect())  # bounded by the words of MAX_TRAINING_ROWS texts
+    return list(dict.fromkeys([*(row.feature for row in rows), *SWAP]))
+
+
+class SignedRows:
+    """A sparse matrix of ones and minus ones; every row has at least one."""
+
+    def __init__(self, plus: list[list[int]], minus: list[list[int]], width: int) -> None:
+        sizes = np.array([len(p) + len(m) for p, m in zip(plus, minus, strict=True)], dtype=np.int64)
+        self.width, self.sizes, self.starts = width, sizes, np.cumsum(sizes) - sizes
+        self.columns = np.array([c for p, m in zip(plus, minus, strict=True) for c in (*p, *m)], dtype=np.int64)
+        self.signs = np.array([v for p, m in zip(plus, minus, strict=True) for v in (*[1.0] * len(p), *[-1.0] * len(m))])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[self.columns] * self.signs, self.starts) if len(self.sizes) else np.zeros(0)
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(values, self.sizes) * self.signs, self.width)
 
 
 def fit_weights(rows: list[tuple[int, list[int], list[int] | None]], n_features: int, ridge: float = 2e-5,
@@ -101,34 +115,31 @@ def fit_weights(rows: list[tuple[int, list[int], list[int] | None]], n_features:
     """
     if not rows:
         return np.zeros(n_features), 0.0
-    x = np.zeros((len(rows), n_features + 1), dtype=np.float32)
-    x[:, -1] = 1
-    changes = []
-    for i, (_, present, twin) in enumerate(rows):
-        x[i, present] = 1
-        if twin is not None:
-            change = x[i].copy()
-            change[twin] -= 1
-            changes.append(change)
-    y = np.array([label for label, _, _ in rows], dtype=np.float32)
-    change = np.array(changes, dtype=np.float32) if changes else np.zeros((0, n_features + 1), dtype=np.float32)
-    pull = fairness / max(len(changes), 1)
-    probe = np.ones(n_features + 1, dtype=np.float32)
+    texts = SignedRows([[*present, n_features] for _, present, _ in rows], [[]] * len(rows), n_features + 1)
+    twins = [(set(present), set(twin)) for _, present, twin in rows if twin is not None]
+    changes = [(sorted(own - twin), sorted(twin - own)) for own, twin in twins if own != twin]
+    swaps = SignedRows([plus for plus, _ in changes], [minus for _, minus in changes], n_features + 1)
+    y = np.array([label for label, _, _ in rows], dtype=float)
+    pull = fairness / max(len(twins), 1)
+
+    def penalty(weights: np.ndarray) -> np.ndarray:
+        return 2 * pull * swaps.transposed_times(swaps.times(weights))
+
+    probe = np.ones(n_features + 1)
     for _ in range(20):
-        probe = x.T @ (x @ probe) / (4 * len(y)) + 2 * pull * (change.T @ (change @ probe))
+        probe = texts.transposed_times(texts.times(probe)) / (4 * len(y)) + penalty(probe)
         size = float(np.linalg.norm(probe))
         probe /= size
     rate = 1 / (1.1 * size + ridge)
-    weights = ahead = np.zeros(n_features + 1, dtype=np.float32)
-    decay = np.full(n_features + 1, ridge, dtype=np.float32)
+    weights = ahead = np.zeros(n_features + 1)
+    decay = np.full(n_features + 1, ridge)
     decay[-1] = 0
     for step in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y
-        slope = x.T @ error / len(y) + decay * ahead + 2 * pull * (change.T @ (change @ ahead))
-        moved = ahead - rate * slope
+        error = 1 / (1 + np.exp(-np.clip(texts.times(ahead), -30, 30))) - y
+        moved = ahead - rate * (texts.transposed_times(error) / len(y) + decay * ahead + penalty(ahead))
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
-    return weights[:-1].astype(float), float(weights[-1])
+    return weights[:-1], float(weights[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
@@ -158,7 +169,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
                 "toxic": batch["toxic"], "present": pa.array(map(places, words), pa.list_(pa.int32())),
                 "twin": pa.array([places(swapped(w)) for w in words], pa.list_(pa.int32()))})
 
-    # Bounded: MAX_TRAINING_ROWS lists of at most MAX_FEATURES positions.
+    # Bounded: the known features of MAX_TRAINING_ROWS texts.
     rows = sample.mapInArrow(encode, "toxic int, present array<int>, twin array<int>").toArrow()
     encoded = sorted(zip(rows["toxic"].to_pylist(), rows["present"].to_pylist(), rows["twin"].to_pylist(),
                          strict=True), key=lambda row: (row[0], row[1], row[2] or []))

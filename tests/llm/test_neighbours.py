@@ -8,6 +8,7 @@ from orderlens.llm import neighbours as nb
 def test_recall_and_exact_scores(spark, monkeypatch):
     monkeypatch.setattr(nb, "LIST_VECTORS", 200)
     monkeypatch.setattr(nb, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(nb, "DISTANCES", 3_000)
     rng = np.random.default_rng(3)
     x = (rng.standard_normal((20, 40))[rng.integers(0, 20, 2_000)] + 0.5 * rng.standard_normal((2_000, 40))).astype("float32")
     x[500:900] = x[500]
@@ -27,6 +28,10 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert hits >= 0.95 * 20 * len(got)
 
 
+def test_lists_grow_with_the_table():
+    assert [nb.list_count(n) for n in (0, 999, 50_000, 1_000_000, 100_000_000)] == [1, 1, 51, 1_001, 10_001]
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]),
             (6, [float("inf"), 1.0]), (7, [1.0, 2.0, 3.0]), (8, [-1.0, 0.5]), (None, [1.0, 1.0]), (20, None), (9, [])]

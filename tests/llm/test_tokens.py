@@ -1,5 +1,6 @@
 """Token ids, files and sequences against whole-text encoding."""
 
+import functools
 import random
 
 import numpy as np
@@ -13,8 +14,13 @@ from orderlens.llm.tokens import TextEncoder, default_tokenizer
 from tests.llm.conftest import ODD_ROWS
 
 
+@functools.cache
+def tokenizer():
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def whole(text):
-    ids = Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
+    ids = tokenizer().encode(text or "", add_special_tokens=False).ids
     return np.array([*ids, 1], dtype="<u4").tobytes()
 
 

@@ -1,5 +1,8 @@
 """Held-out accuracy, and neutral mentions of groups."""
 
+import random
+import zlib
+
 import numpy as np
 
 from orderlens.llm.toxicity import fit_weights, toxicity_scores
@@ -25,6 +28,32 @@ def test_swapped_groups_score_alike():
     assert abs(fair[1] - fair[2]) < 0.2 * abs(plain[1] - plain[2]) and fair[0] > 2
 
 
+def test_held_out_texts_do_not_touch_the_fit(spark, documents):
+    def held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+    rows = [(i, prose(i, 15) + (" scum" if i % 3 == 0 else "")) for i in range(300)]
+    labels = [(i, 1, int(i % 3 == 0)) for i in range(300)]
+    plain = {r.doc_id: r.score for r in toxicity_scores(documents(rows), labelled(spark, labels)).collect()}
+    # Other labels and other words in the held-out documents change no score but their own.
+    turned = [(i, q, 1 - toxic if held_out(i) else toxic) for i, q, toxic in labels]
+    other = [(i, text + " scum kind words" if held_out(i) else text) for i, text in rows]
+    assert {r.doc_id: r.score for r in toxicity_scores(documents(rows), labelled(spark, turned)).collect()} == plain
+    changed = {r.doc_id: r.score for r in toxicity_scores(documents(other), labelled(spark, labels)).collect()}
+    assert all(changed[i] == score for i, score in plain.items() if not held_out(i)) and changed != plain
+
+
+def test_every_clear_word_counts(spark, documents):
+    # 400 made-up insults, each in 25 toxic texts; with their beginnings they are 1,600 features.
+    rng = random.Random(10)
+    insults = ["".join(rng.choices("fghijkl", k=8)) for _ in range(400)]
+    rows = [(i, prose(i, 8) + (" " + " ".join(insults[(20 * i + k) % 400] for k in range(20)) if i < 500 else "")) for i in range(2_000)]
+    alone = [(10_000 + i, f"{prose(i, 8)} {insult}") for i, insult in enumerate(insults)] + [(20_000 + i, prose(i, 8)) for i in range(400)]
+    labels = labelled(spark, [(i, 1, int(i < 500)) for i, _ in rows])
+    scores = {r.doc_id: r.score for r in toxicity_scores(documents(rows + alone), labels).collect()}
+    assert all(scores[10_000 + i] > 1.05 * scores[20_000 + i] for i in range(400))
+
+
 def test_odd_rows(spark, documents):
     labels = labelled(spark, [(4, 1, 1), (6, 0, None), (8, 0, 7), (None, 0, 1)])
     got = toxicity_scores(documents(ODD_ROWS), labels)
