@@ -9,6 +9,7 @@ import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
 GROUP_BYTES = 65_536  # bytes of words that one numpy step handles
+LONG_WORD = 4_096     # words of more bytes, such as encoded data, are read in parts of this size
 RADIX = np.uint64(0x100000001B3)
 WORD_END = "</w>"
 
@@ -53,10 +54,44 @@ class PieceLattice:
             key = (key * int(RADIX) + byte + 1) % (1 << 64)
         return key
 
+    def _parts(self, word: bytes, scores: np.ndarray, backwards: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Parts of one long word: the first start, and per start and piece length the piece and its score."""
+        letters = np.frombuffer(word, np.uint8)[:, None]
+        starts = range(0, len(word), LONG_WORD)
+        for first in reversed(starts) if backwards else starts:
+            size = min(LONG_WORD, len(word) - first)
+            pieces = np.full((size, self.longest), self.size, dtype=np.int64)
+            window = letters[first:first + size + self.longest - 1]
+            for length, edge in enumerate(self._edges(window, ends=first + len(window) == len(word)), 1):
+                pieces[:min(size, len(edge)), length - 1] = edge[:size, 0]
+            yield first, pieces, scores[pieces]
+
+    def _reached(self, word: bytes, scores: np.ndarray) -> np.ndarray:
+        """Log probability of all ways to reach each position of a long word."""
+        reached, lengths = np.zeros(len(word) + 1), np.arange(self.longest)
+        arriving = np.full((self.longest + 1, self.longest), -np.inf)  # by end, in turn, and piece length
+        for first, _, gains in self._parts(word, scores):
+            for start, gain in enumerate(gains, first):
+                arriving[(start + 1 + lengths) % len(arriving), lengths] = reached[start] + gain
+                reached[start + 1] = self._sum(arriving[(start + 1) % len(arriving)])
+        return reached
+
+    def _add_long(self, word: bytes, weight: float, scores: np.ndarray, counts: np.ndarray) -> None:
+        """Add the expected uses of each piece in a long word to ``counts``."""
+        before, after = self._reached(word, scores), np.full(len(word) + 1 + self.longest, -np.inf)
+        after[len(word)] = 0
+        for first, pieces, gains in self._parts(word, scores, backwards=True):
+            for i in range(len(pieces) - 1, -1, -1):
+                start = first + i
+                gains[i] += after[start + 1:start + 1 + self.longest]
+                after[start] = self._sum(gains[i])
+                gains[i] += before[start] - before[-1]
+            counts += np.bincount(pieces.ravel(), np.exp(gains.ravel()) * weight, self.size + 1)
+
     @staticmethod
     def _groups(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of equally long words, and their bytes with one word per column; empty words are skipped."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        """Positions of equally long words, and their bytes with one word per column; empty and long words are skipped."""
+        lengths = np.fromiter((len(word) if len(word) <= LONG_WORD else 0 for word in words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
         ranked = lengths[order]
         start = int(np.searchsorted(ranked, 0, side="right"))
@@ -67,15 +102,16 @@ class PieceLattice:
             yield chosen, np.frombuffer(b"".join([words[i] for i in chosen]), np.uint8).reshape(-1, length).T
             start = end
 
-    def _edges(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each piece length, the piece at each start; those that reach the end are word ends."""
+    def _edges(self, letters: np.ndarray, ends: bool = True) -> list[np.ndarray]:
+        """For each piece length, the piece at each start; where the word ends here, those that reach the end are word ends."""
         edges, key = [], np.zeros(letters.shape, dtype=np.uint64)
         for length in range(1, min(self.longest, len(letters)) + 1):
             key = key[:len(letters) - length + 1] * RADIX + letters[length - 1:] + np.uint64(1)
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             at = np.where(self.keys[at] == key, at, len(self.keys))
             piece = self.piece[0][at]
-            piece[-1] = self.piece[1][at[-1]]
+            if ends:
+                piece[-1] = self.piece[1][at[-1]]
             edges.append(piece)
         return edges
 
@@ -98,6 +134,9 @@ class PieceLattice:
         padded, found = np.r_[scores, -np.inf], np.zeros(len(words))
         for chosen, letters in self._groups(words):
             found[chosen] = self._forward(self._edges(letters), padded, len(letters))[-1]
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                found[i] = self._reached(word, padded)[-1]
         return found
 
     def expected_counts(self, words: list[bytes], weights: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -115,4 +154,7 @@ class PieceLattice:
                 shares += [np.exp(before[start] + term - before[-1]) * weights[chosen] for term in terms]
                 after.insert(0, self._sum(terms))
             counts += np.bincount(np.concatenate(used), weights=np.concatenate(shares), minlength=self.size + 1)
+        for word, weight in zip(words, weights, strict=True):
+            if len(word) > LONG_WORD:
+                self._add_long(word, weight, padded, counts)
         return counts[:-1]

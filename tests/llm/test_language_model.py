@@ -2,11 +2,14 @@
 
 import json
 import math
+import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.llm import lattice
 from orderlens.llm.language_model import score_documents
 from orderlens.llm.lattice import PieceLattice, read_pieces
 from tests.llm.conftest import ODD_ROWS, prose
@@ -25,15 +28,33 @@ def segmentations(word):
 
 
 def test_lattice_equals_enumeration():
-    lattice, words = PieceLattice(PIECES), [b"a", b"abab", b"", b"babab", b"bb"]
+    model, words = PieceLattice(PIECES), [b"a", b"abab", b"", b"babab", b"bb"]
     chances = [sum(math.exp(sum(SCORES[s])) for s in map(np.array, segmentations(w))) for w in words if w]
-    got = lattice.log_probabilities(words, SCORES)
+    got = model.log_probabilities(words, SCORES)
     assert np.exp(np.delete(got, 2)) == pytest.approx(chances)
     expected = np.zeros(len(PIECES))
     for word, chance in zip([w for w in words if w], chances, strict=True):
         for cut in segmentations(word):
             np.add.at(expected, cut, 2 * math.exp(SCORES[cut].sum()) / chance)
-    assert lattice.expected_counts(words, np.full(5, 2.0), SCORES) == pytest.approx(expected)
+    assert model.expected_counts(words, np.full(5, 2.0), SCORES) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("part", [1, 2, 5, 7])
+def test_long_words_in_parts_equal_whole_ones(monkeypatch, part):
+    model, rng = PieceLattice(PIECES), random.Random(part)
+    words = [bytes(rng.choices(b"ab", k=k)) for k in (1, 2, 3, 6, 7, 8, 30, 61)] * 2
+    chances, counts = model.log_probabilities(words, SCORES), model.expected_counts(words, np.arange(16.0), SCORES)
+    monkeypatch.setattr(lattice, "LONG_WORD", part)
+    assert model.log_probabilities(words, SCORES) == pytest.approx(chances)
+    assert model.expected_counts(words, np.arange(16.0), SCORES) == pytest.approx(counts)
+
+
+def test_memory_of_a_very_long_word():
+    model, word = PieceLattice(PIECES), b"ab" * 20_000
+    tracemalloc.start()
+    assert model.expected_counts([word], np.ones(1), SCORES).sum() > 20_000
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
 
 
 def test_long_pieces_count(tmp_path):
