@@ -143,8 +143,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     An empty table gives an empty mix.
     """
     rows = docs.select(*DOCUMENT_COLUMNS)
-    mixed = (_with_plan(rows, sampling_plan(document_sizes(rows))).withColumn("size", word_count(F.col("text")))
-             .withColumn("_copies", _copies()).filter("_copies > 0"))
+    # Exploding a list of one keeps Spark from counting the words again wherever the size is used.
+    counted = rows.withColumn("size", F.explode(F.array(word_count(F.col("text")))))
+    mixed = _with_plan(counted, sampling_plan(document_sizes(rows))).withColumn("_copies", _copies()).filter("_copies > 0")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*DOCUMENT_COLUMNS)
 
 
