@@ -13,7 +13,9 @@ similarity of at least 0.8. The steps:
 4. Inside a family the full shingle sets decide which documents are linked.
 
 Index keys and families of any size are compared in blocks of bounded size,
-and only links that connect something are passed on, never all pairs.
+and only links that connect something are passed on, never all pairs. In a
+large family every block first meets a few representatives. Only texts that
+this leaves apart from the family's main group are then compared with all.
 """
 
 from __future__ import annotations
@@ -24,17 +26,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.tables import broadcast_if_small, read_table, stored
+from orderlens.llm.tables import broadcast_if_small, join_uneven, read_table, stored
 
 SHINGLE_WORDS = 5      # unless a caller asks for another size
 ENTRIES, CHUNK = 48, 4
 MAX_DISTANCE = 2 * ENTRIES // CHUNK - 1
 KEY_BLOCK = 16_384     # members of one index key compared in one task
-FAMILY_BLOCK = 2_048   # shingle sets compared in one task
+FAMILY_BLOCK = 2_048   # shingle sets compared in one task,
+FAMILY_BYTES = 1 << 25  # or fewer if their texts are longer than this together
+REPRESENTATIVES = 4    # texts of a large family that all its blocks meet
 ROW = "_near_duplicate_row"  # column with the stored number of each row
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, ENTRIES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,14 +76,15 @@ def signature(shingles: np.ndarray) -> bytes:
 
 def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, signatures = [], [], []
+        sizes, lengths, digests, signatures = [], [], [], []
         for text in batch["text"].to_pylist():
             shingles = shingle_set(text, shingle_words)
             sizes.append(len(shingles))
+            lengths.append(len(text or b""))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             signatures.append(signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_pydict({
-            ROW: batch[ROW], "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+            ROW: batch[ROW], "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "bytes": pa.array(lengths, pa.int64()),
             "digest": pa.array(digests, pa.binary()), "signature": pa.array(signatures, pa.binary())})
 
 
@@ -98,6 +103,11 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.repeat(batch["id"].to_numpy(zero_copy_only=False), ENTRIES))})
 
 
+def _meeting(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each (key, block, block) together, one after another."""
+    return rows.repartition(key, "_a", "_b").sortWithinPartitions(key, "_a", "_b", "id")
+
+
 def _in_blocks(rows: DataFrame, key: str, members: str, block: int) -> DataFrame:
     """Deal rows that share ``key`` into pairs of blocks, so any two rows meet in a bounded group.
 
@@ -106,9 +116,9 @@ def _in_blocks(rows: DataFrame, key: str, members: str, block: int) -> DataFrame
     """
     parts = F.ceil(F.col(members) / F.lit(block)).cast("int")
     part = F.pmod(F.xxhash64("id", F.lit(7)), parts).cast("int")
-    return (rows.withColumn("_part", part).withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .withColumn("_a", F.least("_part", "_other")).withColumn("_b", F.greatest("_part", "_other"))
-            .drop(members, "_part", "_other").repartition(key, "_a", "_b").sortWithinPartitions(key, "_a", "_b", "id"))
+    return _meeting(rows.withColumn("_part", part).withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+                    .withColumn("_a", F.least("_part", "_other")).withColumn("_b", F.greatest("_part", "_other"))
+                    .drop(members, "_part", "_other"), key)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str, value: str) -> Iterator[tuple[np.ndarray, list]]:
@@ -203,6 +213,62 @@ def _link_texts(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterat
                       for ids, texts in _groups(batches, "family", "text"))
 
 
+def _blocks(members: Column, size: Column) -> Column:
+    """Blocks that hold so many texts with so many bytes in all."""
+    return F.greatest(F.ceil(members / FAMILY_BLOCK), F.ceil(size / FAMILY_BYTES)).cast("int")
+
+
+def _block_of(salt: int, blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.col(blocks)).cast("int")
+
+
+def _first_seats(members: DataFrame) -> DataFrame:
+    """Every member in a block of its family, and the representatives in all of them."""
+    sample = F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(REPRESENTATIVES)))
+    shown = (members.filter("blocks > 1").groupBy("family").agg(sample.alias("sample"), F.max("blocks").alias("blocks"))
+             .select("family", F.explode("sample").alias("id"), "blocks")
+             .select("id", "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("_a")))
+    return members.select("id", "family", F.col("block").alias("_a")).unionByName(shown).distinct().withColumn("_b", F.lit(0))
+
+
+def _second_seats(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which the texts outside a large family's main group meet the whole family."""
+    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    large = stored(members.filter("blocks > 1").join(groups, "id", "left")
+                   .withColumn("group", F.coalesce("group", "id")), "large-families")
+    sizes = large.groupBy("family", "group").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    main = F.max(F.struct("n", "group", "bytes"))
+    split = (sizes.groupBy("family").agg(F.sum("n").alias("members"), F.sum("bytes").alias("size"), main.alias("main"))
+             .filter(F.col("members") > F.col("main.n"))
+             .select("family", "members", F.col("main.group").alias("main"),
+                     _blocks(F.col("members") - F.col("main.n"), F.col("size") - F.col("main.bytes")).alias("apart")))
+    facing = join_uneven(large.drop("bytes"), split, "family", "members", large.count())
+    everyone = facing.select("id", "family", F.col("block").alias("_a"),
+                             F.explode(F.sequence(F.lit(0), F.col("apart") - 1)).alias("_b"))
+    others = facing.filter(F.col("group") != F.col("main")).select(
+        "id", "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("_a"), _block_of(8, "apart").alias("_b"))
+    return everyone.unionByName(others).distinct()
+
+
+def _text_links(whole: DataFrame, families: DataFrame, shingle_words: int) -> DataFrame:
+    """Links between the texts of each family, enough to connect all that are similar.
+
+    ``families`` has the ``id``, ``family`` and text ``bytes`` of each member.
+    """
+    def compare(seats: DataFrame) -> DataFrame:
+        texts = whole.select(F.col(ROW).alias("id"), "text").join(broadcast_if_small(stored(seats, "seats")), "id")
+        return stored(_meeting(texts, "family").select("family", "_a", "_b", "id", "text")
+                      .mapInArrow(partial(_link_texts, shingle_words=shingle_words), "a long, b long"), "text-links")
+
+    sizes = families.groupBy("family").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("bytes")).alias("blocks"))
+    members = stored(join_uneven(families, sizes, "family", "members", families.count())
+                     .withColumn("block", _block_of(7, "blocks")).drop("members"), "family-blocks")
+    links = compare(_first_seats(members))
+    if members.filter("blocks > 1").isEmpty():
+        return links
+    return links.unionByName(compare(_second_seats(members, links)))
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """The rows with a number each, stored so that every later use sees the same numbers."""
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
@@ -218,25 +284,22 @@ def _grouped(numbered: DataFrame, shingle_words: int) -> DataFrame:
     """Row number, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of numbered rows."""
     whole = numbered.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     signed = stored(whole.mapInArrow(partial(_sign, shingle_words=shingle_words),
-                                     f"{ROW} long, doc_id long, n_shingles long, digest binary, signature binary"), "signatures")
+                                     f"{ROW} long, doc_id long, n_shingles long, bytes long, digest binary, signature binary"), "signatures")
     by_doc_id = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
     classes = stored(signed.filter("digest is not null").groupBy("digest")
                      .agg(F.min(ROW).alias("id"), F.count("*").alias("copies"), F.min(by_doc_id).alias("first"),
-                          F.min("signature").alias("signature")), "classes")
+                          F.max("bytes").alias("bytes"), F.min("signature").alias("signature")), "classes")
 
     keys = classes.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
-    several = stored(keys.selectExpr("key", "id", "count(*) over (partition by key) as members")
-                     .filter("members > 1"), "index-keys")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "shared-keys")
+    holders = shared.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
+    several = stored(join_uneven(keys, shared, "key", "members", holders), "index-keys")
     met = _in_blocks(several.join(classes.select("id", "signature"), "id"), "key", "members", KEY_BLOCK)
     near = connected_components(met.select("key", "_a", "_b", "id", "signature")
                                 .mapInArrow(_link_signatures, "a long, b long"))
 
-    sized = stored(_with_smallest(near).join(near.groupBy(F.col("component").alias("family"))
-                                             .agg((F.count("*") + 1).alias("members")), "family"), "families")
-    texts = whole.select(F.col(ROW).alias("id"), "text").join(broadcast_if_small(sized), "id")
-    links = (_in_blocks(texts, "family", "members", FAMILY_BLOCK).select("family", "_a", "_b", "id", "text")
-             .mapInArrow(partial(_link_texts, shingle_words=shingle_words), "a long, b long"))
-    linked = _with_smallest(connected_components(links))
+    families = stored(_with_smallest(near).join(classes.select("id", "bytes"), "id"), "families")
+    linked = _with_smallest(connected_components(_text_links(whole, families, shingle_words)))
 
     groups = stored(classes.join(linked, "id", "left").filter("copies > 1 or family is not null")
                     .select("digest", "first", F.coalesce("family", "id").alias("family")), "groups")

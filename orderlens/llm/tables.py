@@ -13,6 +13,7 @@ from orderlens.sources.tables import table_path
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 BROADCAST_ROWS = 1_000_000  # rows of a few numbers each, some 50 MB in every executor
+BUSY_SHARE = 1_000          # a key is busy when it has more than one in so many rows
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -40,6 +41,20 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def join_uneven(rows: DataFrame, facts: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Join ``rows`` with the one row of numbers per ``key`` in ``facts``, without gathering a busy key's rows.
+
+    ``facts`` counts the rows of each key in column ``count``, ``total`` is the number of all rows. Busy keys
+    are few by definition, so they are broadcast and their rows stay where they are; the others are shuffled.
+    """
+    if total <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key)
+    is_busy = F.col(count) * BUSY_SHARE > F.lit(total)
+    busy = facts.filter(is_busy)
+    others = rows.join(F.broadcast(busy.select(key)), key, "left_anti").join(facts.filter(~is_busy), key)
+    return rows.join(F.broadcast(busy), key).unionByName(others)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

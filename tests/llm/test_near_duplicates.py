@@ -4,8 +4,10 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm import near_duplicates as nd
+from orderlens.llm import tables
 from orderlens.llm.components import connected_components
 from tests.llm.conftest import ODD_ROWS, prose
 
@@ -32,9 +34,10 @@ def edited(text, changes, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("block", "size"), [(2_048, 4), (12, 4), (12, 5)])
-def test_groups_equal_all_pairs(documents, monkeypatch, block, size):
+@pytest.mark.parametrize(("block", "length", "size"), [(2_048, 1 << 25, 4), (12, 1 << 25, 4), (2_048, 3_000, 5)])
+def test_groups_equal_all_pairs(documents, monkeypatch, block, length, size):
     monkeypatch.setattr(nd, "FAMILY_BLOCK", block)
+    monkeypatch.setattr(nd, "FAMILY_BYTES", length)
     monkeypatch.setattr(nd, "KEY_BLOCK", block)
     rows = [(i, prose(i, 60)) for i in range(30)]
     rows += [(100 + i, edited(rows[i % 3][1], i % 6, i)) for i in range(60)] + [(500, rows[4][1].upper()), (501, "a b"), (502, "A  b")]
@@ -73,6 +76,24 @@ def test_rows_that_share_or_lack_a_doc_id(documents):
     assert got == [(1, 1, True), (8, 1, False), (8, 8, True), (None, 8, False), (None, None, False), (None, None, True)]
 
 
+def test_rows_of_busy_keys_join_once(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tables, "BUSY_SHARE", 4)
+    rows = spark.createDataFrame([(1, i) for i in range(50)] + [(i, i) for i in range(2, 40)], "k long, v long")
+    facts = rows.groupBy("k").agg(F.count("*").alias("n")).filter("k <> 5")
+    got = tables.join_uneven(rows, facts, "k", "n", rows.count())
+    assert sorted((r.k, r.v, r.n) for r in got.collect()) == sorted(
+        [(1, i, 50) for i in range(50)] + [(i, i, 1) for i in range(2, 40) if i != 5])
+
+
+def test_components_around_a_busy_node(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tables, "BUSY_SHARE", 4)
+    links = spark.createDataFrame([(50, i) for i in range(10, 90)] + [(3, 89), (200, 201)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {i: 3 for i in range(10, 90)} | {201: 200}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
