@@ -2,7 +2,8 @@
 
 Documents with equal text form a group. Karmarkar-Karp differencing deals the
 groups to the shards: tasks each combine a bounded bundle of groups into a
-partial partition, and the partial partitions are then combined the same way.
+partial partition, and tasks then combine the partial partitions the same way,
+level by level, until one is left.
 """
 
 from __future__ import annotations
@@ -17,9 +18,31 @@ from orderlens.llm.tables import read_table, stored
 
 SHARDS = 16
 BUNDLE_GROUPS = 25_000  # groups that one task combines
+MERGED_BUNDLES = 1_000  # partial partitions that one task combines
 NUMBERED_ROWS = 50_000  # rows that one task numbers
 
 
+def _shard_of_places(placed: DataFrame, bundles: int, shards: int) -> DataFrame:
+    """The shard of each ``place`` of each ``bundle``, from the groups' ``bytes`` there."""
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        row, _ = pd.factorize(parts["top"], sort=True)
+        place = parts["shard"].to_numpy()
+        sums = np.zeros((row.max() + 1, shards), dtype=np.int64)
+        sums[row, place] = parts["bytes"]
+        return parts.assign(merged=combine_partitions(sums)[row, place]).drop(columns="bytes")
+
+    places = stored(placed.groupBy("bundle", "place").agg(F.sum("bytes").alias("bytes"))
+                    .select("*", F.col("bundle").alias("top"), F.col("place").alias("shard")), "shard-places")
+    while bundles > 1:
+        above = F.floor(F.col("top") / MERGED_BUNDLES).cast("int")
+        merged = (places.groupBy("top", "shard").agg(F.sum("bytes").alias("bytes")).withColumn("above", above)
+                  .groupBy("above").applyInPandas(merge, "top int, shard int, above int, merged int"))
+        places = stored(places.join(merged, ["top", "shard"])
+                        .select("bundle", "place", "bytes", F.col("above").alias("top"), F.col("merged").alias("shard")), "shard-places")
+        bundles = (bundles - 1) // MERGED_BUNDLES + 1
+    return places.select("bundle", "place", "shard")
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Every document with its ``shard`` and its gapless ``slot`` there.
 
@@ -49,13 +72,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     placed = stored(groups.withColumn("bundle", F.pmod(F.xxhash64("digest", "part"), F.lit(bundles)).cast("int"))
                     .groupBy("bundle").applyInPandas(combine, "digest binary, part int, bytes long, bundle int, place int"),
                     "shard-bundles")
-    sums = np.zeros((bundles, shards), dtype=np.int64)
-    for row in placed.groupBy("bundle", "place").agg(F.sum("bytes").alias("bytes")).toLocalIterator():
-        sums[row.bundle, row.place] = row.bytes
-    final = pd.DataFrame({"bundle": np.repeat(np.arange(bundles), shards), "place": np.tile(np.arange(shards), bundles),
-                          "shard": combine_partitions(sums).ravel()}).astype("int32")
-    shard_of = stored(placed.join(docs.sparkSession.createDataFrame(final), ["bundle", "place"])
-                      .select("digest", "part", "shard"), "shard-places")
+    shard_of = stored(placed.join(_shard_of_places(placed, bundles, shards), ["bundle", "place"])
+                      .select("digest", "part", "shard"), "shard-of-groups")
 
     blocks = count // (shards * NUMBERED_ROWS) + 1
     located = stored(dealt.join(shard_of, ["digest", "part"])
