@@ -11,7 +11,7 @@ from orderlens.llm import token_files
 from orderlens.llm.differencing import divide
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.tokens import TextEncoder, default_tokenizer
-from tests.llm.conftest import ODD_ROWS
+from tests.llm.conftest import ODD_ROWS, prose
 
 
 @functools.cache
@@ -60,6 +60,13 @@ def test_pieces_fill_sequences_without_loss(documents):
     assert pack_documents(documents([])).count() == 0
 
 
+def test_short_documents_leave_little_padding(documents):
+    pieces = pack_documents(documents([(i, prose(i, 5 + i % 90)) for i in range(600)])).collect()
+    sequences = {p.sequence_id for p in pieces}
+    # Each of the three partitions may leave its last sequence part empty, and may need one more.
+    assert len(sequences) <= sum(p.length for p in pieces) / 2_048 + 2 * 3 < len(pieces) / 4
+
+
 @pytest.mark.parametrize("ways", [2, 16])
 def test_differencing_is_tight(ways):
     sizes = np.random.default_rng(1).integers(1, 1_000, 2_000)
