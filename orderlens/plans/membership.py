@@ -4,6 +4,9 @@ Five categorical profile columns become one-hot indicator blocks; a
 100-tree Gini random forest learns ``plus`` on a repeatable 75/25 split and
 is assessed on the held-out rows and by five-fold cross-validation. Every
 observed ``plus`` value, out-of-domain ones included, is a class.
+
+Five categories have few combinations, however many shoppers there are. So a
+forest is fit on weighted groups of equal rows and scores each profile once.
 """
 
 from __future__ import annotations
@@ -22,12 +25,14 @@ from pyspark.sql import functions as F
 from orderlens.operators.classify import (confusion_counts, fold_index, holdout_split, indicator_features,
                                           labelled_matrix)
 from orderlens.operators.dedup import first_non_null
-from orderlens.session import ensure_checkpoint_dir, run_dir
+from orderlens.session import ensure_checkpoint_dir, run_dir, staged
 from orderlens.sources.tables import read_raw
 
 FEATURE_COLUMNS = ("user_level", "gender", "education", "purchase_power", "city_level")
 SPLIT_SEED = 0
 FOLD_SEED = 1
+SAMPLED_UNITS = 20_000
+UNITS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,7 @@ class ForestSettings:
     cache_node_ids: bool = True
 
     def estimator(self) -> RandomForestClassifier:
-        return RandomForestClassifier(featuresCol="vec", labelCol="label", predictionCol="prediction",
+        return RandomForestClassifier(featuresCol="vec", labelCol="label", predictionCol="prediction", weightCol="weight",
                                       numTrees=self.num_trees, maxDepth=self.max_depth, impurity=self.impurity,
                                       featureSubsetStrategy=self.feature_subset, seed=self.seed,
                                       maxBins=32, minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
@@ -62,44 +67,55 @@ def shopper_features_of(shoppers: DataFrame, columns: tuple[str, ...] = FEATURE_
 def training_frame(shoppers: DataFrame, settings: ForestSettings) -> DataFrame:
     """Features, label, split and fold of every raw row, written once and reused by every fit.
 
-    The frame is checkpointed to the shared folder: later fits read it back
-    instead of recomputing the encoding, and a lost executor does not replay
-    the lineage. ``label`` numbers the observed flags, so any integer can be
-    one. Rows are placed and sorted by row_seq, since a forest draws its
-    samples by row position.
+    ``label`` numbers the observed flags, so any integer can be one.
     """
-    ensure_checkpoint_dir(shoppers.sparkSession)
+    flagged = StringIndexer(inputCol="plus", outputCol="label", stringOrderType="alphabetAsc").fit(shoppers.where("plus IS NOT NULL"))
     f = shopper_features_of(shoppers)
     f = holdout_split(f, ["row_seq"], settings.test_fraction, SPLIT_SEED)
-    f = f.where(F.col("plus").isNotNull()).select("*", array_to_vector("features").alias("vec"),
-                                                  fold_index(["row_seq"], settings.folds, FOLD_SEED).alias("fold"))
-    f = StringIndexer(inputCol="plus", outputCol="label", stringOrderType="alphabetAsc").fit(f).transform(f)
-    return _placed(f, "row_seq").checkpoint(eager=True)
+    f = f.where(F.col("plus").isNotNull()).withColumn("fold", fold_index(["row_seq"], settings.folds, FOLD_SEED))
+    return staged(flagged.transform(f), "membership-frame")
+
 
+def fit_forest(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
+    """A forest learned from ``features`` and ``label`` of all rows, with equal rows taken together.
+
+    Each tree draws units of equal rows that weigh as much as the rows in them. A profile's rows
+    form several units while there are fewer than ``SAMPLED_UNITS``, so that few profiles are not
+    missed by a tree; small tables are drawn row by row. Units are placed and sorted by their
+    values, since a forest draws by row position.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    profiles = staged(rows.groupBy("features", "label").agg(F.count("*").alias("n")), "profiles")
+    distinct, total = profiles.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    units = F.least("n", F.lit(max(SAMPLED_UNITS // max(distinct, 1), 1)).cast("bigint"))
+    drawn = profiles.select("features", "label", (F.col("n") / units).alias("weight"), F.explode(F.sequence(F.lit(1).cast("bigint"), units)).alias("unit"))
+    tasks = max(distinct, min(total, SAMPLED_UNITS)) // UNITS_PER_TASK + 1
+    placed = drawn.repartition(tasks, "features", "label", "unit").sortWithinPartitions("features", "label", "unit")
+    return settings.estimator().fit(placed.withColumn("vec", array_to_vector("features")))
 
-def _placed(df: DataFrame, key: str) -> DataFrame:
-    """Rows dealt to a fixed number of partitions by ``key`` and sorted there."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).sortWithinPartitions(key)
+
+def with_answers(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """``rows`` with the forest's ``prediction`` and ``probability`` for their features."""
+    profiles = rows.select("features").distinct().withColumn("vec", array_to_vector("features"))
+    return rows.join(model.transform(profiles).select("features", "prediction", "probability"), "features")
 
 
 def fit_holdout(frame: DataFrame, settings: ForestSettings, model_path: str | None = None
                 ) -> tuple[RandomForestClassificationModel, DataFrame]:
     """Train on the train rows, score the test rows; optionally store the model."""
-    model = settings.estimator().fit(frame.where("split = 'train'"))
+    model = fit_forest(frame.where("split = 'train'"), settings)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(frame.where("split = 'test'"))
+    scored = with_answers(frame.where("split = 'test'"), model)
     flags = frame.schema["label"].metadata["ml_attr"]["vals"]
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=flags).transform(scored)
     return model, named.select("row_seq", F.col("plus").alias("actual"), F.col("predicted").cast("int"))
 
 
-def cross_validated_accuracy(frame: DataFrame, settings: ForestSettings, parallelism: int = 2) -> float:
+def cross_validated_accuracy(frame: DataFrame, settings: ForestSettings, parallelism: int = 5) -> float:
     """Mean accuracy over the hash folds, each fold scored by a forest fit on the others."""
     def accuracy(fold: int) -> float | None:
-        model = settings.estimator().fit(frame.where(F.col("fold") != fold))
-        scored = model.transform(frame.where(F.col("fold") == fold))
+        scored = with_answers(frame.where(F.col("fold") == fold), fit_forest(frame.where(F.col("fold") != fold), settings))
         return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
 
     with ThreadPoolExecutor(parallelism) as pool:
@@ -114,22 +130,22 @@ def impute_membership(shoppers: DataFrame, settings: ForestSettings = ForestSett
     are dealt to folds, and a forest trained on the known flags of the other
     folds gives ``probability``; without any known flag there it is 0.5.
     """
-    ensure_checkpoint_dir(shoppers.sparkSession)
     users = first_non_null(shoppers, ["user_id"], ["plus", *FEATURE_COLUMNS])
     users = users.withColumn("plus", F.when(F.col("plus").isin(0, 1), F.col("plus")))
     label = F.col("plus").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "name": "label",
                                                                               "vals": ["0", "1"]}})
-    frame = _placed(indicator_features(users, FEATURE_COLUMNS).select(
-        "user_id", "plus", label, array_to_vector("features").alias("vec"),
-        fold_index(["user_id"], settings.folds, FOLD_SEED).alias("fold")), "user_id").checkpoint(eager=True)
-    parts = []
-    for fold in range(settings.folds):
+    frame = staged(indicator_features(users, FEATURE_COLUMNS).select(
+        "user_id", "plus", label, "features", fold_index(["user_id"], settings.folds, FOLD_SEED).alias("fold")), "membership-frame")
+
+    def answered(fold: int) -> DataFrame:
         known = frame.where((F.col("fold") != fold) & F.col("label").isNotNull())
         own = frame.where(F.col("fold") == fold)
         chance = F.lit(0.5)
         if not known.isEmpty():
-            own, chance = settings.estimator().fit(known).transform(own), vector_to_array("probability")[1]
-        parts.append(own.select("user_id", "plus", chance.alias("probability")))
+            own, chance = with_answers(own, fit_forest(known, settings)), vector_to_array("probability")[1]
+        return own.select("user_id", "plus", chance.alias("probability"))
+
+    parts = [answered(fold) for fold in range(settings.folds)]
     predicted = (F.col("probability") > 0.5).cast("int")
     return (reduce(DataFrame.unionByName, parts).withColumn("predicted", predicted)
             .withColumn("status", F.coalesce("plus", "predicted")))

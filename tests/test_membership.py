@@ -121,3 +121,34 @@ def test_imputed_status_keeps_known_flags(spark, sf001):
     known = got[got["plus"].notna()]
     assert (known["status"] == known["plus"]).all()
     assert (known["predicted"] == known["plus"]).mean() > known["plus"].value_counts(normalize=True).max()
+
+
+class _Watched(membership.ForestSettings):
+    """Settings that note how many rows each forest was fit on, and how much they weigh."""
+    seen: list = []
+
+    def estimator(self):
+        forest = super().estimator()
+
+        class Noting:
+            def fit(self, rows):
+                _Watched.seen.append(rows.agg(F.count("*"), F.sum("weight")).first()[:])
+                return forest.fit(rows)
+        return Noting()
+
+
+def _repeated_profiles(spark):
+    # Made-up shoppers: twelve profiles in 6,000 rows, the flag follows the level.
+    return spark.range(6000).select(
+        F.col("id").alias("row_seq"), F.concat(F.lit("U"), F.col("id")).alias("user_id"), (F.col("id") % 2).cast("int").alias("plus"),
+        (F.col("id") % 4).cast("int").alias("user_level"), F.lit("F").alias("gender"), (F.col("id") % 3).cast("int").alias("education"),
+        F.lit(1).alias("purchase_power"), F.lit(1).alias("city_level"))
+
+
+def test_cross_validation_takes_equal_rows_together(spark, monkeypatch):
+    monkeypatch.setattr(_Watched, "seen", [])
+    monkeypatch.setattr(membership, "SAMPLED_UNITS", 24)
+    settings = _Watched(num_trees=5, max_depth=4)
+    assert membership.cross_validated_accuracy(membership.training_frame(_repeated_profiles(spark), settings), settings) == 1.0
+    assert [n for n, _ in _Watched.seen] == [24] * 5
+    assert round(sum(weight for _, weight in _Watched.seen)) == 4 * 6000
