@@ -123,7 +123,7 @@ def cross_validated_accuracy(frame: DataFrame, settings: ForestSettings, paralle
     return sum(scores) / len(scores)
 
 
-def impute_membership(shoppers: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def impute_membership(shoppers: DataFrame, settings: ForestSettings = ForestSettings(), parallelism: int = 5) -> DataFrame:
     """A membership status for every user: the recorded flag if it is 0 or 1, else a predicted one.
 
     Each user takes the first non-NULL value of every profile column. Users
@@ -145,7 +145,8 @@ def impute_membership(shoppers: DataFrame, settings: ForestSettings = ForestSett
             own, chance = with_answers(own, fit_forest(known, settings)), vector_to_array("probability")[1]
         return own.select("user_id", "plus", chance.alias("probability"))
 
-    parts = [answered(fold) for fold in range(settings.folds)]
+    with ThreadPoolExecutor(parallelism) as pool:
+        parts = list(pool.map(answered, range(settings.folds)))
     predicted = (F.col("probability") > 0.5).cast("int")
     return (reduce(DataFrame.unionByName, parts).withColumn("predicted", predicted)
             .withColumn("status", F.coalesce("plus", "predicted")))

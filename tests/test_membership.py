@@ -152,3 +152,11 @@ def test_cross_validation_takes_equal_rows_together(spark, monkeypatch):
     assert membership.cross_validated_accuracy(membership.training_frame(_repeated_profiles(spark), settings), settings) == 1.0
     assert [n for n, _ in _Watched.seen] == [24] * 5
     assert round(sum(weight for _, weight in _Watched.seen)) == 4 * 6000
+
+
+def test_imputation_takes_equal_rows_together(spark, monkeypatch):
+    monkeypatch.setattr(_Watched, "seen", [])
+    monkeypatch.setattr(membership, "SAMPLED_UNITS", 24)
+    got = membership.impute_membership(_repeated_profiles(spark), _Watched(num_trees=5, max_depth=4))
+    assert got.where("predicted = plus").count() == 6000
+    assert [n for n, _ in _Watched.seen] == [24] * 5 and round(sum(weight for _, weight in _Watched.seen)) == 4 * 6000
