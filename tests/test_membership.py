@@ -160,3 +160,12 @@ def test_imputation_takes_equal_rows_together(spark, monkeypatch):
     got = membership.impute_membership(_repeated_profiles(spark), _Watched(num_trees=5, max_depth=4))
     assert got.where("predicted = plus").count() == 6000
     assert [n for n, _ in _Watched.seen] == [24] * 5 and round(sum(weight for _, weight in _Watched.seen)) == 4 * 6000
+
+
+def test_prediction_report_takes_equal_rows_together(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(_Watched, "seen", [])
+    monkeypatch.setattr(membership, "SAMPLED_UNITS", 24)
+    _repeated_profiles(spark).write.parquet(str(tmp_path / "shoppers.parquet"))
+    report = membership.membership_prediction(spark, str(tmp_path), _Watched(num_trees=5, max_depth=4)).collect()
+    assert {r.cv_accuracy for r in report} == {1.0} and sum(r.n for r in report if r.actual == r.predicted) == sum(r.n for r in report)
+    assert [n for n, _ in _Watched.seen] == [24] * 6
