@@ -111,6 +111,14 @@ def test_event_log_counts_in_utc(spark):
                    (4, "ship_out", "P1", first + 3600, 2440587.5 + (first + 3600) / 86400, 0.0)]
 
 
+def test_repeated_package_events_count_once_without_a_set_of_all(spark):
+    lines = _lines(spark, [("O1", "U1", "S1", T0)])
+    packages = spark.createDataFrame([("O1", "P1", minutes(60), minutes(120))] * 3, RAW_SCHEMAS["deliveries"])
+    log = customers.order_event_log_of(lines, spark.createDataFrame([], CLICKS), packages)
+    assert sorted((r.position, r.event, r.hours_since_previous) for r in log.collect()) == [(1, "order", None), (2, "ship_out", 1.0), (3, "arrival", 1.0)]
+    assert "Distinct" not in log._jdf.queryExecution().analyzed().toString().replace("DistinctFrom", "")
+
+
 def test_bundles_by_hand(spark):
     lines = _lines(spark, [("O1", "U", "a", T0), ("O1", "U", "b", T0), ("O1", "U", "b", T0), ("O2", "U", "b", T0), ("O3", "U", "a", T0),
                            ("O3", "U", "b", T0), ("O3", "U", "c", T0), ("O4", "U", "c", T0)])
