@@ -32,7 +32,7 @@ FEATURE_COLUMNS = ("user_level", "gender", "education", "purchase_power", "city_
 SPLIT_SEED = 0
 FOLD_SEED = 1
 SAMPLED_UNITS = 20_000
-UNITS_PER_TASK = 1_000
+UNITS_PER_TASK = 5_000  # every task sums up every open node of all trees, so small tasks mostly add sums
 
 
 @dataclass(frozen=True)
@@ -102,14 +102,14 @@ def with_answers(rows: DataFrame, model: RandomForestClassificationModel) -> Dat
 
 def fit_holdout(frame: DataFrame, settings: ForestSettings, model_path: str | None = None
                 ) -> tuple[RandomForestClassificationModel, DataFrame]:
-    """Train on the train rows, score the test rows; optionally store the model."""
+    """Train on the train rows, score the test rows once and store the answers; optionally store the model."""
     model = fit_forest(frame.where("split = 'train'"), settings)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = with_answers(frame.where("split = 'test'"), model)
     flags = frame.schema["label"].metadata["ml_attr"]["vals"]
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=flags).transform(scored)
-    return model, named.select("row_seq", F.col("plus").alias("actual"), F.col("predicted").cast("int"))
+    return model, staged(named.select("row_seq", F.col("plus").alias("actual"), F.col("predicted").cast("int")), "predictions")
 
 
 def cross_validated_accuracy(frame: DataFrame, settings: ForestSettings, parallelism: int = 5) -> float:
@@ -201,8 +201,10 @@ def membership_confusion_wide(spark: SparkSession, data_dir: str,
 
 def membership_prediction(spark: SparkSession, data_dir: str,
                           settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Holdout confusion counts with the cross-validated accuracy on every row."""
+    """Holdout confusion counts with the cross-validated accuracy on every row; all forests grow side by side."""
     frame = training_frame(read_raw(spark, data_dir, "shoppers"), settings)
-    _, pred = fit_holdout(frame, settings, posixpath.join(run_dir(spark, "membership"), "holdout_model"))
-    acc = cross_validated_accuracy(frame, settings)
+    with ThreadPoolExecutor(1) as pool:
+        holdout = pool.submit(fit_holdout, frame, settings, posixpath.join(run_dir(spark, "membership"), "holdout_model"))
+        acc = cross_validated_accuracy(frame, settings)
+        _, pred = holdout.result()
     return confusion_counts(pred).select("actual", "predicted", "n", F.lit(acc).alias("cv_accuracy"))

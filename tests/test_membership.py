@@ -1,5 +1,7 @@
 """Indicator features, the holdout split, folds, confusion tables and the forest."""
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from orderlens.operators.classify import confusion_counts, fold_index, indicator_features, labelled_matrix
@@ -169,3 +171,25 @@ def test_prediction_report_takes_equal_rows_together(spark, monkeypatch, tmp_pat
     report = membership.membership_prediction(spark, str(tmp_path), _Watched(num_trees=5, max_depth=4)).collect()
     assert {r.cv_accuracy for r in report} == {1.0} and sum(r.n for r in report if r.actual == r.predicted) == sum(r.n for r in report)
     assert [n for n, _ in _Watched.seen] == [24] * 6
+
+
+class _Together(membership.ForestSettings):
+    """Settings whose forests start only once six of them are ready."""
+    ready = Barrier(6, timeout=120)
+
+    def estimator(self):
+        forest = super().estimator()
+
+        class Waiting:
+            def fit(self, rows):
+                _Together.ready.wait()
+                return forest.fit(rows)
+        return Waiting()
+
+
+def test_prediction_report_grows_all_forests_side_by_side(spark, tmp_path):
+    _repeated_profiles(spark).write.parquet(str(tmp_path / "shoppers.parquet"))
+    report = membership.membership_prediction(spark, str(tmp_path), _Together(num_trees=5, max_depth=4))
+    assert {r.cv_accuracy for r in report.collect()} == {1.0}
+    # The report reads stored answers, so counting them does not ask the forest again.
+    assert "UDF" not in report._jdf.queryExecution().toString()
