@@ -27,6 +27,7 @@ from orderlens.operators.latency import bucket_targets, count_lags, join_buckete
 from orderlens.session import run_dir
 from orderlens.sources.tables import RAW_SCHEMAS
 
+STATE_PARTITIONS = 4  # the counts are at most 50 rows, and each partition is committed with every batch
 RESULTS_KEPT = 10  # newest results of a run that stay for readers that have begun
 SINK = "series string, hours int, n bigint, batch bigint"
 
@@ -77,7 +78,13 @@ def start(spark: SparkSession, job: LatencyStream, available_now: bool = True) -
     writer = (hist.writeStream.outputMode("complete").option("checkpointLocation", job.checkpoint_path)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # A stream takes the session's settings as it starts. Clicks still go to as many tasks as the targets have buckets.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def read_sink(spark: SparkSession, job: LatencyStream) -> DataFrame:

@@ -67,3 +67,16 @@ def test_old_results_are_removed(spark, monkeypatch):
     job = LatencyStream(landing, table, os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
     assert run_until_caught_up(spark, job).agg({"n": "sum"}).first()[0] == 10
     assert sorted(os.listdir(job.sink_path)) == ["batch=3", "batch=4"]
+
+
+def test_few_counts_are_kept_in_few_partitions(spark):
+    base = tempfile.mkdtemp(prefix="orderlens-stream-test-")
+    landing, table = os.path.join(base, "landing"), f"stream_targets_{uuid.uuid4().hex[:8]}"
+    prepare_targets(spark, spark.createDataFrame([("A", "U1", "S1", _h(10))], "order_id string, user_id string, sku_id string, order_time timestamp_ntz"),
+                    spark.createDataFrame([("A", _h(12))], "order_id string, ship_out_time timestamp_ntz"), table)
+    spark.createDataFrame([("U1", "S1", _h(0), _h(0))], CLICK_DDL).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = LatencyStream(landing, table, os.path.join(base, "sink"), os.path.join(base, "checkpoint"), files_per_batch=100)
+    assert sorted(map(tuple, run_until_caught_up(spark, job).collect())) == [("order", 10, 1), ("ship", 12, 1)]
+    assert len([d for d in os.listdir(os.path.join(base, "checkpoint", "state", "0")) if d.isdigit()]) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "4"
