@@ -89,7 +89,8 @@ def fit_forest(rows: DataFrame, settings: ForestSettings) -> RandomForestClassif
     distinct, total = profiles.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     units = F.least("n", F.lit(max(SAMPLED_UNITS // max(distinct, 1), 1)).cast("bigint"))
     drawn = profiles.select("features", "label", (F.col("n") / units).alias("weight"), F.explode(F.sequence(F.lit(1).cast("bigint"), units)).alias("unit"))
-    tasks = max(distinct, min(total, SAMPLED_UNITS)) // UNITS_PER_TASK + 1
+    size = max(distinct, min(total, SAMPLED_UNITS))
+    tasks = min(size // 1_000, max(size // UNITS_PER_TASK, 3)) + 1  # smaller tasks only until there are four
     placed = drawn.repartition(tasks, "features", "label", "unit").sortWithinPartitions("features", "label", "unit")
     return settings.estimator().fit(placed.withColumn("vec", array_to_vector("features")))
 
